@@ -148,3 +148,9 @@ def score_listing_stream(spark: SparkSession, base: str) -> DataFrame:
     scored = model.transform(cleaned).select("partition", "offset", "app", "prediction")
     run_checkpointed(parquet_stream_sink(scored, f"{run}/scores", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/scores")
+
+
+# ---------------------------------------------------------------- results in SQL
+# DuckDB statement of what the topic subscription returns, over the stored envelopes.
+
+SUBSCRIBE_LISTING_TOPIC_SQL = "SELECT * FROM feed_messages WHERE topic = 'app_listings'"
