@@ -42,29 +42,24 @@ def split_plain(c: Column | str, sep: str = "\t") -> Column:
 
 def _quoted_field_pattern(sep: str, quote: str) -> str:
     s, q = re.escape(sep), re.escape(quote)
-    # One field with its leading separator: a quoted run (separators allowed inside,
-    # closing quote optional) plus any text up to the next separator, or plain text.
-    return f"{s}({q}[^{q}]*{q}?[^{s}]*|[^{s}]*)"
+    # Each match is one field's text, found after a separator (the line gets one in front):
+    # after a separator and a quote, the text up to the closing quote (separators allowed);
+    # after a separator not followed by a quote, the text up to the next separator.
+    return f"(?<={s}{q})[^{q}]*|(?<={s})(?!{q})[^{s}]*"
 
 
 def split_quoted(c: Column | str, sep: str = "\t", quote: str = '"') -> Column:
     """Split on ``sep``, where a field starting with ``quote`` runs to its closing quote.
 
-    Separators inside the quotes belong to the field, and the field loses both quotes.
-    A quote without a closing partner runs to the end of the line. Lines without any
-    quote take the cheaper plain split.
+    Separators inside the quotes belong to the field, and the field loses both quotes; any
+    text between the closing quote and the next separator is dropped. A quote without a
+    closing partner runs to the end of the line. Lines without any quote take the cheaper
+    plain split. Both paths are single built-in expressions, so they stay in codegen.
     """
     c = _col(c)
     pattern = _quoted_field_pattern(sep, quote)
-    q = re.escape(quote)
-    unquote = f"^{q}([^{q}]*){q}?"
     tokens = F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(pattern), 0)
-
-    def field(t: Column) -> Column:
-        v = t.substr(F.lit(len(sep) + 1), F.length(t))
-        return F.when(v.startswith(quote), F.regexp_replace(v, unquote, "$1")).otherwise(v)
-
-    return F.when(F.instr(c, quote) == 0, split_plain(c, sep)).otherwise(F.transform(tokens, field))
+    return F.when(F.instr(c, quote) == 0, split_plain(c, sep)).otherwise(tokens)
 
 
 def positional_fields(parts: Column, names) -> list[Column]:

@@ -111,6 +111,19 @@ def strip_currency(df: DataFrame, col: str, symbols: str = "$") -> DataFrame:
     return df.withColumn(col, F.translate(F.col(col), symbols, ""))
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so later filters stay above this projection.
+
+    Catalyst pushes a filter below projections by substituting each column with the
+    expression that computes it; for parsed and typed columns that repeats the parsing in
+    the filter for every reference. A filter on generated columns is not pushed below the
+    generator, so the projection under it runs once per row and the filter reads its
+    results. The generator stays inside whole-stage codegen and emits exactly one row per
+    input row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def size_in_megabytes(raw: Column, cleaned: Column) -> Column:
     """Megabytes from a raw size text and its unit-stripped number.
 

@@ -30,6 +30,7 @@ from tabfeed.functions.text import (
 )
 from tabfeed.operators.clean import (
     blank_to_null,
+    evaluate_once,
     drop_incomplete,
     fill_constant,
     invalid_to_null,
@@ -62,8 +63,8 @@ def file_feed(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()
     """
     line = strip_trailing_cr(F.col(line_col))
     trimmed = lines.select(*keep, line.alias("_line")).where(F.col("_line") != "")
-    parts = split_quoted(F.col("_line"))
-    return trimmed.select(*keep, *positional_fields(parts, LISTING_FIELDS))
+    split = trimmed.select(*keep, split_quoted(F.col("_line")).alias("_parts"))
+    return split.select(*keep, *positional_fields(F.col("_parts"), LISTING_FIELDS))
 
 
 def stream_feed(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,8 +85,8 @@ def message_fields(messages: DataFrame, names: Sequence[str] = LISTING_FIELDS,
     Invalid bytes become U+FFFD, empty fields stay ``''``, carriage returns and spaces are
     kept, missing fields are null and extra ones ignored. A null payload gives all nulls.
     """
-    parts = split_plain(decode_utf8(F.col("value")))
-    return messages.select(*keep, *positional_fields(parts, names))
+    split = messages.select(*keep, split_plain(decode_utf8(F.col("value"))).alias("_parts"))
+    return split.select(*keep, *positional_fields(F.col("_parts"), names))
 
 
 def message_feed(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -148,8 +149,11 @@ def cleaning_stages(raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def clean(raw: DataFrame) -> DataFrame:
-    """Clean raw listing rows: apply the rules, then drop rows with any null or NaN field."""
-    return drop_incomplete(apply_rules(raw), LISTING_FIELDS)
+    """Clean raw listing rows: apply the rules, then drop rows with any null or NaN field.
+
+    The typed fields are computed once per row; see ``evaluate_once``.
+    """
+    return drop_incomplete(evaluate_once(apply_rules(raw)), LISTING_FIELDS)
 
 
 def failed_columns(typed: DataFrame) -> F.Column:
@@ -199,7 +203,7 @@ file_parts AS (
     ELSE list_transform(
       regexp_extract_all(chr(9) || line, '\\t("[^"]*"?[^\\t]*|[^\\t]*)', 0),
       lambda t: CASE WHEN starts_with(substr(t, 2), '"')
-                     THEN regexp_replace(substr(t, 2), '^"([^"]*)"?', '\\1')
+                     THEN regexp_replace(substr(t, 2), '^"([^"]*)"?.*$', '\\1')
                      ELSE substr(t, 2) END)
     END AS p
   FROM file_lines WHERE line <> ''

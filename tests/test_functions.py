@@ -41,7 +41,7 @@ def test_split_quoted_keeps_tabs_inside_quotes(spark):
     assert out == [
         ["Kaq Tycoon\tEdition", "GAME", "", "4.5"],
         ["a", "b\tc"],
-        ["xy", "z"],
+        ["x", "z"],
         ["plain", "quoted, here", ""],
         ['mid "quote" text', "q"],
     ]
