@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 
 
+def column(name: str) -> Column:
+    """Reference a column by its exact name, even one holding dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return column(c) if isinstance(c, str) else c
 
 
 def strip_trailing_cr(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from tabfeed.functions.text import parse_decimal
+from tabfeed.functions.text import column, parse_decimal
 
 
 def _names(df: DataFrame, cols: Iterable[str] | None) -> list[str]:
@@ -26,7 +26,7 @@ def _type_of(df: DataFrame, name: str):
 
 def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Keep the named columns, in the given order."""
-    return df.select(*[F.col(c) for c in cols])
+    return df.select(*[column(c) for c in cols])
 
 
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -36,36 +36,36 @@ def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns to new types; text that does not convert becomes null instead of failing."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+    return df.withColumns({c: column(c).try_cast(t) for c, t in types.items()})
 
 
 def parse_numbers(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Turn text columns into doubles by strict decimal reading (see ``parse_decimal``)."""
-    return df.withColumns({c: parse_decimal(F.col(c)) for c in cols})
+    return df.withColumns({c: parse_decimal(column(c)) for c in cols})
 
 
 def blank_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Turn the empty string into null in the given text columns. Does not trim."""
     targets = [c for c in _names(df, cols) if isinstance(_type_of(df, c), StringType)]
-    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in targets})
+    return df.withColumns({c: F.nullif(column(c), F.lit("")) for c in targets})
 
 
 def replace_sentinel(df: DataFrame, col: str, sentinel, value) -> DataFrame:
     """Replace one exact sentinel value, such as ``'Varies with device'``, by ``value``."""
     dtype = _type_of(df, col)
-    c = F.col(col)
+    c = column(col)
     return df.withColumn(col, F.when(c == F.lit(sentinel), F.lit(value).cast(dtype)).otherwise(c))
 
 
 def invalid_to_null(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     """Null out known-bad codes. Comparison is exact; nulls stay null."""
-    c = F.col(col)
+    c = column(col)
     return df.withColumn(col, F.when(~c.isin(list(values)), c))
 
 
 def recode_values(df: DataFrame, col: str, mapping: Mapping) -> DataFrame:
     """Map exact values to new ones; other values and nulls pass through unchanged."""
-    c = F.col(col)
+    c = column(col)
     expr: Column | None = None
     for old, new in mapping.items():
         expr = (F.when(c == F.lit(old), F.lit(new)) if expr is None
@@ -76,7 +76,7 @@ def recode_values(df: DataFrame, col: str, mapping: Mapping) -> DataFrame:
 def fill_constant(df: DataFrame, col: str, value) -> DataFrame:
     """Fill nulls in one column with a constant of the column's type. NaN is not filled."""
     dtype = _type_of(df, col)
-    return df.withColumn(col, F.coalesce(F.col(col), F.lit(value).cast(dtype)))
+    return df.withColumn(col, F.coalesce(column(col), F.lit(value).cast(dtype)))
 
 
 def drop_incomplete(df: DataFrame, cols: Iterable[str] | None = None,
@@ -84,9 +84,9 @@ def drop_incomplete(df: DataFrame, cols: Iterable[str] | None = None,
     """Drop rows with a null, and by default a floating NaN, in any of the given columns."""
     conds = []
     for c in _names(df, cols):
-        cond = F.col(c).isNotNull()
+        cond = column(c).isNotNull()
         if nan_is_missing and isinstance(_type_of(df, c), (DoubleType, FloatType)):
-            cond = cond & ~F.isnan(F.col(c))
+            cond = cond & ~F.isnan(column(c))
         conds.append(cond)
     if not conds:
         return df
@@ -98,17 +98,17 @@ def drop_incomplete(df: DataFrame, cols: Iterable[str] | None = None,
 
 def strip_size_units(df: DataFrame, col: str, units: str = "Mk") -> DataFrame:
     """Delete every unit letter (case-sensitive), without scaling: ``19M`` -> ``19``."""
-    return df.withColumn(col, F.translate(F.col(col), units, ""))
+    return df.withColumn(col, F.translate(column(col), units, ""))
 
 
 def strip_count_marks(df: DataFrame, col: str, marks: str = "+,") -> DataFrame:
     """Delete plus signs and thousands separators: ``10,000+`` -> ``10000``."""
-    return df.withColumn(col, F.translate(F.col(col), marks, ""))
+    return df.withColumn(col, F.translate(column(col), marks, ""))
 
 
 def strip_currency(df: DataFrame, col: str, symbols: str = "$") -> DataFrame:
     """Delete currency symbols: ``$4.99`` -> ``4.99``."""
-    return df.withColumn(col, F.translate(F.col(col), symbols, ""))
+    return df.withColumn(col, F.translate(column(col), symbols, ""))
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     results. The generator stays inside whole-stage codegen and emits exactly one row per
     input row.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    return df.select(F.inline(F.array(F.struct(*[column(c) for c in df.columns]))))
 
 
 def size_in_megabytes(raw: Column, cleaned: Column) -> Column:

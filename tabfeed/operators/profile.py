@@ -11,9 +11,17 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import (
+    BinaryType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    NumericType,
+    StringType,
+)
 
-from tabfeed.functions.text import is_missing, parse_decimal
+from tabfeed.functions.text import column, is_missing, parse_decimal
 
 
 def _names(df: DataFrame, cols: Iterable[str] | None) -> list[str]:
@@ -57,7 +65,7 @@ def summary_stats(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     text_minmax = any(k == "string" for k in kinds.values())
     aggs = []
     for i, c in enumerate(names):
-        col = F.col(c)
+        col = column(c)
         value = _finite(parse_decimal(col)) if kinds[c] == "string" else col.cast("double")
         extreme = col.cast("string") if text_minmax else col.cast("double")
         aggs += [
@@ -84,24 +92,41 @@ def summary_stats(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 
 def distinct_count(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
     """One row: the exact number of distinct non-null values of ``col``."""
-    return df.agg(F.count_distinct(F.col(col)).alias(alias or f"distinct_{col}"))
+    return df.agg(F.count_distinct(column(col)).alias(alias or f"distinct_{col}"))
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row with the exact distinct non-null count of every column."""
     names = _names(df, cols)
-    return df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in names])
+    return df.agg(*[F.count_distinct(column(c)).alias(c) for c in names])
+
+
+def _sketch_input(df: DataFrame, name: str) -> Column:
+    # The sketch ignores empty strings and byte arrays; a constant prefix keeps every value
+    # (the empty one included) distinct and non-empty, and leaves nulls null.
+    dt = df.schema[name].dataType
+    if isinstance(dt, StringType):
+        return F.concat(F.lit("="), column(name))
+    if isinstance(dt, BinaryType):
+        return F.concat(F.lit(b"=").cast("binary"), column(name))
+    if isinstance(dt, (IntegerType, LongType)):
+        return column(name)
+    return column(name).cast("string")
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None,
-                           rsd: float = 0.01) -> DataFrame:
-    """One row with a HyperLogLog++ estimate of distinct non-null values per column.
+                           lg_config_k: int = 14) -> DataFrame:
+    """One row with a HyperLogLog estimate of distinct non-null values per column.
 
-    ``rsd`` is the relative standard deviation of each estimate; the sketches are small
-    and merge map-side, so this costs one scan and no large shuffle at any scale.
+    Each column keeps one DataSketches HLL sketch of ``2**lg_config_k`` registers (about
+    ``1.04 / 2**(lg_config_k/2)`` relative standard error, 0.8% at 14, and exact for small
+    counts). Sketches are built per task and merged, so this costs one scan and a shuffle
+    of a few kilobytes per task at any scale.
     """
     names = _names(df, cols)
-    return df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in names])
+    sketches = df.agg(*[F.hll_sketch_agg(_sketch_input(df, c), lg_config_k).alias(c)
+                        for c in names])
+    return sketches.select(*[F.hll_sketch_estimate(column(c)).alias(c) for c in names])
 
 
 def value_counts(df: DataFrame, col: str, count_nulls: bool = False,
@@ -111,36 +136,37 @@ def value_counts(df: DataFrame, col: str, count_nulls: bool = False,
     By default the count is of non-null values, so the null group shows 0; with
     ``count_nulls`` it counts rows.
     """
-    counted = F.count(F.lit(1)) if count_nulls else F.count(F.col(col))
-    return df.groupBy(F.col(col)).agg(counted.alias(count_col))
+    counted = F.count(F.lit(1)) if count_nulls else F.count(column(col))
+    return df.groupBy(column(col)).agg(counted.alias(count_col))
 
 
 def top_values(df: DataFrame, col: str, k: int = 20, count_nulls: bool = False,
                count_col: str = "item_count") -> DataFrame:
     """The ``k`` most frequent values of ``col``; ties by value ascending, null last."""
     counts = value_counts(df, col, count_nulls=count_nulls, count_col=count_col)
-    return counts.orderBy(F.desc(count_col), F.asc_nulls_last(col)).limit(k)
+    return counts.orderBy(F.desc(count_col), column(col).asc_nulls_last()).limit(k)
 
 
 def histogram_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame:
     """Bar heights: rows per non-null value of ``col``. Values are not split."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
+    return df.where(column(col).isNotNull()).groupBy(column(col)).agg(
+        F.count(F.lit(1)).alias(count_col))
 
 
 def group_counts(df: DataFrame, keys: Sequence[str], count_col: str = "count") -> DataFrame:
     """Rows per combination of ``keys``, nulls as their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    return df.groupBy(*[column(k) for k in keys]).agg(F.count(F.lit(1)).alias(count_col))
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Every distinct value of ``col``, null included if present."""
-    return df.select(col).distinct()
+    return df.select(column(col)).distinct()
 
 
 def missing_expressions(df: DataFrame, cols: Sequence[str] | None = None) -> list[Column]:
     """Per column, the number of cells that are null or NaN (text reading as NaN counts)."""
     return [
-        F.count_if(is_missing(F.col(c), _simple_type(df, c))).alias(c)
+        F.count_if(is_missing(column(c), _simple_type(df, c))).alias(c)
         for c in _names(df, cols)
     ]
 
@@ -159,9 +185,11 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float],
     map-side like a count.
     """
     names = list(names) if names is not None else [f"q{int(p * 100)}" for p in probabilities]
-    q = F.percentile_approx(F.col(col), list(probabilities), accuracy)
-    out = df.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"), q.alias("_q"))
-    return out.select(*by, "listings", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    q = F.percentile_approx(column(col), list(probabilities), accuracy)
+    keys = [column(b) for b in by]
+    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"), q.alias("_q"))
+    quantiles = [F.col("_q")[i].alias(n) for i, n in enumerate(names)]
+    return out.select(*keys, "listings", *quantiles)
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -171,7 +199,7 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
     own best ``n`` rows and only those reach the final merge.
     """
     if order_by:
-        df = df.orderBy(*[F.asc_nulls_last(c) for c in order_by])
+        df = df.orderBy(*[column(c).asc_nulls_last() for c in order_by])
     return df.limit(n)
 
 

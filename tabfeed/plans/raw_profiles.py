@@ -122,8 +122,8 @@ def missing_counts_by_stage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_counts_raw(spark: SparkSession, base: str) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null values of every raw column (1% standard error)."""
-    return approx_distinct_counts(_raw(spark, base), list(LISTING_FIELDS), rsd=0.01)
+    """HyperLogLog estimate of distinct non-null values of every raw column (0.8% standard error)."""
+    return approx_distinct_counts(_raw(spark, base), list(LISTING_FIELDS))
 
 
 # ---------------------------------------------------------------- the profiles in SQL
