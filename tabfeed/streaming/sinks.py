@@ -98,18 +98,23 @@ def run_checkpointed(writer: DataStreamWriter, trigger: str | None = "available_
 
 
 def stop_after_batches(query: StreamingQuery, batches: int, timeout: float = 300.0) -> int:
-    """Stop a running query once it has completed ``batches`` micro-batches; returns the count.
+    """Stop a running query after ``batches`` non-empty micro-batches, or once it is idle.
 
-    The stop may land in the middle of the next batch; that batch's partial output stays
-    uncommitted and is redone on restart.
+    Returns the number of non-empty batches completed. The stop may land in the middle of
+    a batch; that batch's partial output stays uncommitted and is redone on restart.
     """
     deadline = time.monotonic() + timeout
     done = 0
-    while time.monotonic() < deadline:
-        progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        done = len(progress)
-        if done >= batches or not query.isActive:
+    while time.monotonic() < deadline and query.isActive:
+        progress = query.recentProgress
+        done = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
+        if done >= batches:
             break
-        time.sleep(0.2)
+        status = query.status
+        idle = (progress and progress[-1].get("numInputRows", 0) == 0
+                and not status.get("isDataAvailable", True))
+        if idle:
+            break
+        time.sleep(0.1)
     query.stop()
     return done
