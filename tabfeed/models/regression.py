@@ -46,6 +46,25 @@ def fit(train: DataFrame, stages: Sequence) -> PipelineModel:
     return Pipeline(stages=list(stages)).fit(train)
 
 
+def fit_linear(train: DataFrame, feature_stages: Sequence, label: str,
+               features: str = "features", max_iter: int = 100) -> PipelineModel:
+    """Feature stages plus unpenalised least squares, fitted on ``train``."""
+    return fit(train, [*feature_stages, linear(label, features, max_iter)])
+
+
+def fit_tree(train: DataFrame, feature_stages: Sequence, label: str,
+             features: str = "features", max_depth: int = 5, seed: int = 42) -> PipelineModel:
+    """Feature stages plus one regression tree (32 bins, variance impurity), fitted on ``train``."""
+    return fit(train, [*feature_stages, tree(label, features, max_depth, seed=seed)])
+
+
+def fit_forest(train: DataFrame, feature_stages: Sequence, label: str,
+               features: str = "features", num_trees: int = 20, max_depth: int = 5,
+               seed: int = 42) -> PipelineModel:
+    """Feature stages plus a random forest of ``num_trees`` trees, fitted on ``train``."""
+    return fit(train, [*feature_stages, forest(label, features, num_trees, max_depth, seed=seed)])
+
+
 def predict(model, df: DataFrame) -> DataFrame:
     """Add the model's ``prediction`` column."""
     return model.transform(df)
@@ -78,6 +97,25 @@ def tune(train: DataFrame, pipeline: Pipeline, estimator, param: str, values: Se
     return cv.fit(train)
 
 
+def tune_model(train: DataFrame, feature_stages: Sequence, estimator, param: str,
+               values: Sequence, label: str, fold_col: str, folds: int = 2,
+               seed: int = 42):
+    """Cross-validate feature stages plus ``estimator`` over one parameter (see ``tune``)."""
+    pipeline = Pipeline(stages=[*feature_stages, estimator])
+    return tune(train, pipeline, estimator, param, values, label, fold_col, folds, seed,
+                parallelism=len(values))
+
+
+def score_stream(stream: DataFrame, model) -> DataFrame:
+    """Score a streaming (or batch) frame with a fitted pipeline; a per-row projection."""
+    return model.transform(stream)
+
+
+def score_with_saved_model(df: DataFrame, path: str) -> DataFrame:
+    """Load the pipeline saved at ``path`` and score ``df`` with it."""
+    return load_model(path).transform(df)
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Write a fitted pipeline, feature stages included, to ``path``."""
     model.write().overwrite().save(path)

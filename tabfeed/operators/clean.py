@@ -96,9 +96,24 @@ def drop_incomplete(df: DataFrame, cols: Iterable[str] | None = None,
     return df.where(keep)
 
 
-def strip_size_units(df: DataFrame, col: str, units: str = "Mk") -> DataFrame:
-    """Delete every unit letter (case-sensitive), without scaling: ``19M`` -> ``19``."""
-    return df.withColumn(col, F.translate(column(col), units, ""))
+def strip_size_units(df: DataFrame, col: str, units: str = "Mk",
+                     scale: Mapping[str, float] | None = None) -> DataFrame:
+    """Delete every unit letter (case-sensitive): ``19M`` -> ``19``, ``201k`` -> ``201``.
+
+    By default sizes are not scaled. With ``scale`` (such as ``{'M': 1, 'k': 1/1024}``) a
+    size carrying a unit letter is multiplied by that unit's factor, giving a number in a
+    common unit; text that is not a number then becomes null.
+    """
+    c = column(col)
+    stripped = F.translate(c, units, "")
+    if not scale:
+        return df.withColumn(col, stripped)
+    number = parse_decimal(stripped)
+    expr = None
+    for unit, factor in scale.items():
+        branch = number * F.lit(float(factor))
+        expr = F.when(c.contains(unit), branch) if expr is None else expr.when(c.contains(unit), branch)
+    return df.withColumn(col, expr.otherwise(number))
 
 
 def strip_count_marks(df: DataFrame, col: str, marks: str = "+,") -> DataFrame:

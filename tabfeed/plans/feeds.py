@@ -193,6 +193,48 @@ def repeated_listing_rows(spark: SparkSession, base: str) -> DataFrame:
     ).withColumn("repeated", F.col("records") - F.col("distinct_records"))
 
 
+def _dated_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Raw file and landed rows with when and where each was seen.
+
+    File lines are dated by the drop date in their folder name (``spool/2018-07-14/...``)
+    and placed by file and line number; landed rows by their message time.
+    """
+    lines = spool_lines(spark, base).select(
+        F.try_to_timestamp(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1),
+                           F.lit("yyyy-MM-dd")).alias("seen_at"),
+        F.col("file_path").alias("origin"), F.col("line_no").alias("position"), "line")
+    keep = ("seen_at", "origin", "position")
+    files = L.file_feed(lines, keep=keep).select(F.lit("file").alias("source"), *keep,
+                                                  *LISTING_FIELDS)
+    landed = landed_listings(spark, base).withColumns({
+        "seen_at": F.col("timestamp"),
+        "origin": F.lit(None).cast("string"),
+        "position": F.lit(None).cast("bigint"),
+    })
+    stream = L.stream_feed(landed, keep=keep).select(F.lit("stream").alias("source"), *keep,
+                                                      *LISTING_FIELDS)
+    return files.unionByName(stream)
+
+
+def latest_listing_per_app(spark: SparkSession, base: str) -> DataFrame:
+    """Each app's most recent cleaned listing, with when and in which feed it was seen.
+
+    Listings of one app recur with changed counts; this keeps the latest per app (exact
+    name) by time, then feed, file or partition, position and finally the fields
+    themselves, so the pick is repeatable. It is one grouped maximum over a struct, which
+    combines map-side: an app holding a large share of all rows still sends one partial
+    row per task through the shuffle.
+    """
+    cleaned = L.clean(_dated_feeds(spark, base))
+    others = [c for c in LISTING_FIELDS if c != "app"]
+    ordered = F.struct("seen_at", "source", "origin", "position", *others)
+    latest = cleaned.groupBy("app").agg(F.max(ordered).alias("_latest"),
+                                        F.count(F.lit(1)).alias("listings"))
+    return latest.select("app", *[F.col(f"_latest.{c}").alias(c) for c in others],
+                         F.col("_latest.source").alias("source"),
+                         F.col("_latest.seen_at").alias("seen_at"), "listings")
+
+
 def preview_listings(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` cleaned listings ordered by every column in table order."""
     return preview(clean_listings(spark, base), n, order_by=LISTING_FIELDS)
@@ -319,3 +361,43 @@ READ_SPOOL_LISTINGS_WITH_SCHEMA_SQL = f"""{_SPOOL_BODY}
 SELECT {", ".join(
     f"{L._sql_decimal(c)} AS {c}" if c in ("rating", "reviews") else c for c in LISTING_FIELDS)}
 FROM body"""
+
+_DATED_CTES = f"""
+dated_lines AS (
+  SELECT CAST(try_strptime(regexp_extract(file_path, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '%Y-%m-%d')
+              AS TIMESTAMPTZ) AS seen_at,
+         file_path AS origin, line_no AS position, {L._sql_strip_cr('line')} AS line
+  FROM spool_lines
+),
+dated_parts AS (
+  SELECT seen_at, origin, position, {L._sql_file_parts('line')} AS p
+  FROM dated_lines WHERE line <> ''
+),
+raw_union AS (
+  SELECT 'file' AS source, seen_at, origin, position,
+         {", ".join(f"p[{i + 1}] AS {n}" for i, n in enumerate(LISTING_FIELDS))}
+  FROM dated_parts
+  UNION ALL
+  SELECT 'stream', CAST(timestamp AS TIMESTAMPTZ), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
+         {L._STREAM_PARTS}
+  FROM landed_listings
+),
+typed AS (
+  SELECT source, seen_at, origin, position, {L._TYPED}
+  FROM (SELECT source, seen_at, origin, position, {L._FILLED}
+        FROM (SELECT source, seen_at, origin, position, {L._STRIPPED}
+              FROM (SELECT source, seen_at, origin, position, {L._BLANK} FROM raw_union)))
+),
+clean_dated AS (SELECT * FROM typed WHERE {L._COMPLETE})"""
+
+_LATEST_OTHERS = [c for c in LISTING_FIELDS if c != "app"]
+
+LATEST_LISTING_PER_APP_SQL = f"""WITH {_DATED_CTES},
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY app) AS listings,
+         row_number() OVER (PARTITION BY app ORDER BY seen_at DESC NULLS LAST,
+           source DESC, origin DESC NULLS LAST, position DESC NULLS LAST,
+           {", ".join(f"{c} DESC NULLS LAST" for c in _LATEST_OTHERS)}) AS rn
+  FROM clean_dated
+)
+SELECT app, {", ".join(_LATEST_OTHERS)}, source, seen_at, listings FROM ranked WHERE rn = 1"""

@@ -156,6 +156,17 @@ def clean(raw: DataFrame) -> DataFrame:
     return drop_incomplete(evaluate_once(apply_rules(raw)), LISTING_FIELDS)
 
 
+def clean_listings(*feeds: DataFrame) -> DataFrame:
+    """Merge raw feeds, each 13 positional text fields, into one complete, typed table.
+
+    Feeds are stacked by position with repeats kept, then cleaned (see ``clean``). Works
+    on batch frames, or on streaming frames when all feeds are streams.
+    """
+    raw = union_feeds(*[f.select(*[F.col(f"`{c}`") for c in f.columns[:len(LISTING_FIELDS)]])
+                        for f in feeds], names=list(LISTING_FIELDS))
+    return clean(raw).select(*LISTING_FIELDS)
+
+
 def failed_columns(typed: DataFrame) -> F.Column:
     """Names of the cleaned listing fields that are null or NaN, in field order."""
     flags = []
@@ -186,6 +197,18 @@ def _sql_decimal(x: str) -> str:
     )
 
 
+def _sql_file_parts(line: str) -> str:
+    """The file-feed tokenizer: tab split, with double-quoted fields holding tabs."""
+    return (
+        f"CASE WHEN strpos({line}, '\"') = 0 THEN string_split({line}, chr(9)) "
+        f"ELSE list_transform(regexp_extract_all(chr(9) || {line}, "
+        "'\\t(\"[^\"]*\"?[^\\t]*|[^\\t]*)', 0), "
+        "lambda t: CASE WHEN starts_with(substr(t, 2), '\"') "
+        "THEN regexp_replace(substr(t, 2), '^\"([^\"]*)\"?.*$', '\\1') "
+        "ELSE substr(t, 2) END) END"
+    )
+
+
 _FIELD_LIST = ", ".join(LISTING_FIELDS)
 _FILE_PARTS = ", ".join(f"p[{i + 1}] AS {n}" for i, n in enumerate(LISTING_FIELDS))
 _STREAM_PARTS = ", ".join(
@@ -199,13 +222,7 @@ file_lines AS (
   SELECT {_sql_strip_cr('line')} AS line FROM spool_lines
 ),
 file_parts AS (
-  SELECT CASE WHEN strpos(line, '"') = 0 THEN string_split(line, chr(9))
-    ELSE list_transform(
-      regexp_extract_all(chr(9) || line, '\\t("[^"]*"?[^\\t]*|[^\\t]*)', 0),
-      lambda t: CASE WHEN starts_with(substr(t, 2), '"')
-                     THEN regexp_replace(substr(t, 2), '^"([^"]*)"?.*$', '\\1')
-                     ELSE substr(t, 2) END)
-    END AS p
+  SELECT {_sql_file_parts('line')} AS p
   FROM file_lines WHERE line <> ''
 ),
 file_rows AS (SELECT {_FILE_PARTS} FROM file_parts),

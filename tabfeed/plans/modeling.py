@@ -189,13 +189,15 @@ def tune_tree_depth(spark: SparkSession, base: str) -> DataFrame:
     return _depth_table(spark, TUNED_DEPTHS, list(cv.avgMetrics))
 
 
-def compare_rating_models(spark: SparkSession, base: str) -> DataFrame:
+def compare_models(listings: DataFrame) -> DataFrame:
     """Training and test RMSE of the linear model, tree, tuned tree and forest.
 
-    The four models score every row in one chained projection over a single scan; the
-    predictions are then unpivoted and reduced to 8 rows by one aggregation.
+    ``listings`` are cleaned listings. They are split by app, the feature stages and
+    models are fitted on training rows, and the four models score every row in one
+    chained projection over a single scan; the predictions are then unpivoted and reduced
+    to 8 rows of (model, split, rows, rmse) by one aggregation.
     """
-    split_df = split_listings(spark, base)
+    split_df = split_rows(listings)
     fitted = FittedModels(split_df)
     tuned = tune_depth(split_df).bestModel
     scored = tuned.transform(split_df.select(*LISTING_FIELDS, "split")).select(
@@ -212,6 +214,11 @@ def compare_rating_models(spark: SparkSession, base: str) -> DataFrame:
         "model", "split", "rows", "rmse")
 
 
+def compare_rating_models(spark: SparkSession, base: str) -> DataFrame:
+    """Training and test RMSE of the four rating models on the cleaned feeds."""
+    return compare_models(clean_listings(spark, base))
+
+
 def category_mean_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
     """RMSE of predicting each row's training mean rating for its category.
 

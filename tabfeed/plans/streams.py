@@ -53,6 +53,17 @@ def ingest_messages(messages: DataFrame, path: str, checkpoint: str):
     return parquet_stream_sink(landed_messages(messages), path, checkpoint)
 
 
+def ingest_listings(messages: DataFrame, path: str, checkpoint: str,
+                    trigger: str | None = "available_now"):
+    """Run the message landing: 13 text fields and the time, appended to ``path``.
+
+    Returns the streaming query; with the default trigger it has drained what was
+    available and stopped, and a later run with the same checkpoint lands only new
+    messages.
+    """
+    return run_checkpointed(ingest_messages(messages, path, checkpoint), trigger=trigger)
+
+
 def cleaned_messages(messages: DataFrame, keep=()) -> DataFrame:
     """Messages parsed as the stream feed and cleaned; ``keep`` carries envelope columns along."""
     return L.clean(L.message_feed(messages, keep=keep))

@@ -110,3 +110,15 @@ def publish(frame: DataFrame, topic: str, *, servers: str | None = None,
         F.lit(0).alias("timestampType"),
     )
     envelopes.write.mode("append").parquet(path)
+
+
+def publish_lines(spark: SparkSession, path: str, topic: str, *, servers: str | None = None,
+                  sink_path: str | None = None, path_glob: str = "*.txt",
+                  options: Mapping[str, str] | None = None) -> None:
+    """Publish every line of the files under ``path`` matching ``path_glob`` as a keyless message.
+
+    The file-name match is case-sensitive. Order across files is not kept.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", path_glob)
+             .text(path).select(F.col("value").alias("line")))
+    publish(message_frame(lines), topic, servers=servers, path=sink_path, options=options)
