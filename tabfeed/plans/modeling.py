@@ -11,6 +11,8 @@ Scoring is a per-row projection, so the returned frames stay lazy and distribute
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexerModel
@@ -53,7 +55,7 @@ def feature_stages() -> Pipeline:
 
 
 def fit_features(split_df: DataFrame) -> PipelineModel:
-    """Fit the feature stages on the training rows of a split table."""
+    """Fit the feature stages on the training rows of a split table (one pass per stage)."""
     return feature_stages().fit(training(split_df))
 
 
@@ -115,13 +117,28 @@ def listing_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fitting
 
+@contextmanager
+def training_rows(split_df: DataFrame):
+    """The training rows with their cross-validation fold, persisted while models are fitted.
+
+    Feature stages, regressors and every cross-validation fold read this one copy instead
+    of re-parsing the feeds; it is released on exit. Lost blocks are recomputed from the
+    scan, so a lost executor only costs time.
+    """
+    train = assign_folds(training(split_df).select(*LISTING_FIELDS), "app", FOLDS, FOLD_SEED)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield train
+    finally:
+        train.unpersist()
+
+
 class FittedModels:
-    """The feature stages and the three regressors fitted on one split table."""
+    """The feature stages and the chosen regressors, fitted on persisted training rows."""
 
-    def __init__(self, split_df: DataFrame, which=("linear", "tree", "forest")):
-        self.split_df = split_df
-        self.features = fit_features(split_df)
-        featurized = self.features.transform(training(split_df)).select("features", LABEL)
+    def __init__(self, train: DataFrame, which=("linear", "tree", "forest")):
+        self.features = feature_stages().fit(train)
+        featurized = self.features.transform(train).select("features", LABEL)
         featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             estimators = {
@@ -138,43 +155,44 @@ class FittedModels:
         return PipelineModel(stages=[*self.features.stages, self.models[name]])
 
 
+def fit_models(split_df: DataFrame, which=("linear", "tree", "forest")) -> FittedModels:
+    """Fit the feature stages and the chosen regressors on a split table's training rows."""
+    with training_rows(split_df) as train:
+        return FittedModels(train, which)
+
+
 def _predictions(model: PipelineModel, split_df: DataFrame) -> DataFrame:
     return model.transform(split_df).select("app", "split", LABEL, "prediction")
 
 
 def fit_linear_rating_model(spark: SparkSession, base: str) -> DataFrame:
     """Unpenalised least squares fitted on training rows; predictions for every listing."""
-    fitted = FittedModels(split_listings(spark, base), ("linear",))
-    return _predictions(fitted.pipeline("linear"), fitted.split_df)
+    split_df = split_listings(spark, base)
+    return _predictions(fit_models(split_df, ("linear",)).pipeline("linear"), split_df)
 
 
 def fit_rating_tree(spark: SparkSession, base: str) -> DataFrame:
     """Depth-5 regression tree fitted on training rows; predictions for every listing."""
-    fitted = FittedModels(split_listings(spark, base), ("tree",))
-    return _predictions(fitted.pipeline("tree"), fitted.split_df)
+    split_df = split_listings(spark, base)
+    return _predictions(fit_models(split_df, ("tree",)).pipeline("tree"), split_df)
 
 
 def fit_rating_forest(spark: SparkSession, base: str) -> DataFrame:
     """20-tree random forest fitted on training rows; predictions for every listing."""
-    fitted = FittedModels(split_listings(spark, base), ("forest",))
-    return _predictions(fitted.pipeline("forest"), fitted.split_df)
+    split_df = split_listings(spark, base)
+    return _predictions(fit_models(split_df, ("forest",)).pipeline("forest"), split_df)
 
 
-def tune_depth(split_df: DataFrame, depths=TUNED_DEPTHS):
-    """Cross-validate the tree depth over keyed folds of the training rows.
+def tune_depth(train: DataFrame, depths=TUNED_DEPTHS):
+    """Cross-validate the tree depth over the keyed folds of persisted training rows.
 
     Each fold refits the whole feature chain and the tree; the best depth is refitted on
     all training rows. Returns the ``CrossValidatorModel``.
     """
-    train = assign_folds(training(split_df).select(*LISTING_FIELDS), "app", FOLDS, FOLD_SEED)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        estimator = R.tree(LABEL, seed=MODEL_SEED)
-        pipeline = Pipeline(stages=[*feature_stages().getStages(), estimator])
-        return R.tune(train, pipeline, estimator, "maxDepth", depths, LABEL, "fold",
-                      folds=FOLDS, seed=MODEL_SEED, parallelism=len(depths))
-    finally:
-        train.unpersist()
+    estimator = R.tree(LABEL, seed=MODEL_SEED)
+    pipeline = Pipeline(stages=[*feature_stages().getStages(), estimator])
+    return R.tune(train, pipeline, estimator, "maxDepth", depths, LABEL, "fold",
+                  folds=FOLDS, seed=MODEL_SEED, parallelism=len(depths))
 
 
 def _depth_table(spark: SparkSession, depths, metrics) -> DataFrame:
@@ -185,7 +203,8 @@ def _depth_table(spark: SparkSession, depths, metrics) -> DataFrame:
 
 def tune_tree_depth(spark: SparkSession, base: str) -> DataFrame:
     """Mean two-fold RMSE of trees of depth 1, 6 and 10, and the chosen depth."""
-    cv = tune_depth(split_listings(spark, base))
+    with training_rows(split_listings(spark, base)) as train:
+        cv = tune_depth(train)
     return _depth_table(spark, TUNED_DEPTHS, list(cv.avgMetrics))
 
 
@@ -198,8 +217,9 @@ def compare_models(listings: DataFrame) -> DataFrame:
     to 8 rows of (model, split, rows, rmse) by one aggregation.
     """
     split_df = split_rows(listings)
-    fitted = FittedModels(split_df)
-    tuned = tune_depth(split_df).bestModel
+    with training_rows(split_df) as train:
+        fitted = FittedModels(train)
+        tuned = tune_depth(train).bestModel
     scored = tuned.transform(split_df.select(*LISTING_FIELDS, "split")).select(
         *LISTING_FIELDS, "split", F.col("prediction").alias("p_tuned_tree"))
     scored = fitted.features.transform(scored)
@@ -238,15 +258,16 @@ def category_mean_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
 
 def linear_rmse_by_category(spark: SparkSession, base: str) -> DataFrame:
     """The linear model's test RMSE per category."""
-    fitted = FittedModels(split_listings(spark, base), ("linear",))
-    scored = fitted.pipeline("linear").transform(fitted.split_df.where(F.col("split") == "test"))
+    split_df = split_listings(spark, base)
+    fitted = fit_models(split_df, ("linear",))
+    scored = fitted.pipeline("linear").transform(split_df.where(F.col("split") == "test"))
     return R.regression_error(scored, LABEL, by=["category"]).select(
         "category", F.col("rows").alias("test_rows"), "rmse")
 
 
 def linear_model_coefficients(spark: SparkSession, base: str) -> DataFrame:
     """The fitted linear model's intercept and one coefficient per named feature."""
-    fitted = FittedModels(split_listings(spark, base), ("linear",))
+    fitted = fit_models(split_listings(spark, base), ("linear",))
     model = fitted.models["linear"]
     names = FE.feature_names(fitted.features, MODEL_NUMERIC, MODEL_CATEGORICAL)
     rows = [("intercept", float(model.intercept))]
@@ -256,7 +277,7 @@ def linear_model_coefficients(spark: SparkSession, base: str) -> DataFrame:
 
 def forest_feature_importances(spark: SparkSession, base: str) -> DataFrame:
     """Share of the forest's variance reduction owed to each named feature (sums to 1)."""
-    fitted = FittedModels(split_listings(spark, base), ("forest",))
+    fitted = fit_models(split_listings(spark, base), ("forest",))
     model = fitted.models["forest"]
     names = FE.feature_names(fitted.features, MODEL_NUMERIC, MODEL_CATEGORICAL)
     imp = model.featureImportances.toArray()
@@ -266,7 +287,7 @@ def forest_feature_importances(spark: SparkSession, base: str) -> DataFrame:
 
 def save_linear_model(split_df: DataFrame, path: str) -> PipelineModel:
     """Fit the linear rating model with its feature stages on training rows and save it."""
-    model = FittedModels(split_df, ("linear",)).pipeline("linear")
+    model = fit_models(split_df, ("linear",)).pipeline("linear")
     R.save_model(model, path)
     return model
 
