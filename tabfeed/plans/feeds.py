@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabfeed.functions.text import decode_utf8, field_count, parse_decimal
 from tabfeed.operators.profile import preview, table_shape
+from tabfeed.operators.sequence import previous_in_order
 from tabfeed.plans import listings as L
 from tabfeed.schema import FILE_HEADER, LISTING_FIELDS, MODEL_DROPPED, STREAM_FIELDS
 from tabfeed.sources.files import read_table
@@ -141,6 +142,33 @@ def field_count_profile(spark: SparkSession, base: str) -> DataFrame:
     return spool.unionByName(msgs).groupBy("source", "fields").agg(F.count(F.lit(1)).alias("lines"))
 
 
+# A repeated payload counts as a producer retry when sent within this many seconds.
+RETRY_WINDOW_SECONDS = 60
+
+
+def message_delivery_profile(spark: SparkSession, base: str,
+                             retry_window_seconds: int = RETRY_WINDOW_SECONDS) -> DataFrame:
+    """Per topic partition: repeated payloads, quick retries and out-of-order message times.
+
+    Each message is compared with the previous offset of its partition: ``repeated_payloads``
+    counts identical payload bytes, ``retries`` those sent within ``retry_window_seconds``,
+    ``out_of_order`` messages timed earlier than their predecessor, and ``max_delay_seconds``
+    the largest such gap. The predecessor is found in offset chunks, so a partition holding
+    most of the topic is still spread over many tasks.
+    """
+    messages = feed_messages(spark, base).select("topic", "partition", "offset", "value", "timestamp")
+    paired = previous_in_order(messages, ["topic", "partition"], "offset", ["value", "timestamp"])
+    gap = F.col("prev_timestamp").cast("double") - F.col("timestamp").cast("double")
+    same = F.col("value") == F.col("prev_value")
+    return paired.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(same).alias("repeated_payloads"),
+        F.count_if(same & (-gap <= F.lit(retry_window_seconds))).alias("retries"),
+        F.count_if(gap > 0).alias("out_of_order"),
+        F.max(F.when(gap > 0, gap)).alias("max_delay_seconds"),
+    )
+
+
 def feed_shapes(spark: SparkSession, base: str) -> DataFrame:
     """Row and column counts of each feed, their union, the cleaned table and the model table.
 
@@ -401,3 +429,21 @@ ranked AS (
   FROM clean_dated
 )
 SELECT app, {", ".join(_LATEST_OTHERS)}, source, seen_at, listings FROM ranked WHERE rn = 1"""
+
+MESSAGE_DELIVERY_PROFILE_SQL = f"""
+WITH paired AS (
+  SELECT topic, partition, value, timestamp,
+         lag(value) OVER w AS prev_value, lag(timestamp) OVER w AS prev_timestamp
+  FROM feed_messages
+  WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset")
+),
+gaps AS (
+  SELECT *, epoch(prev_timestamp) - epoch(timestamp) AS gap, value = prev_value AS same
+  FROM paired
+)
+SELECT topic, partition, count(*) AS messages,
+       count_if(same) AS repeated_payloads,
+       count_if(same AND -gap <= {RETRY_WINDOW_SECONDS}) AS retries,
+       count_if(gap > 0) AS out_of_order,
+       max(CASE WHEN gap > 0 THEN gap END) AS max_delay_seconds
+FROM gaps GROUP BY topic, partition"""
