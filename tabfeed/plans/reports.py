@@ -114,6 +114,29 @@ def model_table_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     return distinct_counts(clean_listings(spark, base), list(MODEL_COLUMNS))
 
 
+# Listing attributes that should not vary between listings of one app.
+STABLE_ATTRIBUTES = ("category", "content_rating", "type", "price")
+
+
+def inconsistent_app_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Apps whose cleaned listings disagree on an attribute that should be stable.
+
+    An app keeps its category, content rating, type and price across listings; more than
+    one distinct value points at dirt that survived cleaning, such as a shifted line. One
+    row per such app: its listings and the distinct values of each attribute. The distinct
+    counts are two-level aggregations that drop repeated (app, value) pairs map-side, so
+    an app with a large share of all listings stays cheap.
+    """
+    counted = clean_listings(spark, base).groupBy("app").agg(
+        _rows().alias("listings"),
+        *[F.count_distinct(c).alias(f"{c}_values") for c in STABLE_ATTRIBUTES],
+    )
+    varying = F.lit(False)
+    for c in STABLE_ATTRIBUTES:
+        varying = varying | (F.col(f"{c}_values") > 1)
+    return counted.where(varying)
+
+
 def cleaned_listing_count(spark: SparkSession, base: str) -> DataFrame:
     """One row: the number of cleaned listings."""
     return clean_listings(spark, base).agg(_rows().alias("listings"))
@@ -176,3 +199,10 @@ MODEL_TABLE_SUMMARY_SQL = f"""{_W}
 
 MODEL_TABLE_DISTINCT_COUNTS_SQL = f"""{_W}
 SELECT {", ".join(f"count(DISTINCT {c}) AS {c}" for c in MODEL_COLUMNS)} FROM clean"""
+
+INCONSISTENT_APP_LISTINGS_SQL = f"""{_W}
+SELECT * FROM (
+  SELECT app, count(*) AS listings,
+         {", ".join(f"count(DISTINCT {c}) AS {c}_values" for c in STABLE_ATTRIBUTES)}
+  FROM clean GROUP BY app
+) WHERE {" OR ".join(f"{c}_values > 1" for c in STABLE_ATTRIBUTES)}"""

@@ -36,6 +36,8 @@ CASES = {
     "average_size_mb_by_category": (reports.average_size_mb_by_category,
                                     reports.AVERAGE_SIZE_MB_BY_CATEGORY_SQL),
     "genre_histogram": (reports.genre_histogram, reports.GENRE_HISTOGRAM_SQL),
+    "inconsistent_app_listings": (reports.inconsistent_app_listings,
+                                  reports.INCONSISTENT_APP_LISTINGS_SQL),
     "model_table_summary": (reports.model_table_summary, reports.MODEL_TABLE_SUMMARY_SQL),
     "model_table_distinct_counts": (reports.model_table_distinct_counts,
                                     reports.MODEL_TABLE_DISTINCT_COUNTS_SQL),
