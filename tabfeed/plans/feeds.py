@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabfeed.functions.text import decode_utf8, field_count, parse_decimal
-from tabfeed.operators.profile import preview, table_shape
+from tabfeed.operators.profile import preview
 from tabfeed.operators.sequence import previous_in_order
 from tabfeed.plans import listings as L
-from tabfeed.schema import FILE_HEADER, LISTING_FIELDS, MODEL_DROPPED, STREAM_FIELDS
+from tabfeed.schema import FILE_HEADER, LISTING_FIELDS, MODEL_DROPPED
 from tabfeed.sources.files import read_table
 from tabfeed.workspace import run_folder
 
@@ -202,11 +202,6 @@ def feed_shapes(spark: SparkSession, base: str) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def feed_shape(df: DataFrame, label: str) -> DataFrame:
-    """Row and column count of one table."""
-    return table_shape(df, label)
-
-
 def repeated_listing_rows(spark: SparkSession, base: str) -> DataFrame:
     """Per feed: records, distinct records over the 13 text fields, and the repeats.
 
@@ -315,12 +310,6 @@ def read_spool_listings_with_schema(spark: SparkSession, base: str) -> DataFrame
     return read_listing_lines(spool_lines(spark, base).select("line"), LISTING_FILE_SCHEMA)
 
 
-def landed_as_stream_names(df: DataFrame) -> DataFrame:
-    """Rename 13 canonical fields to the landed table's names."""
-    return df.select(*[F.col(c).alias(s) for c, s in zip(LISTING_FIELDS, STREAM_FIELDS)],
-                     *[c for c in df.columns if c not in LISTING_FIELDS])
-
-
 # ---------------------------------------------------------------- the feed jobs in SQL
 # DuckDB statements of the same results, over the feed tables; see listings.LISTINGS_WITH_SQL.
 

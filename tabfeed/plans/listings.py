@@ -138,16 +138,6 @@ def apply_rules(raw: DataFrame) -> DataFrame:
         .transform(stage_type_filled).transform(stage_typed)
 
 
-def cleaning_stages(raw: DataFrame) -> dict[str, DataFrame]:
-    """The raw rows after each cleaning stage, each stage on top of the one before."""
-    blank = stage_blank_to_null(raw)
-    stripped = stage_stripped(blank)
-    filled = stage_type_filled(stripped)
-    cleaned = drop_incomplete(stage_typed(filled), LISTING_FIELDS)
-    return {"raw": raw, "blank_to_null": blank, "stripped": stripped,
-            "type_filled": filled, "cleaned": cleaned}
-
-
 def clean(raw: DataFrame) -> DataFrame:
     """Clean raw listing rows: apply the rules, then drop rows with any null or NaN field.
 

@@ -15,7 +15,6 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +58,6 @@ def fit_features(split_df: DataFrame) -> PipelineModel:
     return feature_stages().fit(training(split_df))
 
 
-def _indexer(feature_model: PipelineModel) -> StringIndexerModel:
-    return next(s for s in feature_model.stages if isinstance(s, StringIndexerModel))
-
-
 def scaled_numeric_features(spark: SparkSession, base: str) -> DataFrame:
     """The five numeric features rescaled to the training range, for every listing."""
     split_df = split_listings(spark, base)

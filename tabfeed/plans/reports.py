@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfeed.operators.clean import size_in_megabytes
-from tabfeed.operators.profile import approx_quantiles, distinct_counts, summary_stats
+from tabfeed.operators.profile import (
+    approx_quantiles,
+    distinct_counts,
+    histogram_counts,
+    summary_stats,
+)
 from tabfeed.plans import listings as L
 from tabfeed.plans.feeds import clean_listings, union_raw_feeds
 from tabfeed.schema import MODEL_COLUMNS, NUMERIC_FIELDS
@@ -22,7 +27,7 @@ def _rows():
 
 def complete_listings_per_content_rating(spark: SparkSession, base: str) -> DataFrame:
     """Complete, cleaned listings per content rating."""
-    return clean_listings(spark, base).groupBy("content_rating").agg(_rows().alias("listings"))
+    return histogram_counts(clean_listings(spark, base), "content_rating", "listings")
 
 
 def rating_by_category(spark: SparkSession, base: str) -> DataFrame:
@@ -95,7 +100,7 @@ def average_size_mb_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 def genre_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned listings per genres text; a multi-genre string is one value."""
-    return clean_listings(spark, base).groupBy("genres").agg(_rows().alias("listings"))
+    return histogram_counts(clean_listings(spark, base), "genres", "listings")
 
 
 def rating_quantiles_by_category(spark: SparkSession, base: str) -> DataFrame:
@@ -137,12 +142,6 @@ def inconsistent_app_listings(spark: SparkSession, base: str) -> DataFrame:
     return counted.where(varying)
 
 
-def cleaned_listing_count(spark: SparkSession, base: str) -> DataFrame:
-    """One row: the number of cleaned listings."""
-    return clean_listings(spark, base).agg(_rows().alias("listings"))
-
-
-
 # ---------------------------------------------------------------- the reports in SQL
 # DuckDB statements of the same results, over the feed tables; see listings.LISTINGS_WITH_SQL.
 
