@@ -8,14 +8,16 @@ from tabfeed.functions.text import (
     is_missing,
     parse_decimal,
     positional_fields,
+    quoted_tokens,
     reads_as_nan,
     split_plain,
     split_quoted,
     strip_trailing_cr,
+    unquote,
 )
 
 __all__ = [
     "DECIMAL_TEXT", "decode_utf8", "field_count", "hash_below", "hash_bucket", "hash_prefix",
-    "is_missing", "parse_decimal", "positional_fields", "reads_as_nan", "split_plain",
-    "split_quoted", "strip_trailing_cr",
+    "is_missing", "parse_decimal", "positional_fields", "quoted_tokens", "reads_as_nan",
+    "split_plain", "split_quoted", "strip_trailing_cr", "unquote",
 ]

@@ -45,12 +45,34 @@ def split_plain(c: Column | str, sep: str = "\t") -> Column:
     return F.split(_col(c), re.escape(sep), -1)
 
 
-def _quoted_field_pattern(sep: str, quote: str) -> str:
+def _token_pattern(sep: str, quote: str) -> str:
     s, q = re.escape(sep), re.escape(quote)
-    # Each match is one field's text, found after a separator (the line gets one in front):
-    # after a separator and a quote, the text up to the closing quote (separators allowed);
-    # after a separator not followed by a quote, the text up to the next separator.
-    return f"(?<={s}{q})[^{q}]*|(?<={s})(?!{q})[^{s}]*"
+    # One field after its separator (the line gets one in front), captured without it: a
+    # quoted run (separators allowed inside, closing quote optional) plus any text up to
+    # the next separator, or plain text up to the next separator.
+    return f"{s}({q}[^{q}]*{q}?[^{s}]*|[^{s}]*)"
+
+
+def quoted_tokens(c: Column | str, sep: str = "\t", quote: str = '"') -> Column:
+    """Split on ``sep``, keeping separators that sit inside double-quoted fields.
+
+    Quoted tokens keep their quotes; pass each through ``unquote``. Lines without any
+    quote take the cheaper plain split. Both paths are single built-in expressions, so
+    they stay inside whole-stage codegen.
+    """
+    c = _col(c)
+    tokens = F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(_token_pattern(sep, quote)), 1)
+    return F.when(F.instr(c, quote) == 0, split_plain(c, sep)).otherwise(tokens)
+
+
+def unquote(token: Column, quote: str = '"') -> Column:
+    """The text between a token's opening quote and its closing quote; other tokens as they are.
+
+    A token without a closing quote runs to its end; text after the closing quote is dropped.
+    """
+    q = re.escape(quote)
+    return F.when(token.startswith(quote), F.regexp_extract(token, f"^{q}([^{q}]*)", 1)) \
+        .otherwise(token)
 
 
 def split_quoted(c: Column | str, sep: str = "\t", quote: str = '"') -> Column:
@@ -58,18 +80,20 @@ def split_quoted(c: Column | str, sep: str = "\t", quote: str = '"') -> Column:
 
     Separators inside the quotes belong to the field, and the field loses both quotes; any
     text between the closing quote and the next separator is dropped. A quote without a
-    closing partner runs to the end of the line. Lines without any quote take the cheaper
-    plain split. Both paths are single built-in expressions, so they stay in codegen.
+    closing partner runs to the end of the line. This array form unquotes with a lambda;
+    the feed parser unquotes field by field instead (``quoted_tokens`` and ``unquote``),
+    which keeps it in codegen.
     """
-    c = _col(c)
-    pattern = _quoted_field_pattern(sep, quote)
-    tokens = F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(pattern), 0)
-    return F.when(F.instr(c, quote) == 0, split_plain(c, sep)).otherwise(tokens)
+    return F.transform(quoted_tokens(c, sep, quote), lambda t: unquote(t, quote))
+
 
+def positional_fields(parts: Column, names, clean=None) -> list[Column]:
+    """Name the elements of an array by position; missing elements are null, extras ignored.
 
-def positional_fields(parts: Column, names) -> list[Column]:
-    """Name the elements of an array by position; missing elements are null, extras ignored."""
-    return [F.get(parts, i).alias(n) for i, n in enumerate(names)]
+    ``clean``, if given, is applied to each element (for example ``unquote``).
+    """
+    get = (lambda i: F.get(parts, i)) if clean is None else (lambda i: clean(F.get(parts, i)))
+    return [get(i).alias(n) for i, n in enumerate(names)]
 
 
 def field_count(c: Column | str, sep: str = "\t") -> Column:

@@ -11,8 +11,9 @@ from tabfeed.functions.text import (
     column,
     decode_utf8,
     positional_fields,
+    quoted_tokens,
     split_plain,
-    split_quoted,
+    unquote,
 )
 
 
@@ -35,6 +36,8 @@ def split_fields(df: DataFrame, names: Sequence[str], sep: str = "\t",
     quote runs to its closing quote. The text is split once per row.
     """
     text = column(text_col)
-    parts = split_quoted(text, sep) if quoted else split_plain(text, sep)
+    parts = quoted_tokens(text, sep) if quoted else split_plain(text, sep)
     split = df.select(*[column(k) for k in keep], parts.alias("_parts"))
-    return split.select(*[column(k) for k in keep], *positional_fields(F.col("_parts"), names))
+    clean = unquote if quoted else None
+    return split.select(*[column(k) for k in keep],
+                        *positional_fields(F.col("_parts"), names, clean))

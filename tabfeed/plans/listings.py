@@ -24,9 +24,10 @@ from tabfeed.functions.text import (
     decode_utf8,
     parse_decimal,
     positional_fields,
+    quoted_tokens,
     split_plain,
-    split_quoted,
     strip_trailing_cr,
+    unquote,
 )
 from tabfeed.operators.clean import (
     blank_to_null,
@@ -63,8 +64,8 @@ def file_feed(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()
     """
     line = strip_trailing_cr(F.col(line_col))
     trimmed = lines.select(*keep, line.alias("_line")).where(F.col("_line") != "")
-    split = trimmed.select(*keep, split_quoted(F.col("_line")).alias("_parts"))
-    return split.select(*keep, *positional_fields(F.col("_parts"), LISTING_FIELDS))
+    split = trimmed.select(*keep, quoted_tokens(F.col("_line")).alias("_parts"))
+    return split.select(*keep, *positional_fields(F.col("_parts"), LISTING_FIELDS, unquote))
 
 
 def stream_feed(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

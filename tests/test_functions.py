@@ -86,3 +86,39 @@ def test_hash_below_matches_threshold(spark):
     for a in apps:
         digest = int(hashlib.md5(f"42:{a}".encode()).hexdigest()[:8], 16)
         assert got[a] == (digest < 0xB3333333)
+
+
+def reference_split(line: str) -> list[str]:
+    """Plain-Python statement of the quoted tab split, for comparison."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            close = line.find('"', i + 1)
+            if close == -1:
+                fields.append(line[i + 1:])
+                return fields
+            fields.append(line[i + 1:close])
+            nxt = line.find("\t", close + 1)
+            if nxt == -1:
+                return fields
+            i = nxt + 1
+        else:
+            nxt = line.find("\t", i)
+            if nxt == -1:
+                fields.append(line[i:])
+                return fields
+            fields.append(line[i:nxt])
+            i = nxt + 1
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(alphabet='ab"\t x', max_size=10), min_size=1, max_size=20))
+def test_split_quoted_matches_reference(spark, lines):
+    df = spark.createDataFrame([(x,) for x in lines], "x string")
+    got = [r[0] for r in df.select(split_quoted(F.col("x"))).collect()]
+    assert got == [reference_split(x) for x in lines]
+
+
+def test_quoted_field_ending_in_tab(spark):
+    out = _one(spark, split_quoted, [('"x\t"\tz',), ('"x\t"y"\tz',), ('a\t"',)])
+    assert out == [["x\t", "z"], ["x\t", "z"], ["a", ""]]
