@@ -173,7 +173,7 @@ def failed_columns(typed: DataFrame) -> F.Column:
 #
 # DuckDB statements of the feeds and cleaning rules over tables registered under their own
 # names (spool_lines, landed_listings). They state the results independently of the Spark
-# code above and serve as its test oracle.
+# code above and serve as an independent check in the tests.
 
 
 def _sql_strip_cr(x: str) -> str:
