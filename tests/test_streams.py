@@ -146,3 +146,47 @@ def test_running_counts_restart_does_not_double_count(spark):
     run_checkpointed(writer())
     got = read_latest(spark, f"{run}/counts", ["content_rating"]).collect()
     assert [tuple(r) for r in got] == [("Everyone", 65)]
+
+
+def test_clean_stream_restart_adds_only_new_files_and_messages(spark):
+    run = tempfile.mkdtemp(prefix="clean-restart-")
+    spool, topic = f"{run}/spool", f"{run}/topic"
+    # made-up listing lines and messages
+    good = "File App {}\tTOOLS\t4.1\t10\t2M\t1,000+\tFree\t0\tEveryone\tTools\tMay 1, 2018\t1.0\t4.1 and up"
+    _write_spool_file(spool, "d1/a.txt", [good.format(1), good.format(2), "App\tCategory"])
+    _envelopes(spark, 0, 10).write.mode("append").parquet(topic)
+
+    def writer():
+        messages = topic_source(spark, LISTING_TOPIC, path=topic)
+        cleaned = streams.clean_stream(spark, spool, messages)
+        return parquet_stream_sink(cleaned, f"{run}/out", f"{run}/cp")
+
+    run_checkpointed(writer())
+    _write_spool_file(spool, "d2/b.txt", [good.format(3)])
+    _envelopes(spark, 10, 5).write.mode("append").parquet(topic)
+    run_checkpointed(writer())
+    out = spark.read.parquet(f"{run}/out")
+    assert out.columns == list(LISTING_FIELDS)
+    apps = sorted(r["app"] for r in out.collect())
+    assert apps == sorted([f"File App {i}" for i in (1, 2, 3)] + [f"App {i}" for i in range(15)])
+
+
+def test_spool_line_stream_restart_reads_only_new_files(spark):
+    from tabfeed.sources.spool import relative_path, spool_source
+
+    run = tempfile.mkdtemp(prefix="lines-restart-")
+    spool = f"{run}/spool"
+    _write_spool_file(spool, "d1/a.txt", ["a1\r", ""])
+    _write_spool_file(spool, "d1/b.txt.COMPLETED", ["b1"])
+
+    def writer():
+        lines = spool_source(spark, spool, max_files=1, skip_suffix=None)
+        lines = lines.select(relative_path(F.col("file_path"), spool).alias("file_path"), "value")
+        return parquet_stream_sink(lines, f"{run}/out", f"{run}/cp")
+
+    run_checkpointed(writer())
+    _write_spool_file(spool, "d2/c.txt", ["c1"])
+    run_checkpointed(writer())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [("d1/a.txt", ""), ("d1/a.txt", "a1"), ("d1/b.txt.COMPLETED", "b1"),
+                   ("d2/c.txt", "c1")]
