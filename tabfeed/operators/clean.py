@@ -112,7 +112,8 @@ def strip_size_units(df: DataFrame, col: str, units: str = "Mk",
     expr = None
     for unit, factor in scale.items():
         branch = number * F.lit(float(factor))
-        expr = F.when(c.contains(unit), branch) if expr is None else expr.when(c.contains(unit), branch)
+        has_unit = c.contains(unit)
+        expr = F.when(has_unit, branch) if expr is None else expr.when(has_unit, branch)
     return df.withColumn(col, expr.otherwise(number))
 
 

@@ -15,7 +15,7 @@ from tabfeed.operators.profile import preview
 from tabfeed.operators.sequence import previous_in_order
 from tabfeed.plans import listings as L
 from tabfeed.schema import FILE_HEADER, LISTING_FIELDS, MODEL_DROPPED
-from tabfeed.sources.files import read_table
+from tabfeed.sources.files import read_table, write_table
 from tabfeed.workspace import run_folder
 
 
@@ -79,9 +79,7 @@ def clean_all_sources(spark: SparkSession, base: str) -> DataFrame:
     and returned as read back from it.
     """
     cleaned = L.clean(_three_feeds(spark, base)).select(*LISTING_FIELDS, "source")
-    path = run_folder(spark, "clean_all_sources")
-    cleaned.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_table(cleaned, run_folder(spark, "clean_all_sources"))
 
 
 def quarantine(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +126,7 @@ def rejected_listing_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_listing_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Every message decoded and split into 13 positional text fields, with its position and time."""
+    """Every message decoded and split into 13 positional text fields, with position and time."""
     return L.message_fields(feed_messages(spark, base), LISTING_FIELDS,
                             keep=("partition", "offset", "timestamp"))
 
@@ -156,7 +154,8 @@ def message_delivery_profile(spark: SparkSession, base: str,
     the largest such gap. The predecessor is found in offset chunks, so a partition holding
     most of the topic is still spread over many tasks.
     """
-    messages = feed_messages(spark, base).select("topic", "partition", "offset", "value", "timestamp")
+    messages = feed_messages(spark, base).select(
+        "topic", "partition", "offset", "value", "timestamp")
     paired = previous_in_order(messages, ["topic", "partition"], "offset", ["value", "timestamp"])
     gap = F.col("prev_timestamp").cast("double") - F.col("timestamp").cast("double")
     same = F.col("value") == F.col("prev_value")

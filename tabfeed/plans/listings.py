@@ -91,7 +91,7 @@ def message_fields(messages: DataFrame, names: Sequence[str] = LISTING_FIELDS,
 
 
 def message_feed(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Message payloads as listing rows: ``message_fields`` with the last field's trailing CR removed."""
+    """Message payloads as listing rows: ``message_fields``, last field's trailing CR removed."""
     fields = message_fields(messages, LISTING_FIELDS, keep)
     last = LISTING_FIELDS[-1]
     return fields.withColumn(last, strip_trailing_cr(F.col(last)))
@@ -183,7 +183,8 @@ def _sql_strip_cr(x: str) -> str:
 def _sql_decimal(x: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({x}, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*') "
-        f"THEN TRY_CAST(trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) "
+        f"THEN TRY_CAST(trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+        " AS DOUBLE) "
         f"WHEN lower(trim({x})) = 'nan' THEN CAST('NaN' AS DOUBLE) END"
     )
 
@@ -242,7 +243,8 @@ _FILLED = ", ".join(
     if c == "type" else c
     for c in LISTING_FIELDS
 )
-_TYPED = ", ".join(f"{_sql_decimal(c)} AS {c}" if c in NUMERIC_FIELDS else c for c in LISTING_FIELDS)
+_TYPED = ", ".join(
+    f"{_sql_decimal(c)} AS {c}" if c in NUMERIC_FIELDS else c for c in LISTING_FIELDS)
 _COMPLETE = " AND ".join(
     f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in NUMERIC_FIELDS else "")
     for c in LISTING_FIELDS

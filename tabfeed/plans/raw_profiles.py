@@ -122,7 +122,7 @@ def missing_counts_by_stage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_counts_raw(spark: SparkSession, base: str) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null values of every raw column (0.8% standard error)."""
+    """HyperLogLog estimate of distinct non-null values of each raw column (0.8% std. error)."""
     return approx_distinct_counts(_raw(spark, base), list(LISTING_FIELDS))
 
 

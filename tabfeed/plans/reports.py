@@ -3,6 +3,10 @@
 Every report is one grouped aggregation over the cleaned table. Groups are exact text,
 repeated listings count each time, and aggregates are computed partially on the map side,
 so the shuffle carries one row per group per task whatever the skew of the data.
+
+Each report has two forms: ``<report>_of(listings)`` takes a cleaned listings frame (for
+example one written once with ``sources.files.write_table`` and shared by many reports),
+and ``<report>(spark, base)`` cleans the feed tables under ``base`` first.
 """
 
 from __future__ import annotations
@@ -21,18 +25,27 @@ from tabfeed.plans import listings as L
 from tabfeed.plans.feeds import clean_listings, union_raw_feeds
 from tabfeed.schema import MODEL_COLUMNS, NUMERIC_FIELDS
 
+
 def _rows():
     return F.count(F.lit(1))
 
 
-def complete_listings_per_content_rating(spark: SparkSession, base: str) -> DataFrame:
+def complete_listings_per_content_rating_of(listings: DataFrame) -> DataFrame:
     """Complete, cleaned listings per content rating."""
-    return histogram_counts(clean_listings(spark, base), "content_rating", "listings")
+    return histogram_counts(listings, "content_rating", "listings")
 
 
-def rating_by_category(spark: SparkSession, base: str) -> DataFrame:
+def complete_listings_per_content_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Complete, cleaned listings per content rating.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return complete_listings_per_content_rating_of(clean_listings(spark, base))
+
+
+def rating_by_category_of(listings: DataFrame) -> DataFrame:
     """Listings and average, lowest and highest rating per category."""
-    return clean_listings(spark, base).groupBy("category").agg(
+    return listings.groupBy("category").agg(
         _rows().alias("listings"),
         F.avg("rating").alias("avg_rating"),
         F.min("rating").alias("min_rating"),
@@ -40,24 +53,48 @@ def rating_by_category(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def rating_by_content_rating_and_type(spark: SparkSession, base: str) -> DataFrame:
+def rating_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Listings and average, lowest and highest rating per category.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return rating_by_category_of(clean_listings(spark, base))
+
+
+def rating_by_content_rating_and_type_of(listings: DataFrame) -> DataFrame:
     """Listings and average rating of free and paid listings per content rating."""
-    return clean_listings(spark, base).groupBy("content_rating", "type").agg(
+    return listings.groupBy("content_rating", "type").agg(
         _rows().alias("listings"), F.avg("rating").alias("avg_rating"))
 
 
-def installs_by_category(spark: SparkSession, base: str) -> DataFrame:
+def rating_by_content_rating_and_type(spark: SparkSession, base: str) -> DataFrame:
+    """Listings and average rating of free and paid listings per content rating.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return rating_by_content_rating_and_type_of(clean_listings(spark, base))
+
+
+def installs_by_category_of(listings: DataFrame) -> DataFrame:
     """Listings, total and largest install counts per category."""
-    return clean_listings(spark, base).groupBy("category").agg(
+    return listings.groupBy("category").agg(
         _rows().alias("listings"),
         F.sum("installs").alias("total_installs"),
         F.max("installs").alias("max_installs"),
     )
 
 
-def paid_price_summary_by_category(spark: SparkSession, base: str) -> DataFrame:
+def installs_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Listings, total and largest install counts per category.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return installs_by_category_of(clean_listings(spark, base))
+
+
+def paid_price_summary_by_category_of(listings: DataFrame) -> DataFrame:
     """Paid listings and their lowest, average and highest price per category."""
-    paid = clean_listings(spark, base).where(F.col("type") == 1.0)
+    paid = listings.where(F.col("type") == 1.0)
     return paid.groupBy("category").agg(
         _rows().alias("paid_listings"),
         F.min("price").alias("min_price"),
@@ -66,23 +103,47 @@ def paid_price_summary_by_category(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def rating_by_install_level(spark: SparkSession, base: str) -> DataFrame:
+def paid_price_summary_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Paid listings and their lowest, average and highest price per category.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return paid_price_summary_by_category_of(clean_listings(spark, base))
+
+
+def rating_by_install_level_of(listings: DataFrame) -> DataFrame:
     """Listings and average rating at each cleaned install count."""
-    return clean_listings(spark, base).groupBy("installs").agg(
+    return listings.groupBy("installs").agg(
         _rows().alias("listings"), F.avg("rating").alias("avg_rating"))
 
 
-def top_reviewed_apps(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+def rating_by_install_level(spark: SparkSession, base: str) -> DataFrame:
+    """Listings and average rating at each cleaned install count.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return rating_by_install_level_of(clean_listings(spark, base))
+
+
+def top_reviewed_apps_of(listings: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` apps with the most reviews; ties by app name in code point order.
 
     Per-app maxima are combined map-side, so an app that fills a third of the table still
     sends one partial row per task; the top ``k`` is then a bounded top-k merge.
     """
-    per_app = clean_listings(spark, base).groupBy("app").agg(
+    per_app = listings.groupBy("app").agg(
         F.max("reviews").alias("max_reviews"), _rows().alias("listings"))
     return per_app.orderBy(F.desc("max_reviews"), F.asc("app")).limit(k)
 
 
+def top_reviewed_apps(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` apps with the most reviews; ties by app name in code point order.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return top_reviewed_apps_of(clean_listings(spark, base), k)
+
+
 def average_size_mb_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Average size in megabytes per category, ``k`` sizes as kilobytes, unknown sizes left out.
 
@@ -98,32 +159,64 @@ def average_size_mb_by_category(spark: SparkSession, base: str) -> DataFrame:
         _rows().alias("sized_listings"), F.avg("size_mb").alias("avg_size_mb"))
 
 
-def genre_histogram(spark: SparkSession, base: str) -> DataFrame:
+def genre_histogram_of(listings: DataFrame) -> DataFrame:
     """Cleaned listings per genres text; a multi-genre string is one value."""
-    return histogram_counts(clean_listings(spark, base), "genres", "listings")
+    return histogram_counts(listings, "genres", "listings")
 
 
-def rating_quantiles_by_category(spark: SparkSession, base: str) -> DataFrame:
+def genre_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned listings per genres text; a multi-genre string is one value.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return genre_histogram_of(clean_listings(spark, base))
+
+
+def rating_quantiles_by_category_of(listings: DataFrame) -> DataFrame:
     """Approximate rating quartiles and median per category (rank error at most n/10000)."""
-    return approx_quantiles(clean_listings(spark, base), "rating", [0.25, 0.5, 0.75],
+    return approx_quantiles(listings, "rating", [0.25, 0.5, 0.75],
                             by=["category"], names=["p25", "p50", "p75"])
 
 
-def model_table_summary(spark: SparkSession, base: str) -> DataFrame:
+def rating_quantiles_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate rating quartiles and median per category (rank error at most n/10000).
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return rating_quantiles_by_category_of(clean_listings(spark, base))
+
+
+def model_table_summary_of(listings: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each numeric model column."""
-    return summary_stats(clean_listings(spark, base), list(NUMERIC_FIELDS))
+    return summary_stats(listings, list(NUMERIC_FIELDS))
 
 
-def model_table_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+def model_table_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of each numeric model column.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return model_table_summary_of(clean_listings(spark, base))
+
+
+def model_table_distinct_counts_of(listings: DataFrame) -> DataFrame:
     """Distinct values of every model-table column, in one row."""
-    return distinct_counts(clean_listings(spark, base), list(MODEL_COLUMNS))
+    return distinct_counts(listings, list(MODEL_COLUMNS))
+
+
+def model_table_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct values of every model-table column, in one row.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return model_table_distinct_counts_of(clean_listings(spark, base))
 
 
 # Listing attributes that should not vary between listings of one app.
 STABLE_ATTRIBUTES = ("category", "content_rating", "type", "price")
 
 
-def inconsistent_app_listings(spark: SparkSession, base: str) -> DataFrame:
+def inconsistent_app_listings_of(listings: DataFrame) -> DataFrame:
     """Apps whose cleaned listings disagree on an attribute that should be stable.
 
     An app keeps its category, content rating, type and price across listings; more than
@@ -132,7 +225,7 @@ def inconsistent_app_listings(spark: SparkSession, base: str) -> DataFrame:
     counts are two-level aggregations that drop repeated (app, value) pairs map-side, so
     an app with a large share of all listings stays cheap.
     """
-    counted = clean_listings(spark, base).groupBy("app").agg(
+    counted = listings.groupBy("app").agg(
         _rows().alias("listings"),
         *[F.count_distinct(c).alias(f"{c}_values") for c in STABLE_ATTRIBUTES],
     )
@@ -142,6 +235,14 @@ def inconsistent_app_listings(spark: SparkSession, base: str) -> DataFrame:
     return counted.where(varying)
 
 
+def inconsistent_app_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Apps whose cleaned listings disagree on an attribute that should be stable.
+
+    Cleans the feed tables under ``base`` first.
+    """
+    return inconsistent_app_listings_of(clean_listings(spark, base))
+
+
 # ---------------------------------------------------------------- the reports in SQL
 # DuckDB statements of the same results, over the feed tables; see listings.LISTINGS_WITH_SQL.
 

@@ -34,7 +34,8 @@ ROLL_BYTES = 10 * 1024 * 1024
 ROLL_INTERVAL = "60 seconds"
 
 
-def listing_topic(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def listing_topic(spark: SparkSession, base: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The listing topic as a stream of envelopes, replayed from the stored ``feed_messages``."""
     return topic_source(spark, LISTING_TOPIC, path=base, path_glob="feed_messages.parquet",
                         max_files_per_trigger=max_files_per_trigger)
@@ -43,7 +44,7 @@ def listing_topic(spark: SparkSession, base: str, max_files_per_trigger: int | N
 # ---------------------------------------------------------------- builders
 
 def landed_messages(messages: DataFrame) -> DataFrame:
-    """Envelopes as the landed table: 13 positional text fields under the stream's names, then time."""
+    """Envelopes as the landed table: 13 positional text fields (stream names), then time."""
     return L.message_fields(messages, STREAM_FIELDS, keep=("timestamp",)).select(
         *STREAM_FIELDS, "timestamp")
 

@@ -52,3 +52,16 @@ def read_text_lines(spark: SparkSession, path: str, path_glob: str | None = None
         reader = reader.option("pathGlobFilter", path_glob)
     df = reader.text(path)
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet under ``path`` and return the table read back.
+
+    Reading the written table back cuts the lineage: later jobs start from the stored rows
+    instead of recomputing them, and a lost executor costs a re-read, not a recomputation.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -71,7 +71,7 @@ def topic_source(spark: SparkSession, topic: str, *, servers: str | None = None,
                  starting_offsets: str = "earliest",
                  options: Mapping[str, str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic's envelopes as a stream: from a broker (``servers``) or from stored files (``path``)."""
+    """The topic's envelopes as a stream, from a broker (``servers``) or stored files (``path``)."""
     if servers:
         return kafka_source(spark, servers, topic, starting_offsets, options)
     if path is None:
@@ -80,7 +80,7 @@ def topic_source(spark: SparkSession, topic: str, *, servers: str | None = None,
 
 
 def message_frame(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One keyless message per line: ``key`` null, ``value`` the UTF-8 bytes without a trailing CR."""
+    """One keyless message per line: ``key`` null, ``value`` its UTF-8 bytes minus a trailing CR."""
     value = F.encode(strip_trailing_cr(F.col(line_col)), "UTF-8")
     return lines.select(F.lit(None).cast(BinaryType()).alias("key"), value.alias("value"))
 
