@@ -24,6 +24,7 @@ from tabfeed.streaming.sinks import (
     batch_log_sink,
     parquet_stream_sink,
     read_latest,
+    read_sink,
     rolling_text_sink,
     run_checkpointed,
 )
@@ -117,33 +118,33 @@ def ingest_listing_messages(spark: SparkSession, base: str) -> DataFrame:
     commit log.
     """
     run = run_folder(spark, "ingest_listing_messages")
-    run_checkpointed(ingest_messages(listing_topic(spark, base), f"{run}/landed",
-                                     f"{run}/landed_checkpoint"))
-    return spark.read.parquet(f"{run}/landed")
+    landed = landed_messages(listing_topic(spark, base))
+    run_checkpointed(parquet_stream_sink(landed, f"{run}/landed", f"{run}/landed_checkpoint"))
+    return read_sink(spark, f"{run}/landed", landed.schema)
 
 
 def subscribe_listing_topic(spark: SparkSession, base: str) -> DataFrame:
     """Every envelope of the listing topic from its earliest offsets, exactly as stored."""
     run = run_folder(spark, "subscribe_listing_topic")
-    run_checkpointed(parquet_stream_sink(listing_topic(spark, base), f"{run}/messages",
-                                         f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/messages")
+    topic = listing_topic(spark, base)
+    run_checkpointed(parquet_stream_sink(topic, f"{run}/messages", f"{run}/checkpoint"))
+    return read_sink(spark, f"{run}/messages", topic.schema)
 
 
 def stream_content_rating_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running counts of complete listings per content rating over the message stream."""
     run = run_folder(spark, "stream_content_rating_counts")
-    run_checkpointed(batch_log_sink(content_rating_counts(listing_topic(spark, base)),
-                                    f"{run}/counts", f"{run}/checkpoint", "update"))
-    return read_latest(spark, f"{run}/counts", ["content_rating"])
+    counts = content_rating_counts(listing_topic(spark, base))
+    run_checkpointed(batch_log_sink(counts, f"{run}/counts", f"{run}/checkpoint", "update"))
+    return read_latest(spark, f"{run}/counts", ["content_rating"], counts.schema)
 
 
 def stream_missing_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running count of messages and missing fields per column over the message stream."""
     run = run_folder(spark, "stream_missing_counts")
-    run_checkpointed(batch_log_sink(message_missing_counts(listing_topic(spark, base)),
-                                    f"{run}/counts", f"{run}/checkpoint", "complete"))
-    return read_latest(spark, f"{run}/counts")
+    counts = message_missing_counts(listing_topic(spark, base))
+    run_checkpointed(batch_log_sink(counts, f"{run}/counts", f"{run}/checkpoint", "complete"))
+    return read_latest(spark, f"{run}/counts", (), counts.schema)
 
 
 def score_listing_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -159,7 +160,7 @@ def score_listing_stream(spark: SparkSession, base: str) -> DataFrame:
     cleaned = cleaned_messages(listing_topic(spark, base), keep=("partition", "offset"))
     scored = model.transform(cleaned).select("partition", "offset", "app", "prediction")
     run_checkpointed(parquet_stream_sink(scored, f"{run}/scores", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/scores")
+    return read_sink(spark, f"{run}/scores", scored.schema)
 
 
 # ---------------------------------------------------------------- results in SQL

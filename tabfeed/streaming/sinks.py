@@ -11,9 +11,11 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def parquet_stream_sink(stream: DataFrame, path: str, checkpoint: str,
@@ -59,12 +61,32 @@ def batch_log_sink(stream: DataFrame, path: str, checkpoint: str,
             .option("checkpointLocation", checkpoint))
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Batch read of a streaming file sink's committed output.
+
+    A stream that never saw data commits no batch and may leave no folder; that reads as an
+    empty table of ``schema``.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str] = (),
+                schema: StructType | None = None) -> DataFrame:
     """Current result of a ``batch_log_sink``: per key, the row from the latest batch holding it.
 
-    With no keys (a whole-stream aggregate) it is the latest batch's single row.
+    With no keys (a whole-stream aggregate) it is the latest batch's single row. If no batch
+    was ever written, the result is empty (with ``schema`` when given).
     """
-    log = spark.read.parquet(path)
+    if schema is not None:
+        log = read_sink(spark, path, StructType([*schema.fields,
+                                                 StructField("batch_id", LongType())]))
+    else:
+        log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_latest"))

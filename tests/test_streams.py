@@ -190,3 +190,12 @@ def test_spool_line_stream_restart_reads_only_new_files(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect())
     assert got == [("d1/a.txt", ""), ("d1/a.txt", "a1"), ("d1/b.txt.COMPLETED", "b1"),
                    ("d2/c.txt", "c1")]
+
+
+def test_empty_topic_gives_empty_results(spark):
+    folder = tempfile.mkdtemp(prefix="empty-topic-")
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(f"{folder}/feed_messages.parquet")
+    landed = streams.ingest_listing_messages(spark, folder)
+    assert landed.columns == [*STREAM_FIELDS, "timestamp"] and landed.count() == 0
+    counts = streams.stream_content_rating_counts(spark, folder)
+    assert counts.columns == ["content_rating", "listings"] and counts.count() == 0
