@@ -18,6 +18,7 @@ from tabfeed.plans import listings as L
 from tabfeed.plans.modeling import save_linear_model, split_listings
 from tabfeed.models.regression import load_model
 from tabfeed.schema import LISTING_FIELDS, LISTING_TOPIC, STREAM_FIELDS
+from tabfeed.sources.files import table_stream_location
 from tabfeed.sources.messages import topic_source
 from tabfeed.sources.spool import spool_source
 from tabfeed.streaming.sinks import (
@@ -38,7 +39,8 @@ ROLL_INTERVAL = "60 seconds"
 def listing_topic(spark: SparkSession, base: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The listing topic as a stream of envelopes, replayed from the stored ``feed_messages``."""
-    return topic_source(spark, LISTING_TOPIC, path=base, path_glob="feed_messages.parquet",
+    path, glob = table_stream_location(spark, base, "feed_messages")
+    return topic_source(spark, LISTING_TOPIC, path=path, path_glob=glob,
                         max_files_per_trigger=max_files_per_trigger)
 
 

@@ -9,6 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on whatever file system the session reaches."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def table_stream_location(spark: SparkSession, base: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter that stream the Parquet table ``<base>/<name>.parquet``.
+
+    A table stored as a directory of part files is streamed from that directory; a table
+    stored as one file is streamed from ``base`` with a filter on its file name (a stream
+    source must be a directory).
+    """
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return path, None
+    return base, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read the Parquet table ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")

@@ -199,3 +199,10 @@ def test_empty_topic_gives_empty_results(spark):
     assert landed.columns == [*STREAM_FIELDS, "timestamp"] and landed.count() == 0
     counts = streams.stream_content_rating_counts(spark, folder)
     assert counts.columns == ["content_rating", "listings"] and counts.count() == 0
+
+
+def test_topic_table_stored_as_directory_streams_all_parts(spark):
+    folder = tempfile.mkdtemp(prefix="dir-topic-")
+    _envelopes(spark, 0, 30).repartition(3).write.parquet(f"{folder}/feed_messages.parquet")
+    landed = streams.ingest_listing_messages(spark, folder)
+    assert landed.count() == 30
