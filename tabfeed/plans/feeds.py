@@ -257,6 +257,43 @@ def latest_listing_per_app(spark: SparkSession, base: str) -> DataFrame:
                          F.col("_latest.seen_at").alias("seen_at"), "listings")
 
 
+# Width of one time chunk when pairing successive listings of an app: one hour, in microseconds.
+HOUR_MICROS = 3_600_000_000
+
+
+def listing_changes_per_app(spark: SparkSession, base: str) -> DataFrame:
+    """Per app, how often reviews, rating and current version change between listings.
+
+    Listings of an app are ordered as in ``latest_listing_per_app`` (time seen, then feed,
+    file or partition, position and the fields). Exact copies are collapsed first, by a
+    map-side-combined count, since a copy changes nothing; each distinct listing is then
+    paired with its predecessor in hour-wide chunks, so an app holding a large share of all
+    listings still spreads over many tasks. One row per app: listings (copies included),
+    distinct_listings, and the number of successive pairs whose reviews, rating or current
+    version differ.
+    """
+    cleaned = L.clean(_dated_feeds(spark, base))
+    record = ["source", "seen_at", "origin", "position", *LISTING_FIELDS]
+    distinct = cleaned.groupBy(*record).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = distinct.withColumn(
+        "_time", F.coalesce(F.unix_micros("seen_at"), F.lit(-(2**62)).cast("bigint")))
+    others = [c for c in LISTING_FIELDS if c != "app"]
+    paired = previous_in_order(distinct, ["app"], "_time", ["reviews", "rating", "current_ver"],
+                               chunk=HOUR_MICROS,
+                               tiebreak=["source", "origin", "position", *others])
+
+    def changed(c: str) -> F.Column:
+        return F.count_if(F.col(f"prev_{c}").isNotNull() & (F.col(c) != F.col(f"prev_{c}")))
+
+    return paired.groupBy("app").agg(
+        F.sum("copies").alias("listings"),
+        F.count(F.lit(1)).alias("distinct_listings"),
+        changed("reviews").alias("reviews_changes"),
+        changed("rating").alias("rating_changes"),
+        changed("current_ver").alias("version_changes"),
+    )
+
+
 def preview_listings(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` cleaned listings ordered by every column in table order."""
     return preview(clean_listings(spark, base), n, order_by=LISTING_FIELDS)
@@ -435,3 +472,24 @@ SELECT topic, partition, count(*) AS messages,
        count_if(gap > 0) AS out_of_order,
        max(CASE WHEN gap > 0 THEN gap END) AS max_delay_seconds
 FROM gaps GROUP BY topic, partition"""
+
+_RECORD = ["source", "seen_at", "origin", "position", *LISTING_FIELDS]
+
+LISTING_CHANGES_PER_APP_SQL = f"""WITH {_DATED_CTES},
+records AS (
+  SELECT {", ".join(_RECORD)}, count(*) AS copies FROM clean_dated GROUP BY ALL
+),
+paired AS (
+  SELECT *, lag(reviews) OVER w AS prev_reviews, lag(rating) OVER w AS prev_rating,
+         lag(current_ver) OVER w AS prev_current_ver
+  FROM records
+  WINDOW w AS (PARTITION BY app ORDER BY seen_at ASC NULLS FIRST, source ASC NULLS FIRST,
+               origin ASC NULLS FIRST, position ASC NULLS FIRST,
+               {", ".join(f"{c} ASC NULLS FIRST" for c in _LATEST_OTHERS)})
+)
+SELECT app, CAST(sum(copies) AS BIGINT) AS listings, count(*) AS distinct_listings,
+       count_if(prev_reviews IS NOT NULL AND reviews <> prev_reviews) AS reviews_changes,
+       count_if(prev_rating IS NOT NULL AND rating <> prev_rating) AS rating_changes,
+       count_if(prev_current_ver IS NOT NULL AND current_ver <> prev_current_ver)
+         AS version_changes
+FROM paired GROUP BY app"""

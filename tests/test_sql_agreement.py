@@ -15,6 +15,8 @@ CASES = {
     "repeated_listing_rows": (feeds.repeated_listing_rows, feeds.REPEATED_LISTING_ROWS_SQL),
     "preview_listings": (feeds.preview_listings, feeds.PREVIEW_LISTINGS_SQL),
     "latest_listing_per_app": (feeds.latest_listing_per_app, feeds.LATEST_LISTING_PER_APP_SQL),
+    "listing_changes_per_app": (feeds.listing_changes_per_app,
+                                feeds.LISTING_CHANGES_PER_APP_SQL),
     "message_delivery_profile": (feeds.message_delivery_profile,
                                  feeds.MESSAGE_DELIVERY_PROFILE_SQL),
     "rejected_listing_rows": (feeds.rejected_listing_rows, feeds.REJECTED_LISTING_ROWS_SQL),
