@@ -7,7 +7,9 @@ matrices, split histograms) reach the driver. Every random choice takes a seed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import (
@@ -97,6 +99,57 @@ def tune(train: DataFrame, pipeline: Pipeline, estimator, param: str, values: Se
     return cv.fit(train)
 
 
+class Tuned:
+    """Result of ``tune_with_shared_features``: mean metric per value, the best value, its model."""
+
+    def __init__(self, values, means, best, model):
+        self.values = list(values)
+        self.means = list(means)
+        self.best = best
+        self.bestModel = model
+
+
+def tune_with_shared_features(train: DataFrame, feature_stages, make_estimator,
+                              values: Sequence, label: str, fold_col: str, folds: int = 2,
+                              features: str = "features",
+                              parallelism: int | None = None) -> Tuned:
+    """Cross-validate an estimator parameter whose feature stages do not depend on it.
+
+    For each fold the feature stages are fitted once on the other folds, and the fold's
+    featurized rows are cached while one estimator per value is fitted on them (values in
+    parallel threads) and scored by RMSE on the held-out fold. This gives the same mean
+    errors as cross-validating the whole pipeline per value, with the feature passes done
+    once per fold instead of once per value and fold. The best value (lowest mean RMSE,
+    ties to the earlier value) is refitted with its feature stages on all of ``train``.
+    ``feature_stages`` is a callable returning fresh, unfitted stages.
+    """
+    values = list(values)
+    sums = [0.0] * len(values)
+    for fold in range(folds):
+        fit_rows = train.where(F.col(fold_col) != fold)
+        held_rows = train.where(F.col(fold_col) == fold)
+        fitted = Pipeline(stages=list(feature_stages())).fit(fit_rows)
+        fit_set = fitted.transform(fit_rows).select(features, label).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        held_set = fitted.transform(held_rows).select(features, label).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            def score(value):
+                model = make_estimator(value).fit(fit_set)
+                return regression_error(model.transform(held_set), label).first()["rmse"]
+
+            with ThreadPoolExecutor(parallelism or len(values)) as pool:
+                for i, rmse in enumerate(pool.map(score, values)):
+                    sums[i] += float(rmse)
+        finally:
+            fit_set.unpersist()
+            held_set.unpersist()
+    means = [total / folds for total in sums]
+    best = min(range(len(values)), key=lambda i: (means[i], i))
+    model = Pipeline(stages=[*feature_stages(), make_estimator(values[best])]).fit(train)
+    return Tuned(values, means, values[best], model)
+
+
 def tune_model(train: DataFrame, feature_stages: Sequence, estimator, param: str,
                values: Sequence, label: str, fold_col: str, folds: int = 2,
                seed: int = 42):

@@ -178,16 +178,16 @@ def fit_rating_forest(spark: SparkSession, base: str) -> DataFrame:
     return _predictions(fit_models(split_df, ("forest",)).pipeline("forest"), split_df)
 
 
-def tune_depth(train: DataFrame, depths=TUNED_DEPTHS):
+def tune_depth(train: DataFrame, depths=TUNED_DEPTHS) -> R.Tuned:
     """Cross-validate the tree depth over the keyed folds of persisted training rows.
 
-    Each fold refits the whole feature chain and the tree; the best depth is refitted on
-    all training rows. Returns the ``CrossValidatorModel``.
+    Each fold fits the whole feature chain on the other fold and a tree per depth; the
+    best depth is refitted, features included, on all training rows.
     """
-    estimator = R.tree(LABEL, seed=MODEL_SEED)
-    pipeline = Pipeline(stages=[*feature_stages().getStages(), estimator])
-    return R.tune(train, pipeline, estimator, "maxDepth", depths, LABEL, "fold",
-                  folds=FOLDS, seed=MODEL_SEED, parallelism=len(depths))
+    return R.tune_with_shared_features(
+        train, lambda: feature_stages().getStages(),
+        lambda depth: R.tree(LABEL, max_depth=depth, seed=MODEL_SEED),
+        depths, LABEL, "fold", folds=FOLDS)
 
 
 def _depth_table(spark: SparkSession, depths, metrics) -> DataFrame:
@@ -199,8 +199,8 @@ def _depth_table(spark: SparkSession, depths, metrics) -> DataFrame:
 def tune_tree_depth(spark: SparkSession, base: str) -> DataFrame:
     """Mean two-fold RMSE of trees of depth 1, 6 and 10, and the chosen depth."""
     with training_rows(split_listings(spark, base)) as train:
-        cv = tune_depth(train)
-    return _depth_table(spark, TUNED_DEPTHS, list(cv.avgMetrics))
+        tuned = tune_depth(train)
+    return _depth_table(spark, TUNED_DEPTHS, tuned.means)
 
 
 def compare_models(listings: DataFrame) -> DataFrame:
