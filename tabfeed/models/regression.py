@@ -170,8 +170,8 @@ def score_with_saved_model(df: DataFrame, path: str) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Write a fitted pipeline, feature stages included, to ``path``."""
-    model.write().overwrite().save(path)
+    """Write a fitted pipeline, feature stages included, to ``path`` (which must not exist)."""
+    model.write().save(path)
     return path
 
 

@@ -3,19 +3,20 @@
 Every sink here is restartable: the query's checkpoint records source progress, and the
 output is either Spark's file sink (whose commit log makes a batch visible only once it
 is complete) or a batch-keyed log written with ``foreachBatch`` (where a replayed batch
-overwrites its own folder, so nothing is counted twice).
+adds an identical attempt, so nothing is counted twice and nothing is deleted).
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def parquet_stream_sink(stream: DataFrame, path: str, checkpoint: str,
@@ -48,14 +49,15 @@ def rolling_text_sink(stream: DataFrame, path: str, checkpoint: str,
 
 def batch_log_sink(stream: DataFrame, path: str, checkpoint: str,
                    output_mode: str = "update") -> DataStreamWriter:
-    """Write each micro-batch of a running aggregate to ``<path>/batch_id=<n>``.
+    """Write each micro-batch of a running aggregate to ``<path>/batch_id=<n>/attempt=<id>``.
 
-    A batch that is replayed after a failure rewrites its own folder, and an unfinished
-    write stays in Spark's hidden temporary folder, so readers never see a partial or
-    doubled batch. Read the current result with ``read_latest``.
+    Nothing is ever deleted: a batch replayed after a failure writes a second attempt with
+    the same rows, and an unfinished write stays in Spark's hidden temporary folder, so
+    readers never see a partial batch and ``read_latest`` gives the same answer whichever
+    attempt it reads.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint))
@@ -84,10 +86,11 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str] = (),
     """
     if schema is not None:
         log = read_sink(spark, path, StructType([*schema.fields,
-                                                 StructField("batch_id", LongType())]))
+                                                 StructField("batch_id", LongType()),
+                                                 StructField("attempt", StringType())]))
     else:
         log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    values = [c for c in log.columns if c not in (*keys, "batch_id", "attempt")]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
