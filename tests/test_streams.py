@@ -206,3 +206,14 @@ def test_topic_table_stored_as_directory_streams_all_parts(spark):
     _envelopes(spark, 0, 30).repartition(3).write.parquet(f"{folder}/feed_messages.parquet")
     landed = streams.ingest_listing_messages(spark, folder)
     assert landed.count() == 30
+
+
+def test_read_latest_tolerates_replayed_attempts(spark):
+    log = tempfile.mkdtemp(prefix="batch-log-")
+    first = spark.createDataFrame([("Everyone", 3), ("Teen", 1)], "content_rating string, listings long")
+    first.write.parquet(f"{log}/batch_id=0/attempt=a")
+    first.write.parquet(f"{log}/batch_id=0/attempt=b")  # the same batch written again on replay
+    spark.createDataFrame([("Everyone", 5)], "content_rating string, listings long") \
+        .write.parquet(f"{log}/batch_id=1/attempt=c")
+    got = sorted(tuple(r) for r in read_latest(spark, log, ["content_rating"], first.schema).collect())
+    assert got == [("Everyone", 5), ("Teen", 1)]
