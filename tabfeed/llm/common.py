@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +19,18 @@ WORD = f"[^{SPACES}]+"
 HEAVY_KEYS = 1000
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where this process did.
+
+    Workers elsewhere need it installed; an unreachable folder in their path does no harm.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table under ``folder``."""
+    share_package(spark)
     return read_table(spark, folder, "documents")
 
 
@@ -28,6 +39,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps start from the files, so losing an executor costs a re-read only.
     """
+    share_package(df.sparkSession)
     return write_table(df, run_folder(df.sparkSession, name))
 
 

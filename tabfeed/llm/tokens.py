@@ -50,7 +50,7 @@ class WordEncoder:
         stems = {p for pair in parts for p in pair if p}
         known = self._encode_stems([s for s in stems if s.isalpha()])
         rest = [s for s in stems if s not in known]
-        for s, e in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+        for s, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             known[s] = np.array(e.ids, "<u4").tobytes()
         known[""] = b""
         self.ids.update((w, known[stem] + known[mark]) for w, (stem, mark) in zip(words, parts))
@@ -60,7 +60,8 @@ class WordEncoder:
         known = {}
         for at in range(0, len(stems), batch):
             some = stems[at:at + batch]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            one = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0]
+            ids = np.array(one.ids, "<u4")
             stops = np.flatnonzero(self.ends[ids]) + 1
             if len(stops) == len(some):  # else a word has inner marks; the caller encodes it alone
                 raw, last = ids.tobytes(), 0
