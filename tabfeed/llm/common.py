@@ -64,14 +64,22 @@ def join_per_key(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size:
     return by_broadcast.unionByName(others.join(groups.where(~heavy), list(keys)))
 
 
+def sorted_parts(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Store ``df`` sorted by ``order``, with ``_part`` (the sorted part) and ``_row`` within it.
+
+    Rows are dealt by the whole sort key, so a frequent first key spreads over several parts.
+    """
+    at = F.monotonically_increasing_id()
+    return stored(df.orderBy(*order).withColumns(
+        {"_part": F.shiftright(at, 33), "_row": at.bitwiseAND((1 << 33) - 1)}), "sorted")
+
+
 def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Store ``df`` sorted by ``order`` with ``name``: each row's place in that order, from 0.
 
     Rows are counted per sorted part, and only the parts' counts (one row each) are added up.
     """
-    at = F.monotonically_increasing_id()
-    parts = stored(df.orderBy(*order).withColumns(
-        {"_part": F.shiftright(at, 33), "_row": at.bitwiseAND((1 << 33) - 1)}), "numbered")
+    parts = sorted_parts(df, order)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
