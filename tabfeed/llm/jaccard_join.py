@@ -3,8 +3,8 @@
 Two sets with a Jaccard similarity of at least t share a shingle within the first
 (1 - t) part of both, in any common order; rare shingles come first, so few documents meet.
 Documents with equal sets form one class, and classes with the same size and prefix one group.
-Groups that meet under a shared shingle are filtered by size and position, then expanded, and
-only the remaining pairs of classes are compared set by set.
+Groups that meet under a shared shingle are filtered by size, position and a short bitmap of
+their sets, then expanded, and only the remaining pairs of classes are compared set by set.
 
 In a tight cluster nearly every pair is similar. There, all are first compared with one hub;
 afterwards only pairs that are not yet connected remain, so work stays near the cluster's size.
@@ -28,6 +28,14 @@ from tabfeed.llm.shingles import WordHashes, shingle_set
 FREQUENT = 200_000
 #: Postings compared by one task.
 BUCKET = 500_000
+#: Bits of the bitmap; two sets differ in at least as many shingles as their bitmaps in bits.
+BITS = 512
+
+
+def bitmap(shingles: np.ndarray) -> bytes:
+    """For each of ``BITS`` buckets of hashes, whether it holds an odd number of shingles."""
+    odd = np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
 
 
 def frequent_shingles(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,19 +77,20 @@ def set_prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
                     rank = np.where(common[at] == own, counts[at], 0)
                 first = np.argsort(rank, kind="stable")[:len(own) - -(-percent * len(own) // 100) + 1]
                 rows.append((len(own), blake2b(own.tobytes(), digest_size=16).digest(),
-                             own[first].view(np.int64) if len(own) else []))
-            n, digest, prefix = zip(*rows) if rows else ((), (), ())
+                             own[first].view(np.int64) if len(own) else [], bitmap(own)))
+            n, digest, prefix, marks = zip(*rows) if rows else ((), (), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": n,
-                                "digest": digest, "prefix": prefix})
+                                "digest": digest, "prefix": prefix, "marks": marks})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        read, "doc_id long, n long, digest binary, prefix array<long>")
+        read, "doc_id long, n long, digest binary, prefix array<long>, marks binary")
 
 
 def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """Pairs of groups that meet under a shingle and may be similar by size and position.
 
-    ``postings`` has ``h``, ``at`` (position), ``n``, ``id`` and ``label``. With ``hubs`` each
+    ``postings`` has ``h``, ``at`` (position), ``n``, ``id``, ``label`` and ``marks``, the bitmap
+    of a group of one set (null for others, which then pass that filter). With ``hubs`` each
     group only meets the first one it fits under each shingle; else all that have other labels.
     """
     buckets = max(1, -(-postings.count() // BUCKET))
@@ -90,6 +99,9 @@ def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
         rows = rows.sort_values(["h", "n", "id"], kind="stable")
         h, n, at, ids, label = (rows[c].to_numpy() for c in ("h", "n", "at", "id", "label"))
         left = n - at  # shingles from this one on
+        one = rows["marks"].notna().to_numpy()
+        marks = np.frombuffer(b"".join(m if m is not None else bytes(BITS // 8) for m in rows["marks"]),
+                              np.uint64).reshape(len(rows), -1)
         ends = np.searchsorted(h, h, "right")
         alone = np.ones(len(h), bool)
         first, second = [], []
@@ -103,6 +115,10 @@ def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
                 most = np.minimum(left[i], left[others])
                 fits = (100 + percent) * most >= percent * (n[i] + n[others])
                 fits &= alone[others] if hubs else label[others] != label[i]
+                # Similar sets differ in at most this share of all their shingles.
+                apart = np.bitwise_count(marks[i] ^ marks[others]).sum(1, dtype=np.int64)
+                fits &= ~(one[i] & one[others]) | (
+                    apart * (100 + percent) <= (100 - percent) * (n[i] + n[others]))
                 others = others[fits]
                 if hubs:
                     alone[others] = False
@@ -152,12 +168,14 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     usable = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = stored(usable.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("members"),
-        F.first("n").alias("n"), F.first("prefix").alias("prefix")), "shingle-classes")
+        F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.first("marks").alias("marks")), "shingle-classes")
     # Classes with the same size and prefix meet other groups as one.
     groups = stored(classes.groupBy("n", "prefix").agg(
-        F.min("id").alias("group"), F.collect_set("id").alias("ids")), "prefix-groups")
+        F.min("id").alias("group"), F.collect_set("id").alias("ids"),
+        F.when(F.count(F.lit(1)) == 1, F.first("marks")).alias("marks")), "prefix-groups")
     members = groups.select("group", F.explode("ids").alias("id"))
-    postings = groups.select("n", F.col("group").alias("id"),
+    postings = groups.select("n", F.col("group").alias("id"), "marks",
                              F.posexplode("prefix").alias("at", "h"))
     shared = postings.groupBy("h").count().where("count > 1").select("h")
     postings = stored(postings.join(shared, "h").withColumn("label", F.col("id")), "postings")
@@ -172,18 +190,25 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     pairs = stored(expanded(meeting_pairs(postings, percent, True)).unionByName(within), "pairs")
     links = stored(similar(pairs, docs, length, percent), "similar-pairs")
     found = stored(components(links), "components")
-    # The rest: groups that met but are not connected yet.
-    label = found.select("id", F.col("component").alias("known"))
-    relabelled = postings.join(label, "id", "left").select(
-        "h", "at", "n", "id", F.coalesce("known", "label").alias("label"))
-    more = expanded(meeting_pairs(stored(relabelled, "postings"), percent, False))
+    # The rest: classes that met but are not connected yet. A group whose members lie in several
+    # components counts as different from all others.
+    placed = stored(members.join(found, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), "group-components")
+    label = placed.groupBy(F.col("group").alias("id")).agg(F.when(
+        F.min("component") == F.max("component"), F.min("component")).alias("known"))
+    relabelled = stored(postings.drop("label").join(label, "id").select(
+        "h", "at", "n", "id", "marks", F.coalesce("known", -1 - F.col("id")).alias("label")), "postings")
+    apart = placed.alias("x").join(placed.alias("y"), "group").where(
+        "x.id < y.id AND x.component != y.component").select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    more = expanded(meeting_pairs(relabelled, percent, False)).unionByName(apart)
     more = stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         links = links.unionByName(similar(more, docs, length, percent))
         found = stored(components(links), "components")
     labelled = stored(classes.join(found, "id", "left").select(
         "digest", "members", F.coalesce("component", "id").alias("component_id")), "class-components")
-    linked = join_per_key(usable.drop("prefix"), labelled, ["digest"], "members")
+    linked = join_per_key(usable.drop("prefix", "marks"), labelled, ["digest"], "members")
     others = sets.where("n = 0 OR doc_id IS NULL").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", F.col("n").alias("n_shingles"), "component_id"]
     return linked.select(*columns).unionByName(others.select(*columns))
