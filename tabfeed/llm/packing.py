@@ -22,7 +22,7 @@ from tabfeed.llm.tokens import word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Pieces packed together by one task.
-GROUP = 20_000
+GROUP = 10_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
@@ -100,8 +100,12 @@ def best_exchange(lengths: np.ndarray, where: np.ndarray, fill: np.ndarray, size
     return found
 
 
-def local_search(lengths: Sequence[int], bins: list[list[int]], size: int) -> list[list[int]]:
-    """Empty bins by exchanges between underfull ones, until none helps or none can be spared."""
+def local_search(lengths: Sequence[int], bins: list[list[int]], size: int,
+                 sweeps: int = 3) -> list[list[int]]:
+    """Empty bins by exchanges between underfull ones, until none helps or none can be spared.
+
+    After ``sweeps`` turns over all underfull bins in which none became empty, the search ends.
+    """
     lengths = np.asarray(lengths, np.int64)
     where = np.empty(len(lengths), np.int64)
     for at, items in enumerate(bins):
@@ -109,22 +113,26 @@ def local_search(lengths: Sequence[int], bins: list[list[int]], size: int) -> li
     fill = np.bincount(where, lengths, len(bins)).astype(np.int64)
     least = -(-int(lengths.sum()) // size)
     tried: set[int] = set()
+    changed = False
     while np.count_nonzero(fill) > least:
         left = [b for b in np.flatnonzero((fill > 0) & (fill < size)) if b not in tried]
         if not left:
-            break
+            sweeps -= 1
+            if not changed or sweeps <= 0:
+                break
+            changed = False
+            tried.clear()
+            continue
         donor = min(left, key=lambda b: fill[b])
-        before = fill[donor]
         while fill[donor] and (found := best_exchange(lengths, where, fill, size, donor)):
             items, back, to = found
             where[items] = to
             if back >= 0:
                 where[back] = donor
             fill = np.bincount(where, lengths, len(bins)).astype(np.int64)
+            changed = True
         if fill[donor]:
             tried.add(donor)
-        elif before:
-            tried.clear()
     order = np.argsort(where, kind="stable")
     return [b.tolist() for b in np.split(order, np.flatnonzero(np.diff(where[order])) + 1)]
 
