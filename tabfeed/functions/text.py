@@ -32,9 +32,27 @@ def strip_trailing_cr(c: Column | str) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
+# Bytes read as characters 0-255: whole UTF-8 sequences of two, three and four bytes, and the
+# bytes that belong to none of them.
+_NEXT = r"[\x80-\xBF]"
+_TWO = rf"[\xC2-\xDF]{_NEXT}"
+_THREE = rf"(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF]{_NEXT}|\xED[\x80-\x9F]){_NEXT}"
+_FOUR = rf"(?:\xF0[\x90-\xBF]|[\xF1-\xF3]{_NEXT}|\xF4[\x80-\x8F]){_NEXT}{_NEXT}"
+_ANY = r"[\x00-\xFF]"
+_INVALID = (rf"(?!{_TWO}|{_THREE}|{_FOUR})[\xC0-\xFF]|(?<!(?={_TWO}|{_THREE}|{_FOUR}){_ANY})"
+            rf"(?<!(?={_THREE}|{_FOUR}){_ANY}{_ANY})(?<!(?={_FOUR}){_ANY}{_ANY}{_ANY}){_NEXT}")
+
+
 def decode_utf8(c: Column | str) -> Column:
-    """Decode a binary payload as UTF-8, turning each invalid byte into U+FFFD."""
-    return F.make_valid_utf8(_col(c).cast("string"))
+    """Decode a binary payload as UTF-8, turning each invalid byte into U+FFFD.
+
+    Sequences that are cut short give one U+FFFD per byte.
+    """
+    raw = _col(c).cast("binary")
+    replacement = "\uFFFD".encode().decode("latin-1")
+    marked = F.regexp_replace(F.decode(raw, "ISO-8859-1"), _INVALID, replacement)
+    return F.when(F.is_valid_utf8(raw.cast("string")), raw.cast("string")).otherwise(
+        F.decode(F.encode(marked, "ISO-8859-1"), "UTF-8"))
 
 
 def split_plain(c: Column | str, sep: str = "\t") -> Column:

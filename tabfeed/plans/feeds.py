@@ -108,7 +108,8 @@ def quarantine(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     ).withColumn("status", F.when(F.size("failed_columns") == 0, "clean").otherwise("rejected"))
     marked.write.partitionBy("status").parquet(path)
     spark = raw.sparkSession
-    stored = spark.read.parquet(path)
+    # With its schema given, a table without any rows can be read back too.
+    stored = spark.read.schema(marked.schema).parquet(path)
     clean_rows = stored.where(F.col("status") == "clean").select(*LISTING_FIELDS)
     rejected_rows = stored.where(F.col("status") == "rejected").select(
         "source", *[F.col(f"_raw_{c}").alias(c) for c in LISTING_FIELDS], "failed_columns"

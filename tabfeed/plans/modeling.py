@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -31,6 +31,7 @@ SPLIT_SEED = 42          # seed of the keyed train/test split
 TRAIN_FRACTION = 0.7
 FOLD_SEED = 7            # seed of the keyed cross-validation folds
 FOLDS = 2
+TRAINING_PARTITIONS = 64  # of the training rows; part of what a seed reproduces
 TUNED_DEPTHS = (1, 6, 10)
 MODEL_SEED = 42          # seed of tree and forest fitting
 
@@ -120,7 +121,10 @@ def training_rows(split_df: DataFrame):
     of re-parsing the feeds; it is released on exit. Lost blocks are recomputed from the
     scan, so a lost executor only costs time.
     """
-    train = assign_folds(training(split_df).select(*LISTING_FIELDS), "app", FOLDS, FOLD_SEED)
+    train = assign_folds(training(split_df), "app", FOLDS, FOLD_SEED).select(
+        LABEL, *MODEL_NUMERIC, *MODEL_CATEGORICAL, "fold")
+    # Seeded sampling follows partitions and row order, so both must depend on the rows alone.
+    train = train.repartition(TRAINING_PARTITIONS, *train.columns).sortWithinPartitions(*train.columns)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield train
@@ -237,18 +241,22 @@ def compare_rating_models(spark: SparkSession, base: str) -> DataFrame:
 def category_mean_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
     """RMSE of predicting each row's training mean rating for its category.
 
-    Categories without training rows fall back to the overall training mean, a single
-    number computed first. The per-category means are one row per category; the join
-    lets the optimiser broadcast them only when their measured size allows.
+    Categories without training rows fall back to the overall training mean. The feeds are
+    read once: a row's error depends only on its split, category and rating, so means and
+    errors come from the counts of those, a table that stays small as the feeds grow.
     """
-    split_df = split_listings(spark, base)
-    train = training(split_df)
-    overall = train.agg(F.avg(LABEL)).first()[0]
-    overall = float("nan") if overall is None else float(overall)
-    means = train.groupBy("category").agg(F.avg(LABEL).alias("category_mean"))
-    scored = split_df.join(means, "category", "left").withColumn(
-        "prediction", F.coalesce(F.col("category_mean"), F.lit(overall)))
-    return R.regression_error(scored, LABEL, by=["split"]).select("split", "rows", "rmse")
+    counts = split_listings(spark, base).groupBy("split", "category", LABEL).agg(
+        F.count(F.lit(1)).alias("n"))
+
+    def train_mean(window: Window) -> Column:
+        known = F.when(F.col("split") == "train", F.col("n"))
+        return F.sum(known * F.col(LABEL)).over(window) / F.sum(known).over(window)
+
+    scored = counts.withColumn("prediction", F.coalesce(
+        train_mean(Window.partitionBy("category")), train_mean(Window.partitionBy())))
+    squares = F.sum(F.col("n") * F.pow(F.col(LABEL) - F.col("prediction"), 2))
+    return scored.groupBy("split").agg(
+        F.sum("n").alias("rows"), F.sqrt(squares / F.sum("n")).alias("rmse"))
 
 
 def linear_rmse_by_category(spark: SparkSession, base: str) -> DataFrame:

@@ -31,7 +31,7 @@ from tabfeed.streaming.sinks import (
 )
 from tabfeed.workspace import run_folder
 
-# Largest input one landing batch takes, and so the largest landed file.
+# Input that one landing task takes, and so the size of a landed file.
 ROLL_BYTES = 10 * 1024 * 1024
 ROLL_INTERVAL = "60 seconds"
 
@@ -87,13 +87,17 @@ def message_missing_counts(messages: DataFrame) -> DataFrame:
 
 
 def land_spool(spark: SparkSession, spool_dir: str, landing: str, checkpoint: str,
-               interval: str = ROLL_INTERVAL, max_bytes: int = ROLL_BYTES):
+               interval: str = ROLL_INTERVAL, max_bytes: int | None = None):
     """Writer that lands each new spool file's lines as rolled plain-text files.
 
-    Consumed (``.COMPLETED``) files are skipped, every other file is landed once, and a
-    new set of files starts every ``interval`` or after ``max_bytes`` of input.
+    Consumed (``.COMPLETED``) files are skipped and every other file is landed once. A batch
+    takes all that is there (or about ``max_bytes``) every ``interval``; its tasks split the
+    input at 10 MiB, in a session of their own, and each writes one file.
     """
-    lines = spool_source(spark, spool_dir, max_bytes=max_bytes).select("value")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", ROLL_BYTES)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    lines = spool_source(session, spool_dir, max_bytes=max_bytes).select("value")
     return rolling_text_sink(lines, landing, checkpoint, interval)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from tabfeed.functions.text import strip_trailing_cr
+from tabfeed.sources.spool import ANY_AGE
 
 # Schema of a message envelope, as Spark's Kafka source delivers it.
 ENVELOPE_SCHEMA = StructType([
@@ -55,9 +56,9 @@ def envelope_files_source(spark: SparkSession, path: str, topic: str | None = No
     """Stream message envelopes kept as Parquet files under ``path``, oldest files first.
 
     Every file present at the first batch is read (the earliest offsets); later files
-    arrive in later batches. ``topic`` keeps only that topic's messages.
+    arrive in later batches, whatever their date. ``topic`` keeps only that topic's messages.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", ANY_AGE)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:

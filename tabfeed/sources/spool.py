@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Suffix of files an earlier consumer has already taken.
 CONSUMED_SUFFIX = ".COMPLETED"
+# Spark leaves out files much older than the newest one seen; moved files keep old dates.
+ANY_AGE = "36500d"
 
 
 def spool_source(spark: SparkSession, directory: str, *, max_files: int | None = None,
@@ -17,14 +19,14 @@ def spool_source(spark: SparkSession, directory: str, *, max_files: int | None =
     """Stream the lines of new files under ``directory``: ``file_path`` (URI) and ``value``.
 
     Each file is read once; the checkpoint of the query that consumes this stream records
-    which files were taken, so a restart picks up only new ones. Each batch takes at most
+    which files were taken, so a restart picks up only new ones, whatever their date. Each batch takes at most
     ``max_files`` files or about ``max_bytes`` bytes (Spark accepts one of the two). Files
     whose name ends in ``skip_suffix`` are left out. Line breaks (``\\n``, ``\\r\\n``) are
     not part of the text.
     """
     if max_files and max_bytes:
         raise ValueError("limit a batch by files or by bytes, not both")
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge=ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     if max_bytes:

@@ -122,3 +122,14 @@ def test_split_quoted_matches_reference(spark, lines):
 def test_quoted_field_ending_in_tab(spark):
     out = _one(spark, split_quoted, [('"x\t"\tz',), ('"x\t"y"\tz',), ('a\t"',)])
     assert out == [["x\t", "z"], ["x\t", "z"], ["a", ""]]
+
+
+def test_each_byte_of_a_cut_sequence_is_replaced(spark):
+    from tabfeed.functions.text import decode_utf8
+
+    # Deliberately corrupted payloads.
+    cases = {b"a\xe2\x82 b": "a�� b", b"\xf0\x9f\x98": "�" * 3, b"\x80x": "�x",
+             "é€😀".encode() + b"\xff": "é€😀�", b"": "", b"\xc0\xaf": "��"}
+    rows = spark.createDataFrame([(bytearray(k),) for k in cases], "payload binary")
+    found = {bytes(r[0]): r[1] for r in rows.select("payload", decode_utf8("payload")).collect()}
+    assert found == cases

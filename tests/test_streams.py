@@ -217,3 +217,35 @@ def test_read_latest_tolerates_replayed_attempts(spark):
         .write.parquet(f"{log}/batch_id=1/attempt=c")
     got = sorted(tuple(r) for r in read_latest(spark, log, ["content_rating"], first.schema).collect())
     assert got == [("Everyone", 5), ("Teen", 1)]
+
+
+def test_old_files_arriving_later_are_read(spark, tmp_path):
+    """A file moved into the folder keeps its old date; a restart must still take it."""
+    import os
+    import time
+
+    from tabfeed.plans import streams
+    from tabfeed.streaming.sinks import run_checkpointed
+
+    spool, landing, progress = (str(tmp_path / x) for x in ("spool", "landing", "progress"))
+    os.makedirs(spool)
+    for name, days in (("new.txt", 0), ("moved.txt", 30)):
+        path = os.path.join(spool, name)
+        with open(path, "w") as f:
+            f.write(f"{name}\n")
+        then = time.time() - days * 86_400
+        os.utime(path, (then, then))
+        run_checkpointed(streams.land_spool(spark, spool, landing, progress))
+    assert {r[0] for r in spark.read.text(landing).collect()} == {"new.txt", "moved.txt"}
+
+
+def test_large_spool_file_lands_in_small_files(spark, tmp_path):
+    from tabfeed.plans import streams
+    from tabfeed.streaming.sinks import run_checkpointed
+
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    (spool / "large.txt").write_text(("x" * 99 + "\n") * 320_000)
+    run_checkpointed(streams.land_spool(spark, str(spool), str(tmp_path / "landing"), str(tmp_path / "cp")))
+    sizes = [p.stat().st_size for p in (tmp_path / "landing").glob("part-*")]
+    assert sum(sizes) == 32_000_000 and max(sizes) <= streams.ROLL_BYTES + 100
