@@ -11,13 +11,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,30 +41,6 @@ def forest(label: str, features: str = "features", num_trees: int = 20, max_dept
                                  featureSubsetStrategy="auto", bootstrap=True, seed=seed)
 
 
-def fit(train: DataFrame, stages: Sequence) -> PipelineModel:
-    """Fit a chain of feature stages and an estimator on training rows."""
-    return Pipeline(stages=list(stages)).fit(train)
-
-
-def fit_linear(train: DataFrame, feature_stages: Sequence, label: str,
-               features: str = "features", max_iter: int = 100) -> PipelineModel:
-    """Feature stages plus unpenalised least squares, fitted on ``train``."""
-    return fit(train, [*feature_stages, linear(label, features, max_iter)])
-
-
-def fit_tree(train: DataFrame, feature_stages: Sequence, label: str,
-             features: str = "features", max_depth: int = 5, seed: int = 42) -> PipelineModel:
-    """Feature stages plus one regression tree (32 bins, variance impurity), fitted on ``train``."""
-    return fit(train, [*feature_stages, tree(label, features, max_depth, seed=seed)])
-
-
-def fit_forest(train: DataFrame, feature_stages: Sequence, label: str,
-               features: str = "features", num_trees: int = 20, max_depth: int = 5,
-               seed: int = 42) -> PipelineModel:
-    """Feature stages plus a random forest of ``num_trees`` trees, fitted on ``train``."""
-    return fit(train, [*feature_stages, forest(label, features, num_trees, max_depth, seed=seed)])
-
-
 def predict(model, df: DataFrame) -> DataFrame:
     """Add the model's ``prediction`` column."""
     return model.transform(df)
@@ -82,23 +56,6 @@ def regression_error(df: DataFrame, label: str, prediction: str = "prediction",
     )
 
 
-def tune(train: DataFrame, pipeline: Pipeline, estimator, param: str, values: Sequence,
-         label: str, fold_col: str, folds: int = 2, seed: int = 42,
-         parallelism: int = 1):
-    """Cross-validate ``pipeline`` over one parameter of ``estimator``.
-
-    Folds come from ``fold_col`` (integers 0..folds-1), so they are repeatable. Every fold
-    refits the whole pipeline, feature stages included, on the other folds; the best value
-    (lowest mean RMSE, ties to the earlier value) is then refitted on all of ``train``.
-    Returns the fitted ``CrossValidatorModel``; its ``avgMetrics`` follow ``values``.
-    """
-    grid = ParamGridBuilder().addGrid(estimator.getParam(param), list(values)).build()
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, seed=seed, parallelism=parallelism)
-    return cv.fit(train)
-
-
 class Tuned:
     """Result of ``tune_with_shared_features``: mean metric per value, the best value, its model."""
 
@@ -150,25 +107,6 @@ def tune_with_shared_features(train: DataFrame, feature_stages, make_estimator,
     return Tuned(values, means, values[best], model)
 
 
-def tune_model(train: DataFrame, feature_stages: Sequence, estimator, param: str,
-               values: Sequence, label: str, fold_col: str, folds: int = 2,
-               seed: int = 42):
-    """Cross-validate feature stages plus ``estimator`` over one parameter (see ``tune``)."""
-    pipeline = Pipeline(stages=[*feature_stages, estimator])
-    return tune(train, pipeline, estimator, param, values, label, fold_col, folds, seed,
-                parallelism=len(values))
-
-
-def score_stream(stream: DataFrame, model) -> DataFrame:
-    """Score a streaming (or batch) frame with a fitted pipeline; a per-row projection."""
-    return model.transform(stream)
-
-
-def score_with_saved_model(df: DataFrame, path: str) -> DataFrame:
-    """Load the pipeline saved at ``path`` and score ``df`` with it."""
-    return load_model(path).transform(df)
-
-
 def save_model(model: PipelineModel, path: str) -> str:
     """Write a fitted pipeline, feature stages included, to ``path`` (which must not exist)."""
     model.write().save(path)

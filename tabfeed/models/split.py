@@ -21,22 +21,6 @@ def keyed_split(df: DataFrame, key: str, fraction: float = 0.7, seed: int | str
     )
 
 
-def train_test_split(df: DataFrame, fraction: float = 0.7, seed: int = 42,
-                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split rows about ``fraction`` / ``1 - fraction``.
-
-    With ``key`` the split is keyed (see ``keyed_split``); without it, rows are sampled
-    independently with ``randomSplit``, which is repeatable only for a fixed partitioning.
-    """
-    if key is None:
-        train, test = df.randomSplit([fraction, 1.0 - fraction], seed)
-        return train, test
-    tagged = keyed_split(df, key, fraction, seed, "_split")
-    train = tagged.where(F.col("_split") == "train").drop("_split")
-    test = tagged.where(F.col("_split") == "test").drop("_split")
-    return train, test
-
-
 def assign_folds(df: DataFrame, key: str, folds: int, seed: int | str,
                  fold_col: str = "fold") -> DataFrame:
     """Add an integer fold ``0 .. folds-1`` from a seeded hash of ``key``."""

@@ -7,7 +7,6 @@ from tabfeed.operators.clean import (
     drop_incomplete,
     fill_constant,
     invalid_to_null,
-    parse_numbers,
     recode_values,
     replace_sentinel,
     select_columns,
@@ -22,7 +21,6 @@ from tabfeed.operators.profile import (
     distinct_count,
     distinct_counts,
     distinct_values,
-    group_counts,
     histogram_counts,
     missing_counts,
     missing_expressions,
@@ -37,8 +35,8 @@ from tabfeed.operators.setops import union_feeds
 __all__ = [
     "approx_distinct_counts", "approx_quantiles", "blank_to_null", "cast_columns",
     "distinct_count", "distinct_counts", "distinct_values", "drop_columns", "drop_incomplete",
-    "fill_constant", "group_counts", "histogram_counts", "invalid_to_null", "missing_counts",
-    "missing_expressions", "parse_numbers", "preview", "recode_values", "replace_sentinel",
+    "fill_constant", "histogram_counts", "invalid_to_null", "missing_counts",
+    "missing_expressions", "preview", "recode_values", "replace_sentinel",
     "select_columns", "size_in_megabytes", "strip_count_marks", "strip_currency",
     "strip_size_units", "summary_stats", "table_shape", "top_values", "union_feeds",
     "value_counts",

@@ -39,11 +39,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({c: column(c).try_cast(t) for c, t in types.items()})
 
 
-def parse_numbers(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Turn text columns into doubles by strict decimal reading (see ``parse_decimal``)."""
-    return df.withColumns({c: parse_decimal(column(c)) for c in cols})
-
-
 def blank_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Turn the empty string into null in the given text columns. Does not trim."""
     targets = [c for c in _names(df, cols) if isinstance(_type_of(df, c), StringType)]

@@ -46,6 +46,16 @@ def table_shape(df: DataFrame, label: str, label_col: str = "stage",
     )
 
 
+def column_profile(df: DataFrame, label: str, label_col: str = "stage") -> DataFrame:
+    """One row per column of ``df``: ``position`` (from 0), ``column``, ``type`` and ``filled``,
+    the number of values that are not null."""
+    counted = df.agg(*[F.count(column(c)).alias(f"_{i}") for i, c in enumerate(df.columns)])
+    rows = [F.struct(F.lit(label).alias(label_col), F.lit(i).alias("position"), F.lit(name).alias("column"),
+                     F.lit(kind).alias("type"), F.col(f"_{i}").alias("filled"))
+            for i, (name, kind) in enumerate(df.dtypes)]
+    return counted.select(F.inline(F.array(*rows)))
+
+
 def _finite(v: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
@@ -153,11 +163,6 @@ def histogram_counts(df: DataFrame, col: str, count_col: str = "count") -> DataF
         F.count(F.lit(1)).alias(count_col))
 
 
-def group_counts(df: DataFrame, keys: Sequence[str], count_col: str = "count") -> DataFrame:
-    """Rows per combination of ``keys``, nulls as their own group."""
-    return df.groupBy(*[column(k) for k in keys]).agg(F.count(F.lit(1)).alias(count_col))
-
-
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Every distinct value of ``col``, null included if present."""
     return df.select(column(col)).distinct()
@@ -201,7 +206,3 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
     if order_by:
         df = df.orderBy(*[column(c).asc_nulls_last() for c in order_by])
     return df.limit(n)
-
-
-def is_numeric(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, NumericType)

@@ -6,12 +6,15 @@ Each public job takes a session and the folder holding the feed tables
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabfeed.functions.text import decode_utf8, field_count, parse_decimal
-from tabfeed.operators.profile import preview
+from tabfeed.operators.clean import evaluate_once
+from tabfeed.operators.profile import column_profile, preview
 from tabfeed.operators.sequence import previous_in_order
 from tabfeed.plans import listings as L
 from tabfeed.schema import FILE_HEADER, LISTING_FIELDS, MODEL_DROPPED
@@ -86,7 +89,7 @@ def quarantine(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write clean and rejected rows apart, in one pass over ``raw``.
 
     Rows go to ``<path>/status=clean`` (typed fields) or ``<path>/status=rejected`` (raw
-    text plus the failed columns). The pass is narrow: one scan and no shuffle. Returns
+    text plus the failed columns); the other fields are null. One scan and no shuffle. Returns
     both tables as read back.
     """
     typed_names = [f"_typed_{c}" for c in LISTING_FIELDS]
@@ -98,14 +101,16 @@ def quarantine(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
         "source", *[F.col(c).alias(f"_raw_{c}") for c in LISTING_FIELDS],
         *[F.col(t).alias(c) for c, t in zip(LISTING_FIELDS, typed_names)],
     )
-    typed = L.apply_rules(renamed)
-    failed = L.failed_columns(typed)
-    marked = typed.select(
+    typed = evaluate_once(L.apply_rules(renamed))
+    checked = evaluate_once(typed.withColumn("failed_columns", L.failed_columns(typed)))
+    passed = F.size("failed_columns") == 0
+    marked = checked.select(
         "source",
-        *[F.col(f"_raw_{c}") for c in LISTING_FIELDS],
-        *[F.col(c) for c in LISTING_FIELDS],
-        failed.alias("failed_columns"),
-    ).withColumn("status", F.when(F.size("failed_columns") == 0, "clean").otherwise("rejected"))
+        *[F.when(~passed, F.col(f"_raw_{c}")).alias(f"_raw_{c}") for c in LISTING_FIELDS],
+        *[F.when(passed, F.col(c)).alias(c) for c in LISTING_FIELDS],
+        "failed_columns",
+        F.when(passed, "clean").otherwise("rejected").alias("status"),
+    )
     marked.write.partitionBy("status").parquet(path)
     spark = raw.sparkSession
     # With its schema given, a table without any rows can be read back too.
@@ -152,7 +157,7 @@ def message_delivery_profile(spark: SparkSession, base: str,
     Each message is compared with the previous offset of its partition: ``repeated_payloads``
     counts identical payload bytes, ``retries`` those sent within ``retry_window_seconds``,
     ``out_of_order`` messages timed earlier than their predecessor, and ``max_delay_seconds``
-    the largest such gap. The predecessor is found in offset chunks, so a partition holding
+    the largest such gap. The predecessor is found in sorted parts, so a partition holding
     most of the topic is still spread over many tasks.
     """
     messages = feed_messages(spark, base).select(
@@ -202,6 +207,20 @@ def feed_shapes(spark: SparkSession, base: str) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+def listing_columns_by_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Every column of each feed, their union and the cleaned and model tables: its position,
+    name, type and number of values that are not null, to see what cleaning changes."""
+    cleaned = clean_listings(spark, base)
+    stages = {
+        "file_feed": file_rows(spark, base),
+        "stream_feed": stream_rows(spark, base),
+        "union": union_raw_feeds(spark, base),
+        "cleaned": cleaned,
+        "model_table": cleaned.drop(*MODEL_DROPPED),
+    }
+    return reduce(DataFrame.unionByName, [column_profile(df, stage) for stage, df in stages.items()])
+
+
 def repeated_listing_rows(spark: SparkSession, base: str) -> DataFrame:
     """Per feed: records, distinct records over the 13 text fields, and the repeats.
 
@@ -258,29 +277,22 @@ def latest_listing_per_app(spark: SparkSession, base: str) -> DataFrame:
                          F.col("_latest.seen_at").alias("seen_at"), "listings")
 
 
-# Width of one time chunk when pairing successive listings of an app: one hour, in microseconds.
-HOUR_MICROS = 3_600_000_000
-
-
 def listing_changes_per_app(spark: SparkSession, base: str) -> DataFrame:
     """Per app, how often reviews, rating and current version change between listings.
 
     Listings of an app are ordered as in ``latest_listing_per_app`` (time seen, then feed,
     file or partition, position and the fields). Exact copies are collapsed first, by a
     map-side-combined count, since a copy changes nothing; each distinct listing is then
-    paired with its predecessor in hour-wide chunks, so an app holding a large share of all
-    listings still spreads over many tasks. One row per app: listings (copies included),
+    paired with its predecessor in sorted parts of similar size, so an app holding a large
+    share of all listings, or a busy day, still spreads over many tasks. One row per app: listings (copies included),
     distinct_listings, and the number of successive pairs whose reviews, rating or current
     version differ.
     """
     cleaned = L.clean(_dated_feeds(spark, base))
     record = ["source", "seen_at", "origin", "position", *LISTING_FIELDS]
     distinct = cleaned.groupBy(*record).agg(F.count(F.lit(1)).alias("copies"))
-    distinct = distinct.withColumn(
-        "_time", F.coalesce(F.unix_micros("seen_at"), F.lit(-(2**62)).cast("bigint")))
     others = [c for c in LISTING_FIELDS if c != "app"]
-    paired = previous_in_order(distinct, ["app"], "_time", ["reviews", "rating", "current_ver"],
-                               chunk=HOUR_MICROS,
+    paired = previous_in_order(distinct, ["app"], "seen_at", ["reviews", "rating", "current_ver"],
                                tiebreak=["source", "origin", "position", *others])
 
     def changed(c: str) -> F.Column:

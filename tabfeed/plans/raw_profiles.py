@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfeed.functions.text import is_missing
-from tabfeed.operators.clean import invalid_to_null, recode_values
+from tabfeed.operators.clean import evaluate_once, invalid_to_null, recode_values
 from tabfeed.operators.profile import (
     approx_distinct_counts,
     distinct_count,
@@ -85,40 +85,34 @@ def missing_counts_raw(spark: SparkSession, base: str) -> DataFrame:
 def missing_counts_by_stage(spark: SparkSession, base: str) -> DataFrame:
     """Missing cells per column after each cleaning stage, from raw union to cleaned table.
 
-    All five stages are counted in one aggregation over one scan: each stage's fields are
-    kept side by side on the same row, and the cleaned stage counts only the rows that
-    survive cleaning.
+    The stages before any row is dropped are counted in one aggregation, with each stage's
+    fields side by side on the same row. The last stage is counted over the cleaned table
+    itself, where a cell is missing when it is null or a number that is NaN.
     """
     steps = {
         "blank_to_null": L.stage_blank_to_null,
         "stripped": L.stage_stripped,
         "type_filled": L.stage_type_filled,
-        "cleaned": L.stage_typed,
     }
-    prefix = {s: f"_{i}_" for i, s in enumerate(L.CLEANING_STAGES)}
-    current = _raw(spark, base)
-    for stage in L.CLEANING_STAGES:
+    uncut = [s for s in L.CLEANING_STAGES if s != "cleaned"]
+    prefix = {s: f"_{i}_" for i, s in enumerate(uncut)}
+    raw = current = _raw(spark, base)
+    for stage in uncut:
         if stage in steps:
             current = steps[stage](current)
         current = current.withColumns({f"{prefix[stage]}{c}": F.col(c) for c in LISTING_FIELDS})
-    survives = F.lit(True)
-    for c in LISTING_FIELDS:
-        survives = survives & ~is_missing(F.col(c), "double" if c in L.NUMERIC_FIELDS else "string")
-    aggs = []
-    for stage in L.CLEANING_STAGES:
-        for c in LISTING_FIELDS:
-            kind = "double" if stage == "cleaned" and c in L.NUMERIC_FIELDS else "string"
-            missing = is_missing(F.col(f"{prefix[stage]}{c}"), kind)
-            if stage == "cleaned":
-                missing = survives & missing
-            aggs.append(F.count_if(missing).alias(f"{prefix[stage]}{c}"))
-    counted = current.agg(*aggs)
-    rows = [
-        F.struct(F.lit(stage).alias("stage"),
-                 *[F.col(f"{prefix[stage]}{c}").alias(c) for c in LISTING_FIELDS])
-        for stage in L.CLEANING_STAGES
-    ]
-    return counted.select(F.inline(F.array(*rows)))
+    counted = evaluate_once(current.select(
+        *[f"{prefix[s]}{c}" for s in uncut for c in LISTING_FIELDS])).agg(*[
+            F.count_if(is_missing(F.col(f"{prefix[s]}{c}"), "string")).alias(f"{prefix[s]}{c}")
+            for s in uncut for c in LISTING_FIELDS])
+    rows = [F.struct(F.lit(s).alias("stage"), *[F.col(f"{prefix[s]}{c}").alias(c) for c in LISTING_FIELDS])
+            for s in uncut]
+    cleaned = L.clean(raw)
+    kept = cleaned.agg(*[
+        F.count_if(F.isnan(c) | F.col(c).isNull() if c in L.NUMERIC_FIELDS else F.col(c).isNull()).alias(c)
+        for c in LISTING_FIELDS])
+    return counted.select(F.inline(F.array(*rows))).unionByName(
+        kept.select(F.lit("cleaned").alias("stage"), *LISTING_FIELDS))
 
 
 def approx_distinct_counts_raw(spark: SparkSession, base: str) -> DataFrame:

@@ -73,6 +73,31 @@ def cleaned_messages(messages: DataFrame, keep=()) -> DataFrame:
     return L.clean(L.message_feed(messages, keep=keep))
 
 
+def score_messages(messages: DataFrame, model_path: str, out: str) -> DataFrame:
+    """Score the messages that arrived since the last run with the model saved at ``model_path``.
+
+    Partition, offset, app and prediction of each complete listing are appended to
+    ``<out>/scores``, with the progress in ``<out>/checkpoint``. Returns all scores so far.
+    """
+    cleaned = cleaned_messages(messages, keep=("partition", "offset"))
+    scored = load_model(model_path).transform(cleaned).select(
+        "partition", "offset", "app", "prediction")
+    run_checkpointed(parquet_stream_sink(scored, f"{out}/scores", f"{out}/checkpoint"))
+    return read_sink(messages.sparkSession, f"{out}/scores", scored.schema)
+
+
+def daily_counts(messages: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Complete listings per UTC day of message time and content rating.
+
+    A day is final once messages arrive that are ``lateness`` newer than its end; until then
+    late messages still count in their own day, and finished days leave the stream's state.
+    """
+    cleaned = cleaned_messages(messages, keep=("timestamp",)).withWatermark("timestamp", lateness)
+    return cleaned.groupBy(F.window("timestamp", "1 day").alias("day"), "content_rating").agg(
+        F.count(F.lit(1)).alias("listings")).select(
+            F.col("day.start").alias("day"), "content_rating", "listings")
+
+
 def content_rating_counts(messages: DataFrame) -> DataFrame:
     """Running count of complete listings per content rating."""
     return cleaned_messages(messages).groupBy("content_rating").agg(
@@ -162,11 +187,15 @@ def score_listing_stream(spark: SparkSession, base: str) -> DataFrame:
     """
     run = run_folder(spark, "score_listing_stream")
     save_linear_model(split_listings(spark, base), f"{run}/model")
-    model = load_model(f"{run}/model")
-    cleaned = cleaned_messages(listing_topic(spark, base), keep=("partition", "offset"))
-    scored = model.transform(cleaned).select("partition", "offset", "app", "prediction")
-    run_checkpointed(parquet_stream_sink(scored, f"{run}/scores", f"{run}/checkpoint"))
-    return read_sink(spark, f"{run}/scores", scored.schema)
+    return score_messages(listing_topic(spark, base), f"{run}/model", run)
+
+
+def daily_listing_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Complete listings per day of message time and content rating, late messages included."""
+    run = run_folder(spark, "daily_listing_counts")
+    counts = daily_counts(listing_topic(spark, base))
+    run_checkpointed(batch_log_sink(counts, f"{run}/counts", f"{run}/checkpoint", "update"))
+    return read_latest(spark, f"{run}/counts", ["day", "content_rating"], counts.schema)
 
 
 # ---------------------------------------------------------------- results in SQL

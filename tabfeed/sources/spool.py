@@ -39,17 +39,7 @@ def spool_source(spark: SparkSession, directory: str, *, max_files: int | None =
     return df.select(F.col("_metadata.file_path").alias("file_path"), "value")
 
 
-def spool_files(spark: SparkSession, directory: str, path_glob: str | None = None) -> DataFrame:
-    """Batch read of every line of the files under ``directory``: ``file_path`` and ``line``."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    df = reader.text(directory)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
-
-
 def relative_path(uri: F.Column, root: str) -> F.Column:
     """The part of a file URI below the folder ``root`` (its last path component onward)."""
     name = root.rstrip("/").rsplit("/", 1)[-1]
     return F.regexp_extract(uri, f"/{re.escape(name)}/(.*)$", 1)
-

@@ -150,3 +150,24 @@ def test_coefficients_and_importances_name_every_feature(spark, tables):
     assert coef.feature.iloc[0] == "intercept"
     assert len(coef) == len(imp) + 1
     assert imp.importance.sum() == pytest.approx(1.0)
+
+
+def test_label_index_follows_frequency(spark):
+    from tabfeed.models.features import index_label
+
+    df = spark.createDataFrame([("b",), ("a",), ("b",)], "kind string")
+    rows = index_label("kind").fit(df).transform(df).collect()
+    assert {r["kind"]: r["label"] for r in rows} == {"b": 0.0, "a": 1.0}
+
+
+def test_scaling_follows_its_formula(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from tabfeed.models.features import assemble_numeric, min_max_scale
+
+    train = spark.createDataFrame([(2.0, 7.0), (6.0, 7.0)], "x double, same double")
+    new = spark.createDataFrame([(3.0, 7.0), (10.0, 7.0)], "x double, same double")
+    vectors = assemble_numeric(["x", "same"], "numeric")
+    scaler = min_max_scale().fit(vectors.transform(train))
+    got = scaler.transform(vectors.transform(new)).select(vector_to_array("numeric_scaled").alias("v"))
+    assert sorted(r["v"] for r in got.collect()) == [[0.25, 0.5], [2.0, 0.5]]

@@ -75,3 +75,29 @@ def test_summary_and_missing_on_dotted_and_spaced_names(spark):
     assert summary["a.b"]["stddev"] is None
     miss = missing_counts(df).first()
     assert miss["a.b"] == 2 and miss["c d"] == 1
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_cleaned_stage_counts_what_cleaning_keeps(spark, tables, monkeypatch):
+    """A cleaning step that forgets to drop incomplete rows shows up in the last stage."""
+    from tabfeed.plans import listings as L
+    from tabfeed.plans import raw_profiles
+
+    def cleaned():
+        counts = raw_profiles.missing_counts_by_stage(spark, table_dir(tables)).where("stage = 'cleaned'")
+        return sum(counts.drop("stage").first())
+
+    assert cleaned() == 0
+    monkeypatch.setattr(L, "clean", L.apply_rules)
+    assert cleaned() > 0
+
+
+def test_columns_by_stage(spark):
+    from tabfeed.plans import feeds
+
+    tables = table_dir("sf0.001")
+    rows = feeds.listing_columns_by_stage(spark, tables).collect()
+    kinds = {(r["stage"], r["column"]): (r["type"], r["filled"]) for r in rows}
+    cleaned = feeds.clean_listings(spark, tables).count()
+    assert kinds["file_feed", "rating"][0] == "string"
+    assert kinds["cleaned", "rating"] == kinds["model_table", "rating"] == ("double", cleaned)

@@ -249,3 +249,49 @@ def test_large_spool_file_lands_in_small_files(spark, tmp_path):
     run_checkpointed(streams.land_spool(spark, str(spool), str(tmp_path / "landing"), str(tmp_path / "cp")))
     sizes = [p.stat().st_size for p in (tmp_path / "landing").glob("part-*")]
     assert sum(sizes) == 32_000_000 and max(sizes) <= streams.ROLL_BYTES + 100
+
+
+def test_saved_model_scores_later_messages_without_a_refit(spark, tmp_path):
+    base = table_dir("sf0.001")
+    topic, model, out = (str(tmp_path / x) for x in ("topic", "model", "out"))
+    modeling.save_linear_model(modeling.split_listings(spark, base), model)
+    messages = feeds.feed_messages(spark, base).select(*ENVELOPE_SCHEMA.names)
+    for half in (0, 1):
+        messages.where(F.col("offset") % 2 == half).write.mode("append").parquet(topic)
+        arrived = topic_source(spark, LISTING_TOPIC, path=topic)
+        scores = streams.score_messages(arrived, model, out)
+        so_far = messages.where(F.col("offset") % 2 <= half)
+        expected = load_model(model).transform(
+            streams.cleaned_messages(so_far, keep=("partition", "offset")))
+        assert_same_rows(scores.collect(), expected.select(*scores.columns).collect())
+
+
+def test_daily_counts_equal_batch(spark, tables):
+    got = streams.daily_listing_counts(spark, tables)
+    cleaned = streams.cleaned_messages(feeds.feed_messages(spark, tables), keep=("timestamp",))
+    expected = cleaned.where("timestamp IS NOT NULL").groupBy(
+        F.date_trunc("day", "timestamp").alias("day"), "content_rating").agg(
+            F.count(F.lit(1)).alias("listings"))
+    assert_same_rows(got.collect(), expected.collect())
+
+
+def test_broker_source_passes_its_options():
+    from types import SimpleNamespace
+
+    from tabfeed.sources.messages import kafka_source
+
+    class Reader(dict):
+        def format(self, name):
+            return self.option("format", name)
+
+        def option(self, key, value):
+            self[key] = value
+            return self
+
+        def load(self):
+            return dict(self)
+
+    got = kafka_source(SimpleNamespace(readStream=Reader()), "host:1", "listings",
+                       options={"maxOffsetsPerTrigger": "5"})
+    assert got == {"format": "kafka", "kafka.bootstrap.servers": "host:1", "subscribe": "listings",
+                   "startingOffsets": "earliest", "maxOffsetsPerTrigger": "5"}
