@@ -277,6 +277,31 @@ def latest_listing_per_app(spark: SparkSession, base: str) -> DataFrame:
                          F.col("_latest.seen_at").alias("seen_at"), "listings")
 
 
+def review_growth(listings: DataFrame) -> DataFrame:
+    """Per app, its reviews when first and last seen and how many it ``gained`` in between.
+
+    ``listings`` has ``app``, ``reviews`` and ``timestamp``. Where several listings share the
+    first or last time, the highest number of reviews counts. Both ends are grouped extremes
+    that combine before the shuffle, so a very frequent app costs one row per task.
+    """
+    first = F.min(F.struct("timestamp", (-F.col("reviews")).alias("less")))
+    last = F.max(F.struct("timestamp", "reviews"))
+    ends = listings.groupBy("app").agg(first.alias("_first"), last.alias("_last"))
+    return ends.select(
+        "app", F.col("_first.timestamp").alias("first_seen"), F.col("_last.timestamp").alias("last_seen"),
+        (-F.col("_first.less")).alias("first_reviews"), F.col("_last.reviews").alias("last_reviews"),
+        (F.col("_last.reviews") + F.col("_first.less")).alias("gained"))
+
+
+def fastest_growing_apps(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` apps that gained most reviews over the landed rows and messages; ties by name."""
+    keep = ("timestamp",)
+    timed = L.stream_feed(landed_listings(spark, base), keep=keep).unionByName(
+        L.message_feed(feed_messages(spark, base).select("value", *keep), keep=keep))
+    growth = review_growth(L.clean(timed).select("app", "reviews", "timestamp"))
+    return growth.orderBy(F.desc("gained"), "app").limit(k)
+
+
 def listing_changes_per_app(spark: SparkSession, base: str) -> DataFrame:
     """Per app, how often reviews, rating and current version change between listings.
 

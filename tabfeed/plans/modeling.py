@@ -12,9 +12,11 @@ Scoring is a per-row projection, so the returned frames stay lazy and distribute
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tabfeed.models import features as FE
 from tabfeed.models import regression as R
 from tabfeed.models.split import assign_folds, keyed_split
-from tabfeed.plans.feeds import clean_listings
+from tabfeed.operators.clean import evaluate_once
+from tabfeed.plans import listings as L
+from tabfeed.plans.feeds import clean_listings, union_raw_feeds
 from tabfeed.schema import LABEL, LISTING_FIELDS, MODEL_CATEGORICAL, MODEL_NUMERIC
 from tabfeed.workspace import run_folder
 
@@ -207,37 +211,69 @@ def tune_tree_depth(spark: SparkSession, base: str) -> DataFrame:
     return _depth_table(spark, TUNED_DEPTHS, tuned.means)
 
 
-def compare_models(listings: DataFrame) -> DataFrame:
-    """Training and test RMSE of the linear model, tree, tuned tree and forest.
+RATING_MODELS = ("linear", "tree", "tuned_tree", "forest")
 
-    ``listings`` are cleaned listings. They are split by app, the feature stages and
-    models are fitted on training rows, and the four models score every row in one
-    chained projection over a single scan; the predictions are then unpivoted and reduced
-    to 8 rows of (model, split, rows, rmse) by one aggregation.
-    """
-    split_df = split_rows(listings)
+
+def fit_candidates(split_df: DataFrame) -> tuple[FittedModels, PipelineModel]:
+    """The linear model, tree and forest with their shared feature stages, and the tuned tree."""
     with training_rows(split_df) as train:
-        fitted = FittedModels(train)
-        tuned = tune_depth(train).bestModel
+        return FittedModels(train), tune_depth(train).bestModel
+
+
+def candidate_errors(split_df: DataFrame, fitted: FittedModels, tuned: PipelineModel) -> DataFrame:
+    """Rows and RMSE per model and split.
+
+    The four models score every row in one chained projection over a single scan; the
+    predictions are then unpivoted and reduced to 8 rows by one aggregation.
+    """
     scored = tuned.transform(split_df.select(*LISTING_FIELDS, "split")).select(
         *LISTING_FIELDS, "split", F.col("prediction").alias("p_tuned_tree"))
     scored = fitted.features.transform(scored)
     for name in ("linear", "tree", "forest"):
         scored = fitted.models[name].transform(scored) \
             .withColumnRenamed("prediction", f"p_{name}")
-    models = ("linear", "tree", "tuned_tree", "forest")
     long = scored.select("split", LABEL, F.inline(F.array(*[
-        F.struct(F.lit(m).alias("model"), F.col(f"p_{m}").alias("prediction")) for m in models
-    ])))
+        F.struct(F.lit(m).alias("model"), F.col(f"p_{m}").alias("prediction"))
+        for m in RATING_MODELS])))
     return R.regression_error(long, LABEL, by=["model", "split"]).select(
         "model", "split", "rows", "rmse")
 
 
+def compare_models(listings: DataFrame) -> DataFrame:
+    """Training and test RMSE of the linear model, tree, tuned tree and forest.
+
+    ``listings`` are cleaned listings. They are split by app; feature stages and models are
+    fitted on training rows only.
+    """
+    split_df = split_rows(listings)
+    return candidate_errors(split_df, *fit_candidates(split_df))
+
+
 def compare_rating_models(spark: SparkSession, base: str) -> DataFrame:
     """Training and test RMSE of the four rating models on the cleaned feeds."""
     return compare_models(clean_listings(spark, base))
 
 
+def predict_missing_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """A predicted rating for every raw record that cleaning drops for its rating alone.
+
+    Of the four compared models, the one with the lowest test error predicts (ties go to the
+    first in ``RATING_MODELS``). Categories and content ratings unseen in training are scored by
+    the other features.
+    """
+    split_df = split_listings(spark, base)
+    fitted, tuned = fit_candidates(split_df)
+    errors = candidate_errors(split_df, fitted, tuned).where(F.col("split") == "test")
+    rmse = {r["model"]: r["rmse"] for r in errors.collect()}
+    best = min(RATING_MODELS, key=lambda m: rmse.get(m, float("inf")))
+    typed = evaluate_once(L.apply_rules(union_raw_feeds(spark, base)))
+    unrated = typed.where(L.failed_columns(typed) == F.array(F.lit(LABEL)))
+    model = tuned if best == "tuned_tree" else fitted.pipeline(best)
+    return model.transform(unrated).select(
+        "source", "app", "category", *MODEL_NUMERIC, "content_rating",
+        F.lit(best).alias("model"), "prediction")
+
+
 def category_mean_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
     """RMSE of predicting each row's training mean rating for its category.
 
@@ -295,6 +331,25 @@ def save_linear_model(split_df: DataFrame, path: str) -> PipelineModel:
     return model
 
 
+def save_reference_model(listings: DataFrame, path: str) -> None:
+    """Fit the linear rating model on all ``listings`` and save it with what to judge it by.
+
+    The saved pipeline also adds ``mean_rating``, the mean rating it was fitted on.
+    """
+    everything = listings.withColumn("split", F.lit("train"))
+    model = fit_models(everything, ("linear",)).pipeline("linear")
+    mean = everything.agg(F.avg(LABEL)).first()[0]
+    baseline = SQLTransformer(statement=f"SELECT *, {mean!r}D AS mean_rating FROM __THIS__")
+    R.save_model(PipelineModel(stages=[*model.stages, baseline]), path)
+
+
+def unseen_levels(model: PipelineModel) -> Column:
+    """Whether a scored row has a category or content rating that ``model`` never saw."""
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
+    return reduce(Column.__or__, [
+        F.col(f"{c}_index") >= len(labels) for c, labels in zip(MODEL_CATEGORICAL, indexer.labelsArray)])
+
+
 def save_and_reload_rating_model(spark: SparkSession, base: str) -> DataFrame:
     """Score test rows with the fitted linear model and with a copy reloaded from disk.
 

@@ -10,17 +10,25 @@ builders take a broker address instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfeed.functions.times import utc_week_start
 from tabfeed.operators.profile import missing_expressions
 from tabfeed.plans import listings as L
-from tabfeed.plans.modeling import save_linear_model, split_listings
+from tabfeed.plans.feeds import stream_rows
+from tabfeed.plans.modeling import (
+    save_linear_model,
+    save_reference_model,
+    split_listings,
+    unseen_levels,
+)
 from tabfeed.models.regression import load_model
-from tabfeed.schema import LISTING_FIELDS, LISTING_TOPIC, STREAM_FIELDS
+from tabfeed.schema import LABEL, LISTING_FIELDS, LISTING_TOPIC, STREAM_FIELDS
 from tabfeed.sources.files import table_stream_location
 from tabfeed.sources.messages import topic_source
 from tabfeed.sources.spool import spool_source
+from tabfeed.streaming.daily import daily_counts_sink, read_daily_counts
 from tabfeed.streaming.sinks import (
     batch_log_sink,
     parquet_stream_sink,
@@ -86,16 +94,28 @@ def score_messages(messages: DataFrame, model_path: str, out: str) -> DataFrame:
     return read_sink(messages.sparkSession, f"{out}/scores", scored.schema)
 
 
-def daily_counts(messages: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Complete listings per UTC day of message time and content rating.
+def score_for_review(messages: DataFrame, model_path: str, out: str) -> DataFrame:
+    """Score newly arrived messages with a model saved by ``save_reference_model``, unchanged.
 
-    A day is final once messages arrive that are ``lateness`` newer than its end; until then
-    late messages still count in their own day, and finished days leave the stream's state.
+    Time, rating, prediction, the mean rating of the training rows and whether the listing is
+    ``unseen`` (of an unknown category or content rating) are appended to ``<out>/scores``, with
+    the progress in ``<out>/checkpoint``. Returns all scores so far.
     """
-    cleaned = cleaned_messages(messages, keep=("timestamp",)).withWatermark("timestamp", lateness)
-    return cleaned.groupBy(F.window("timestamp", "1 day").alias("day"), "content_rating").agg(
-        F.count(F.lit(1)).alias("listings")).select(
-            F.col("day.start").alias("day"), "content_rating", "listings")
+    model = load_model(model_path)
+    scored = model.transform(cleaned_messages(messages, keep=("timestamp",))).select(
+        "timestamp", LABEL, "prediction", "mean_rating", unseen_levels(model).alias("unseen"))
+    run_checkpointed(parquet_stream_sink(scored, f"{out}/scores", f"{out}/checkpoint"))
+    return read_sink(messages.sparkSession, f"{out}/scores", scored.schema)
+
+
+def weekly_error(scores: DataFrame) -> DataFrame:
+    """Listings, unseen ones and the others' RMSE per UTC week, beside that of the mean rating."""
+    def rmse(prediction: str) -> Column:
+        return F.sqrt(F.avg(F.when(~F.col("unseen"), F.pow(F.col(LABEL) - F.col(prediction), 2))))
+
+    return scores.groupBy(utc_week_start("timestamp").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if("unseen").alias("unseen"),
+        rmse("prediction").alias("rmse"), rmse("mean_rating").alias("mean_rmse"))
 
 
 def content_rating_counts(messages: DataFrame) -> DataFrame:
@@ -191,11 +211,22 @@ def score_listing_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_listing_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Complete listings per day of message time and content rating, late messages included."""
+    """Complete listings per UTC day of message time and content rating, late messages included."""
     run = run_folder(spark, "daily_listing_counts")
-    counts = daily_counts(listing_topic(spark, base))
-    run_checkpointed(batch_log_sink(counts, f"{run}/counts", f"{run}/checkpoint", "update"))
-    return read_latest(spark, f"{run}/counts", ["day", "content_rating"], counts.schema)
+    cleaned = cleaned_messages(listing_topic(spark, base), keep=("timestamp",))
+    run_checkpointed(daily_counts_sink(cleaned, ["content_rating"], f"{run}/counts", f"{run}/checkpoint"))
+    return read_daily_counts(spark, f"{run}/counts", cleaned, ["content_rating"])
+
+
+def weekly_error_of_saved_model(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly error on arriving messages of a linear model fitted on the landed listings.
+
+    The model is fitted and saved once; the streaming job loads the saved copy and never refits,
+    so a rising error shows when retraining is due.
+    """
+    run = run_folder(spark, "weekly_error_of_saved_model")
+    save_reference_model(L.clean(stream_rows(spark, base)), f"{run}/model")
+    return weekly_error(score_for_review(listing_topic(spark, base), f"{run}/model", run))
 
 
 # ---------------------------------------------------------------- results in SQL

@@ -15,6 +15,7 @@ from tabfeed.plans import feeds, modeling, streams
 from tabfeed.plans import listings as L
 from tabfeed.schema import LISTING_FIELDS, LISTING_TOPIC, STREAM_FIELDS
 from tabfeed.sources.messages import ENVELOPE_SCHEMA, topic_source
+from tabfeed.streaming.daily import daily_counts_sink, read_daily_counts
 from tabfeed.streaming.sinks import (
     batch_log_sink,
     parquet_stream_sink,
@@ -270,11 +271,25 @@ def test_daily_counts_equal_batch(spark, tables):
     got = streams.daily_listing_counts(spark, tables)
     cleaned = streams.cleaned_messages(feeds.feed_messages(spark, tables), keep=("timestamp",))
     expected = cleaned.where("timestamp IS NOT NULL").groupBy(
-        F.date_trunc("day", "timestamp").alias("day"), "content_rating").agg(
+        F.to_date("timestamp").alias("day"), "content_rating").agg(
             F.count(F.lit(1)).alias("listings"))
     assert_same_rows(got.collect(), expected.collect())
 
 
+def test_daily_counts_take_rows_of_closed_days_and_survive_restarts(spark, tmp_path):
+    days = [[1, 1, 2], [20, 21], [1, 20, 30], []]  # days of one month, as they arrive
+    expected = {}
+    for at, batch in enumerate(days):
+        spark.createDataFrame([(dt.datetime(2018, 7, d), "Teen") for d in batch],
+                              "timestamp timestamp, content_rating string").write.parquet(f"{tmp_path}/in/{at}")
+        rows = spark.readStream.schema("timestamp timestamp, content_rating string").parquet(f"{tmp_path}/in/*")
+        run_checkpointed(daily_counts_sink(rows, ["content_rating"], f"{tmp_path}/out", f"{tmp_path}/progress"))
+        for d in batch:
+            expected[d] = expected.get(d, 0) + 1
+        found = read_daily_counts(spark, f"{tmp_path}/out", rows, ["content_rating"]).collect()
+        assert {r["day"].day: r["listings"] for r in found} == expected
+
+
 def test_broker_source_passes_its_options():
     from types import SimpleNamespace
 
