@@ -12,7 +12,7 @@ afterwards only pairs that are not yet connected remain, so work stays near the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -86,6 +86,32 @@ def set_prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
         read, "doc_id long, n long, digest binary, prefix array<long>, marks binary")
 
 
+def all_later(stop: np.ndarray, most: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every row ``i`` with every later row before ``stop[i]``, about ``most`` pairs at a time."""
+    later = stop - np.arange(len(stop)) - 1
+    before = np.concatenate([[0], np.cumsum(later)])
+    start = 0
+    while start < len(stop):
+        end = max(start + 1, int(np.searchsorted(before, before[start] + most, "right")) - 1)
+        i = np.repeat(np.arange(start, end), later[start:end])
+        yield i, i + 1 + np.arange(len(i)) - (before[i] - before[start])
+        start = end
+
+
+def first_of_each(run: np.ndarray, stop: np.ndarray, fits: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                  ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The first row of each run with the later ones that fit it; then so on with the others."""
+    rest = np.arange(len(run))
+    while len(rest):
+        first = np.concatenate([[True], run[rest[1:]] != run[rest[:-1]]])
+        hub = rest[first][np.cumsum(first) - 1]
+        k = np.flatnonzero(~first & (rest < stop[hub]))
+        k = k[fits(hub[k], rest[k])]
+        yield hub[k], rest[k]
+        first[k] = True
+        rest = rest[~first]
+
+
 def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """Pairs of groups that meet under a shingle and may be similar by size and position.
 
@@ -102,29 +128,28 @@ def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
         one = rows["marks"].notna().to_numpy()
         marks = np.frombuffer(b"".join(m if m is not None else bytes(BITS // 8) for m in rows["marks"]),
                               np.uint64).reshape(len(rows), -1)
-        ends = np.searchsorted(h, h, "right")
-        alone = np.ones(len(h), bool)
-        first, second = [], []
-        for i in range(len(h)):
-            if hubs and not alone[i]:
-                continue
-            others = np.arange(i + 1, min(ends[i], i + 1 + np.searchsorted(
-                n[i + 1:ends[i]], n[i] * 100 // percent, "right")))
-            if len(others):
-                # 100 * common >= percent * (a + b - common)
-                most = np.minimum(left[i], left[others])
-                fits = (100 + percent) * most >= percent * (n[i] + n[others])
-                fits &= alone[others] if hubs else label[others] != label[i]
-                # Similar sets differ in at most this share of all their shingles.
-                apart = np.bitwise_count(marks[i] ^ marks[others]).sum(1, dtype=np.int64)
-                fits &= ~(one[i] & one[others]) | (
-                    apart * (100 + percent) <= (100 - percent) * (n[i] + n[others]))
-                others = others[fits]
-                if hubs:
-                    alone[others] = False
-                first.append(np.full(len(others), ids[i]))
-                second.append(ids[others])
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (first, second))
+        run = np.cumsum(np.concatenate([[0], h[1:] != h[:-1]]))  # rows with the same shingle
+        # Rows from here on have another shingle or are too large to be similar.
+        place = run * (1 << 40)
+        stop = np.searchsorted(place + n, place + n * 100 // percent, "right")
+
+        def fits(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            both = n[i] + n[j]
+            # 100 * common >= percent * (a + b - common)
+            good = (100 + percent) * np.minimum(left[i], left[j]) >= percent * both
+            if not hubs:
+                good &= label[i] != label[j]
+            # Similar sets differ in at most this share of all their shingles.
+            k = np.flatnonzero(good & one[i] & one[j])
+            apart = np.bitwise_count(marks[i[k]] ^ marks[j[k]]).sum(1, dtype=np.int64)
+            good[k] = apart * (100 + percent) <= (100 - percent) * both[k]
+            return good
+
+        found = []
+        for i, j in first_of_each(run, stop, fits) if hubs else all_later(stop):
+            good = slice(None) if hubs else fits(i, j)
+            found.append(np.stack([ids[i[good]], ids[j[good]]]))
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
     return (postings.groupBy(F.pmod(F.xxhash64("h"), F.lit(buckets)))
