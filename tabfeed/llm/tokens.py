@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -17,7 +18,7 @@ class WordEncoder:
     encoding the whole text.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -29,8 +30,21 @@ class WordEncoder:
         self.ends = np.zeros(max(words.values(), default=0) + 1, bool)
         self.ends[[i for w, i in words.items() if w.endswith("</w>")]] = True
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as unsigned 32-bit numbers."""
+    def encode(self, texts: list[str], most: int = 2_000_000) -> Iterator[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit numbers.
+
+        Texts are split into words about ``most`` characters at a time, which bounds the memory.
+        """
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size >= most:
+                yield from self._encode(some)
+                some, size = [], 0
+        yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = set(chain.from_iterable(split)).difference(self.ids)
         if len(self.ids) + len(new) > self.most:
