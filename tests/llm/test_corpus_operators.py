@@ -116,6 +116,15 @@ def test_likelihood_beats_word_frequencies(docs, texts):
     assert sum(r["score"] for r in rows.values()) > sum(r["base_score"] for r in rows.values())
 
 
+def test_likelihood_depends_on_word_order(spark):
+    order = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(order)) for i in range(1, 60)] + [(100, " ".join(order[::-1]))]
+    made = text_likelihood.likelihoods(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r for r in made.collect()}
+    assert found[100]["base_score"] == pytest.approx(found[1]["base_score"])
+    assert found[100]["score"] < found[1]["score"] - 10
+
+
 def test_repeats_go_wherever_they_start_later(docs, texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_CHARS", 20_000)
     seen, expected = set(), {}
