@@ -12,8 +12,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tabfeed.llm import (exact_dedup, jaccard_join, mixing, packing, paragraph_sketch,
-                         repeated_passages, text_likelihood, toxicity, unigram_counts)
+from tabfeed.llm import (bit_mixing, exact_dedup, jaccard_join, mixing, packing,
+                         paragraph_sketch, repeated_passages, text_likelihood, toxicity, unigram_counts)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -125,6 +125,26 @@ def test_likelihood_depends_on_word_order(spark):
     assert found[100]["score"] < found[1]["score"] - 10
 
 
+def test_likelihood_in_many_shards(docs, monkeypatch):
+    whole = {r["doc_id"]: r for r in text_likelihood.likelihoods(docs).collect()}
+    monkeypatch.setattr(text_likelihood, "SHARD_CHARS", 20_000)
+    parts = {r["doc_id"]: r for r in text_likelihood.likelihoods(docs).collect()}
+    for i, r in parts.items():
+        assert tuple(r)[:5] == tuple(whole[i])[:5]
+        assert r["base_score"] == pytest.approx(whole[i]["base_score"])
+    # Counts are those of all shards; only the weights are learned apart and then joined.
+    assert sum(r["score"] for r in parts.values()) == pytest.approx(
+        sum(r["score"] for r in whole.values()), rel=0.15)
+
+
+def test_contexts_never_share_counts():
+    letters = np.random.default_rng(3).integers(97, 123, 1_500_000, np.uint8).tobytes()
+    words_ = [letters[k:k + 50] for k in range(0, len(letters), 50)]
+    run = b" ".join(words_) + b"\n"
+    keys = bit_mixing.Stream([words_]).keys(bit_mixing.ORDERS.index(5))
+    assert len(np.unique(keys)) == len({run[max(0, k - 5):k + 1] for k in range(len(run))}) > 1 << 20
+
+
 def test_repeats_go_wherever_they_start_later(docs, texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_CHARS", 20_000)
     seen, expected = set(), {}
