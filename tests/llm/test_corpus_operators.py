@@ -145,6 +145,20 @@ def test_contexts_never_share_counts():
     assert len(np.unique(keys)) == len({run[max(0, k - 5):k + 1] for k in range(len(run))}) > 1 << 20
 
 
+def test_weights_are_learned_on_every_training_position(docs, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "SHARD_CHARS", 20_000)
+    mixers = []
+    joined = text_likelihood.learned
+    monkeypatch.setattr(text_likelihood, "learned", lambda *a: mixers.append(joined(*a)) or mixers[0])
+    text_likelihood.likelihoods(docs)
+    size = sum(len(" ".join(words(r["text"])).encode()) + 1
+               for r in docs.where(~text_likelihood.held_out()).collect())
+    # Hits also hold what each shard's table starts with: half of three per step.
+    hits = mixers[0].hits.sum() - size * 8
+    start = bit_mixing.BitMixer().hits.sum()
+    assert hits / start == pytest.approx(round(hits / start)) and 1 < hits / start < 40
+
+
 def test_repeats_go_wherever_they_start_later(docs, texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_CHARS", 20_000)
     seen, expected = set(), {}
