@@ -30,16 +30,18 @@ TABLE = f"""transform(sequence(0, {CELLS - 1}), i -> aggregate({{digests}},
     (t, d) -> if({HOLDS.format(d='d')},
         named_struct('n', t.n + 1L, 's', t.s + d, 'c', t.c + {CHECK.format(d='d')}), t)))"""
 MINUS = "zip_with({a}, {b}, (x, y) -> named_struct('n', x.n - y.n, 's', x.s - y.s, 'c', x.c - y.c))"
+#: Recovered digests: how many more times the first version has each (negative: the second).
+FOUND = "array<struct<d:bigint,n:bigint>>"
 #: Digests found in cells that hold one digest only (any number of times), with that number.
 SINGLE = f"""array_distinct(transform(filter(t.cells, x -> x.n != 0 AND x.s % x.n = 0
         AND {CHECK.format(d='(x.s div x.n)')} * x.n = x.c),
     x -> named_struct('d', x.s div x.n, 'n', x.n)))"""
 PEELED = f"""aggregate(sequence(1, {TURNS}),
-    named_struct('cells', {{cells}}, 'found', 0L, 'single', {SINGLE.replace('t.cells', '{cells}')}),
+    named_struct('cells', {{cells}}, 'found', CAST(array() AS {FOUND}), 'single', {SINGLE.replace('t.cells', '{cells}')}),
     (t, turn) -> if(size(t.single) = 0, t, transform(array(named_struct(
         'cells', transform(t.cells, (x, i) -> aggregate(t.single, x, (y, p) -> if({HOLDS.format(d='p.d')},
             named_struct('n', y.n - p.n, 's', y.s - p.n * p.d, 'c', y.c - p.n * {CHECK.format(d='p.d')}), y))),
-        'found', t.found + aggregate(t.single, 0L, (k, p) -> k + abs(p.n)))),
+        'found', CAST(concat(t.found, t.single) AS {FOUND}))),
         t -> named_struct('cells', t.cells, 'found', t.found, 'single', {SINGLE}))[0]),
     t -> if(forall(t.cells, x -> x.n = 0 AND x.s = 0 AND x.c = 0), t.found, NULL))"""
 
@@ -57,9 +59,10 @@ def fingerprint(name: str) -> Column:
 
 
 def differences(pairs: DataFrame) -> DataFrame:
-    """How many paragraphs differ between two versions, recovered from their tables.
+    """Which paragraphs differ between two versions, recovered from their tables.
 
-    ``pairs`` has ``id``, and the digests ``a`` and ``b``. Returns ``id`` and ``found``. A failed
+    ``pairs`` has ``id``, and the digests ``a`` and ``b``. Returns ``id`` and ``found``: each
+    differing digest ``d`` with ``n``, how many more times ``a`` has it than ``b``. A failed
     table is dealt out over more, by further bits of the digests, so no pair stays undecided.
     """
     def decoded(rows: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def differences(pairs: DataFrame) -> DataFrame:
             F.collect_list(F.when(~F.col("one.first"), F.col("one.d"))).alias("b"))
         tried = stored(decoded(dealt.drop("table")), "differences")
         done = done.unionByName(tried.where("found IS NOT NULL").select("id", "found"))
-    return done.groupBy("id").agg(F.sum("found").alias("found"))
+    return done.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
 
 
 def edited_versions(docs: DataFrame) -> DataFrame:
@@ -121,7 +124,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         F.struct(F.struct("doc_id", F.lit(kind).alias("kind")).alias("id"), F.col("own").alias("a"),
                  F.col(kind).alias("b")) for kind in ("edited", "next")])).alias("p")).select("p.*")
     found = differences(pairs).groupBy("id.doc_id").agg(*[
-        F.max(F.when(F.col("id.kind") == kind, F.col("found"))).alias(f"{kind}_found")
+        F.max(F.when(F.col("id.kind") == kind, F.expr("aggregate(found, 0L, (k, p) -> k + abs(p.n))")))
+        .alias(f"{kind}_found")
         for kind in ("edited", "next")])
 
     def near(kind: str) -> Column:

@@ -210,6 +210,15 @@ def test_sketches_recover_all_differences(docs, texts):
     assert rows[80]["fingerprint"] == rows[82]["fingerprint"]
 
 
+def test_differences_name_the_digests(spark):
+    shared = list(range(1 << 20, (1 << 20) + 50))
+    many = [i * 7919 + 1 for i in range(60)]
+    rows = [(1, shared + [5, 5, 9], shared + [9, 77]), (2, shared, shared), (3, many, [])]
+    made = paragraph_sketch.differences(spark.createDataFrame(rows, "id long, a array<long>, b array<long>"))
+    found = {r["id"]: [tuple(p) for p in r["found"]] for r in made.collect()}
+    assert found == {1: [(5, 2), (77, -1)], 2: [], 3: [(d, 1) for d in many]}
+
+
 def test_toxic_words_decide(spark):
     # Made-up insults stand for toxic language.
     import random
