@@ -1,9 +1,9 @@
 """Packing tokenised documents into sequences of fixed length, improved by local search.
 
-Documents are encoded where they lie; only one small row per piece moves on. Pieces are dealt
+Documents are encoded where they lie. One small row per piece is dealt
 into groups of bounded size, and each group is packed on its own: best fit first, then exchanges
 between underfull sequences that empty the emptiest ones. More data means more groups, each of
-which wastes less than a sequence or so.
+which wastes less than a sequence or so. Each piece's ids are joined back to its place.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabfeed.llm.common import documents, stored, text_or_empty
 from tabfeed.llm.tokens import word_encoder
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 #: Pieces packed together by one task.
 GROUP = 10_000
 
@@ -36,8 +36,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> D
                 ids = np.concatenate([ids, end])
                 for piece, at in enumerate(range(0, len(ids), length)):
                     part = ids[at:at + length]
-                    rows.append((doc_id, piece, at, len(part), crc32(part.tobytes())))
-            made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, at, len(part), part.astype(np.int32)))
+            made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
             yield made.astype({"doc_id": "Int64"})
 
     return (docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -154,10 +154,11 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -
     ``tokenizer`` is a tokenizer file of the ``tokenizers`` library that splits at white space;
     each document ends with ``end_id``, so an empty or null text still takes one place. Only
     longer documents are cut; the last piece may be shorter. Returns one row per piece:
-    ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (of its ids as little-endian
-    32-bit numbers), ``sequence_id`` and ``offset``. Repeated rows are packed once each.
+    ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (its token ids), ``sequence_id`` and
+    ``offset``. Repeated rows are packed once each.
     """
-    pieces = stored(token_pieces(docs, tokenizer, length, end_id), "token-pieces")
+    pieces = stored(token_pieces(docs, tokenizer, length, end_id)
+                    .withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
     full = F.col("length") == length
     part = pieces.where(~full)
     groups = max(1, -(-part.count() // GROUP))
@@ -166,20 +167,27 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -
     def solve(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         done = packed_group(group, size)
         done["sequence_id"] = done["bin"] * groups + key[0]
-        return done[[*(c.split()[0] for c in PIECES.split(", ")), "sequence_id", "offset"]]
+        return done[["_piece", "sequence_id", "offset"]]
 
-    schema = f"{PIECES}, sequence_id long, offset long"
-    dealt = part.withColumn("_group", F.monotonically_increasing_id() % groups)
-    packed = dealt.groupBy("_group").applyInPandas(solve, schema)
+    dealt = part.select("_piece", "length").withColumn("_group", F.monotonically_increasing_id() % groups)
+    places = dealt.groupBy("_group").applyInPandas(solve, "_piece long, sequence_id long, offset long")
     alone = pieces.where(full).withColumns(
         {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
-    return packed.unionByName(alone)
+    return part.join(places, "_piece").unionByName(alone).drop("_piece")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Pack the ``documents`` table into sequences of 2,048 tokens.
 
+    Instead of its ids, each piece has ``ids_crc32``, of them as little-endian 32-bit numbers.
     The tokenizer defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(documents(spark, folder), path)
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["ids"] = [crc32(np.asarray(ids, "<i4").tobytes()) for ids in batch["ids"]]
+            yield batch.rename(columns={"ids": "ids_crc32"}).astype({"doc_id": "Int64"})
+
+    return pack(documents(spark, folder), path).mapInPandas(
+        digest, PIECES.replace("ids array<int>", "ids_crc32 long") + ", sequence_id long, offset long")

@@ -70,8 +70,8 @@ def test_packing_keeps_every_token(docs, texts):
         pieces[r["doc_id"]].append(r)
     for i, t in texts.items():
         ids = np.array(plain.encode(t or "", add_special_tokens=False).ids + [0], "<u4")
-        found = [(r["start"], r["length"], r["ids_crc32"]) for r in sorted(pieces[i], key=lambda r: r["piece"])]
-        assert found == [(a, len(ids[a:a + 128]), zlib.crc32(ids[a:a + 128].tobytes()))
+        found = [(r["start"], r["length"], r["ids"]) for r in sorted(pieces[i], key=lambda r: r["piece"])]
+        assert found == [(a, len(ids[a:a + 128]), ids[a:a + 128].tolist())
                          for a in range(0, len(ids), 128)]
     sequences = defaultdict(list)
     for r in rows:
@@ -91,6 +91,15 @@ def test_local_search_empties_a_bin():
     assert len(found) == 3 and all(sum(lengths[i] for i in b) == 10 for b in found)
 
 
+def test_packed_documents_digest_the_ids(spark, docs, tmp_path):
+    path = tokenizer("word_bpe_49k.json")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    ids = {(r["doc_id"], r["piece"]): zlib.crc32(np.array(r["ids"], "<u4").tobytes())
+           for r in packing.pack(docs, path).collect()}
+    made = packing.packed_documents(spark, str(tmp_path), path).collect()
+    assert {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in made} == ids
+
+
 def test_token_counts_match_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
