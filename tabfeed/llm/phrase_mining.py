@@ -127,8 +127,8 @@ def scanned(shard: DataFrame, reached: np.ndarray, scan: int, shards: int, longe
     return shard.mapInArrow(count, "lang string, phrase string, since int, n long")
 
 
-def newly_frequent(counts: DataFrame, least: int, longest: int) -> np.ndarray:
-    """Whether each slot holds a frequent phrase that longer ones can build on."""
+def slots_of(phrases: DataFrame) -> np.ndarray:
+    """Whether each slot holds one of the phrases."""
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
@@ -139,9 +139,7 @@ def newly_frequent(counts: DataFrame, least: int, longest: int) -> np.ndarray:
                 found.append(total)
             yield pd.DataFrame({"slot": slots(np.concatenate(found or [np.zeros(0, np.uint64)])) + 1})
 
-    frequent = (counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-                .where((F.col("n") >= least) & (F.regexp_count("phrase", F.lit(" ")) < longest - 1)))
-    maps = (frequent.select("lang", "phrase").mapInPandas(places, "slot long")
+    maps = (phrases.select("lang", "phrase").mapInPandas(places, "slot long")
             .groupBy(F.bitmap_bucket_number("slot").alias("block"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
     found = np.zeros(1 << SLOT_BITS, bool)
@@ -152,23 +150,34 @@ def newly_frequent(counts: DataFrame, least: int, longest: int) -> np.ndarray:
     return found
 
 
-def phrase_counts(docs: DataFrame, least: int, longest: int, shards: int) -> DataFrame:
-    """Exact counts of all frequent phrases and of all words: ``lang``, ``phrase`` and ``n``."""
+def phrase_counts(docs: DataFrame, least: int, longest: int, shards: int) -> tuple[DataFrame, DataFrame]:
+    """All frequent phrases (``lang``, ``phrase``, ``n``), and the words of each language (``lang``, ``n``)."""
     dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"),
                         (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
     share_package(docs.sparkSession)
     folder = run_folder(docs.sparkSession, "phrase-shards")
     dealt.write.partitionBy("shard").parquet(folder)
     corpus = docs.sparkSession.read.schema(dealt.schema).parquet(folder)
-    reached, scans, scan = np.zeros(1 << SLOT_BITS, np.uint8), [], 0
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+    reached, scans, complete, scan = np.zeros(1 << SLOT_BITS, np.uint8), [], [], 0
     while scan < shards or reached.max() > scan - shards:
         scan += 1
         shard = corpus.where(F.col("shard") == (scan - 1) % shards).select("lang", "text")
         scans.append(stored(scanned(shard, reached, scan, shards, longest), "phrase-counts"))
-        # Phrases still being counted began at most one cycle ago.
-        running = reduce(DataFrame.unionByName, scans[-shards:]).where(F.col("since") >= scan - shards)
-        reached[newly_frequent(running, least, longest) & (reached == 0)] = scan
-    return reduce(DataFrame.unionByName, scans).groupBy("lang", "phrase").agg(F.sum("n").cast("long").alias("n"))
+        cycle = reduce(DataFrame.unionByName, scans[-shards:])
+        # Counts far below the threshold wait until their cycle is complete, which keeps the many
+        # rare phrases out of all but one shuffle.
+        known = frequent(cycle.where((F.col("since") > scan - shards) & (F.col("n") * 8 >= least)))
+        if scan >= shards:
+            complete.append(stored(frequent(cycle.where(F.col("since") == scan - shards)), "frequent-phrases"))
+            known = known.unionByName(complete[-1])
+        extensible = known.where(F.regexp_count("phrase", F.lit(" ")) < longest - 1)
+        reached[slots_of(extensible) & (reached == 0)] = scan
+    words = reduce(DataFrame.unionByName, scans[:shards]).where("since = 0").groupBy("lang")
+    return reduce(DataFrame.unionByName, complete), words.agg(F.sum("n").alias("n"))
 
 
 def parts_of(phrase: str, start: str, length: str) -> Column:
@@ -176,7 +185,7 @@ def parts_of(phrase: str, start: str, length: str) -> Column:
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000,
-                 inside: int = 80, shards: int = 4) -> DataFrame:
+                 inside: int = 80, shards: int = 3) -> DataFrame:
     """The phrases of each language whose words belong together most.
 
     Needs ``text`` and ``lang``; a null text is empty, a null language is ``und``. A to Z are
@@ -188,10 +197,7 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int =
     Returns the first ``top`` of each language: ``lang``, ``rank``, ``phrase``, ``a`` (its count),
     ``l`` and ``r`` (counts of the parts), ``n`` (words of the language) and ``score``.
     """
-    counts = stored(phrase_counts(docs, least, longest, shards).where(
-        (F.col("n") >= least) | ~F.contains("phrase", F.lit(" "))), "phrase-totals")
-    words = counts.where(~F.contains("phrase", F.lit(" "))).groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= least)
+    frequent, words = phrase_counts(docs, least, longest, shards)
     split = frequent.withColumns({"w": F.split("phrase", " "), "a": F.col("n")}).withColumn("size", F.size("w"))
     phrases = split.where("size > 1").drop("n")
 

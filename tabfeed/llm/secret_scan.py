@@ -32,7 +32,7 @@ STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
 #: Characters after a sensitive word in which a string must start, and those kept on both sides of it.
 REACH, AROUND = 64, 160
-PART = re.compile(r"[A-Za-z][a-z]{2,}|[A-Z]{3,}")
+PART = re.compile(r"[A-Za-z][a-z]{2,}(?:[A-Z][a-z]{2,}|[_-][a-z]{2,})*|[A-Z]{3,}")
 
 SPANS = "array<struct<kind: string, start: long, end: long, novelty: double>>"
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("novelty", pa.float64())])
@@ -63,16 +63,16 @@ def open_strings(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
 
 
 def identifier_dictionary(strings: DataFrame, size: int) -> bytes:
-    """The most common parts of identifiers in sensitive places, up to ``size`` bytes, commonest last."""
+    """Names used in sensitive places of five texts or more, up to ``size`` bytes, the commonest last."""
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = Counter(part for own in batch.column(0).to_pylist() for s in own or ()
-                        for part in PART.findall(f"{s['before']} {s['string']} {s['after']}"))
+            n = Counter(part for own in batch.column(0).to_pylist() for part in {
+                part for s in own for part in PART.findall(f"{s['before']} {s['string']} {s['after']}")})
             yield pa.RecordBatch.from_pydict({"part": pa.array(n.keys(), pa.string()), "n": pa.array(n.values(), pa.int64())})
 
     # A part has three bytes or more and a space, so no further rows can fit.
     top = (strings.select("open").where("size(open) > 0").mapInArrow(parts, "part string, n long")
-           .groupBy("part").agg(F.sum("n").alias("n")).where("n > 1")
+           .groupBy("part").agg(F.sum("n").alias("n")).where("n >= 5")
            .orderBy(F.desc("n"), "part").limit(size // 4).collect())
     text = " ".join(row["part"] for row in top)[:size]
     return " ".join(reversed(text.split(" "))).encode()
@@ -140,7 +140,7 @@ def listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of secrets by known form in ``documents``, and where all secrets stand."""
     found = find_secrets(documents(spark, folder))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.expr(f"cast(size(filter(secrets, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
               for kind in KINDS]
     known = F.filter("secrets", lambda s: s["kind"] != "novel")
     return found.select("doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"),
