@@ -56,11 +56,19 @@ def counted(lang: str, phrases: Iterable[bytes], since: np.ndarray, n: np.ndarra
          pa.array(n.astype(np.int64))], schema=COUNTS)
 
 
+class Numbers(dict):
+    """Numbers new words in the order in which they are asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = len(self)
+        return found
+
+
 class LanguageWords:
     """The words of one language's texts as numbers; 0 stands between pieces."""
 
     def __init__(self) -> None:
-        self.number, self.parts, self.size = {b".": 0}, [np.zeros(1, np.int64)], 0
+        self.number, self.parts, self.size = Numbers({b".": 0}), [np.zeros(1, np.int64)], 0
 
     def add(self, text: str, portion: int = 1 << 20) -> None:
         data, start = text.encode("utf-8", "surrogatepass").translate(PLAIN), 0
@@ -68,9 +76,6 @@ class LanguageWords:
             stop = data.find(b" ", start + portion)
             stop = len(data) if stop < 0 else stop
             words = data[start:stop].replace(b".", b" . ").split()
-            for word in words:
-                if word not in self.number:
-                    self.number[word] = len(self.number)
             self.parts.append(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
             self.size += len(words)
             start = stop
