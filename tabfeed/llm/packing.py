@@ -21,6 +21,8 @@ from tabfeed.llm.common import documents, stored, text_or_empty
 from tabfeed.llm.tokens import word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+#: Token ids that a task gathers before it passes them on.
+PORTION = 500_000
 #: Pieces packed together by one task.
 GROUP = 10_000
 
@@ -31,14 +33,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> D
         encoder = word_encoder(tokenizer)
         end = np.array([end_id], "<u4")
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
+            rows, size = [], 0
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"])):
                 ids = np.concatenate([ids, end])
                 for piece, at in enumerate(range(0, len(ids), length)):
                     part = ids[at:at + length]
                     rows.append((doc_id, piece, at, len(part), part.astype(np.int32)))
-            made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield made.astype({"doc_id": "Int64"})
+                    size += len(part)
+                    if size >= PORTION:
+                        yield table(rows)
+                        rows, size = [], 0
+            yield table(rows)
+
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
 
     return (docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
             .mapInPandas(cut, PIECES))

@@ -3,45 +3,63 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 
+def portions(text: str, size: int) -> Iterator[str]:
+    """The text in parts of ``size`` characters or a little more, cut before spaces."""
+    start = 0
+    while start < len(text):
+        stop = text.find(" ", start + size)
+        stop = len(text) if stop < 0 else stop
+        yield text[start:stop]
+        start = stop
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer whose pre-tokenizer never joins text across spaces.
 
-    A text's ids are then its words' ids in order. Words are remembered (at most ``most``, after
-    which the memory starts afresh); new ones are encoded in large batches. Ids equal those of
-    encoding the whole text.
+    A text's ids are then its words' ids in order. Words are remembered (at most ``most``, some
+    50 MB, after which the memory starts afresh); new ones are encoded in large batches. Ids equal those
+    of encoding the whole text; texts that spell a special token are encoded whole.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")
         self.most = most
         self.ids: dict[str, bytes] = {"": b""}
         words = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(words.values(), default=0) + 1, bool)
         self.ends[[i for w, i in words.items() if w.endswith("</w>")]] = True
 
-    def encode(self, texts: list[str], most: int = 2_000_000) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str], most: int = 500_000) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers.
 
         Texts are split into words about ``most`` characters at a time, which bounds the memory.
         """
         some, size = [], 0
         for text in texts:
-            some.append(text)
-            size += len(text)
-            if size >= most:
+            whole = self.special.search(text) is not None
+            if whole or size + len(text) > most:
                 yield from self._encode(some)
                 some, size = [], 0
+            if whole:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            elif len(text) > most:
+                yield np.concatenate([self._encode([part])[0] for part in portions(text, most)])
+            else:
+                some.append(text)
+                size += len(text)
         yield from self._encode(some)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:

@@ -63,7 +63,6 @@ def test_packing_keeps_every_token(docs, texts):
 
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = packing.pack(docs, path, length=128).collect()
     pieces = defaultdict(list)
     for r in rows:
