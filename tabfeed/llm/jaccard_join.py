@@ -17,6 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from tabfeed.llm.shingles import WordHashes, shingle_set
 #: Shingles known to be frequent; more of them only save work, they change no result.
 FREQUENT = 200_000
 #: Postings compared by one task.
-BUCKET = 500_000
+BUCKET = 250_000
 #: Bits of the bitmap; two sets differ in at least as many shingles as their bitmaps in bits.
 BITS = 512
 
@@ -86,16 +87,38 @@ def set_prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
         read, "doc_id long, n long, digest binary, prefix array<long>, marks binary")
 
 
-def all_later(stop: np.ndarray, most: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every row ``i`` with every later row before ``stop[i]``, about ``most`` pairs at a time."""
-    later = stop - np.arange(len(stop)) - 1
-    before = np.concatenate([[0], np.cumsum(later)])
-    start = 0
-    while start < len(stop):
-        end = max(start + 1, int(np.searchsorted(before, before[start] + most, "right")) - 1)
-        i = np.repeat(np.arange(start, end), later[start:end])
-        yield i, i + 1 + np.arange(len(i)) - (before[i] - before[start])
-        start = end
+def usual_label(run: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Whether each row has the most frequent label of its run."""
+    order = np.lexsort([label, run])
+    new = np.concatenate([[True], (np.diff(run[order]) != 0) | (np.diff(label[order]) != 0)])
+    kind = np.empty(len(run), np.int64)
+    kind[order] = np.cumsum(new) - 1
+    size, first = np.bincount(kind), order[new]
+    best = np.lexsort([-size, run[first]])
+    best = best[np.concatenate([[True], np.diff(run[first][best]) != 0])]
+    return np.isin(kind, best)
+
+
+def different_pairs(run: np.ndarray, label: np.ndarray, start: np.ndarray, stop: np.ndarray,
+                    most: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows ``i`` and ``j`` with ``start[i] <= j < stop[i]`` and different labels.
+
+    Rows with the usual label of their run never start a pair, so a large connected cluster costs
+    nothing on its own. About ``most`` pairs are formed at a time.
+    """
+    if not len(run):
+        return
+    usual = usual_label(run, label)
+    others = np.flatnonzero(~usual)
+    before = np.concatenate([[0], np.cumsum(stop[others] - start[others])])
+    at = 0
+    while at < len(others):
+        end = max(at + 1, int(np.searchsorted(before, before[at] + most, "right")) - 1)
+        k = np.repeat(np.arange(at, end), np.diff(before[at:end + 1]))
+        i, j = others[k], start[others[k]] + np.arange(len(k)) - (before[k] - before[at])
+        keep = (label[i] != label[j]) & (usual[j] | (i < j))
+        yield i[keep], j[keep]
+        at = end
 
 
 def first_of_each(run: np.ndarray, stop: np.ndarray, fits: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -121,24 +144,24 @@ def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """
     buckets = max(1, -(-postings.count() // BUCKET))
 
-    def meet(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["h", "n", "id"], kind="stable")
+    def meet(rows: pa.Table) -> pa.Table:
         h, n, at, ids, label = (rows[c].to_numpy() for c in ("h", "n", "at", "id", "label"))
+        order = np.lexsort([ids, n, h])
+        h, n, at, ids, label = h[order], n[order], at[order], ids[order], label[order]
         left = n - at  # shingles from this one on
-        one = rows["marks"].notna().to_numpy()
-        marks = np.frombuffer(b"".join(m if m is not None else bytes(BITS // 8) for m in rows["marks"]),
-                              np.uint64).reshape(len(rows), -1)
+        one = rows["marks"].is_valid().to_numpy()[order]
+        filled = rows["marks"].fill_null(bytes(BITS // 8)).cast(pa.binary(BITS // 8)).combine_chunks()
+        marks = np.frombuffer(filled.buffers()[1], np.uint64).reshape(-1, BITS // 64)[filled.offset:][order]
         run = np.cumsum(np.concatenate([[0], h[1:] != h[:-1]]))  # rows with the same shingle
         # Rows from here on have another shingle or are too large to be similar.
         place = run * (1 << 40)
         stop = np.searchsorted(place + n, place + n * 100 // percent, "right")
+        start = np.searchsorted(place + n, place - -n * percent // 100, "left")
 
         def fits(i: np.ndarray, j: np.ndarray) -> np.ndarray:
             both = n[i] + n[j]
             # 100 * common >= percent * (a + b - common)
             good = (100 + percent) * np.minimum(left[i], left[j]) >= percent * both
-            if not hubs:
-                good &= label[i] != label[j]
             # Similar sets differ in at most this share of all their shingles.
             k = np.flatnonzero(good & one[i] & one[j])
             apart = np.bitwise_count(marks[i[k]] ^ marks[j[k]]).sum(1, dtype=np.int64)
@@ -146,14 +169,14 @@ def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
             return good
 
         found = []
-        for i, j in first_of_each(run, stop, fits) if hubs else all_later(stop):
+        for i, j in first_of_each(run, stop, fits) if hubs else different_pairs(run, label, start, stop):
             good = slice(None) if hubs else fits(i, j)
             found.append(np.stack([ids[i[good]], ids[j[good]]]))
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).group_by(["a", "b"]).aggregate([])
 
     return (postings.groupBy(F.pmod(F.xxhash64("h"), F.lit(buckets)))
-            .applyInPandas(meet, "a long, b long").distinct())
+            .applyInArrow(meet, "a long, b long").distinct())
 
 
 def similar(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -223,6 +246,9 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         F.min("component") == F.max("component"), F.min("component")).alias("known"))
     relabelled = stored(postings.drop("label").join(label, "id").select(
         "h", "at", "n", "id", "marks", F.coalesce("known", -1 - F.col("id")).alias("label")), "postings")
+    # Most shared shingles lie within one component by now; nothing new can meet there.
+    mixed = relabelled.groupBy("h").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
+    relabelled = stored(relabelled.join(mixed.select("h"), "h"), "postings")
     apart = placed.alias("x").join(placed.alias("y"), "group").where(
         "x.id < y.id AND x.component != y.component").select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tabfeed.llm.jaccard_join import all_later, first_of_each
+from tabfeed.llm.jaccard_join import different_pairs, first_of_each
 
 
 def made_up_runs(seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -15,12 +15,21 @@ def made_up_runs(seed: int) -> tuple[np.ndarray, np.ndarray]:
     return run, np.array([rng.integers(i + 1, end + 1) for i, end in enumerate(ends)])
 
 
-def test_all_later_rows_meet_once():
+def test_rows_with_different_labels_meet_once():
     for seed, most in ((1, 5), (2, 17), (3, 10_000)):
-        _, stop = made_up_runs(seed)
-        found = [pair for i, j in all_later(stop, most) for pair in zip(i.tolist(), j.tolist())]
-        assert found == [(i, j) for i in range(len(stop)) for j in range(i + 1, stop[i])]
-    assert not [i for i, _ in all_later(np.zeros(0, np.int64)) if len(i)]
+        rng = np.random.default_rng(seed)
+        run = np.repeat(np.arange(30), rng.integers(1, 12, 30))
+        label = np.where(rng.random(len(run)) < 0.6, 7, rng.integers(0, 3, len(run)))
+        n = np.concatenate([np.sort(rng.integers(50, 150, c)) for c in np.bincount(run)])
+        place = run * 1000
+        start, stop = (np.searchsorted(place + n, place - -n * 8 // 10, "left"),
+                       np.searchsorted(place + n, place + n * 10 // 8, "right"))
+        found = [tuple(sorted(pair)) for i, j in different_pairs(run, label, start, stop, most)
+                 for pair in zip(i.tolist(), j.tolist())]
+        assert sorted(found) == [(i, j) for i in range(len(n)) for j in range(i + 1, len(n))
+                                 if run[i] == run[j] and label[i] != label[j] and n[i] * 10 >= n[j] * 8]
+    none = np.zeros(0, np.int64)
+    assert not list(different_pairs(none, none, none, none))
 
 
 def test_each_row_follows_the_first_it_fits():
