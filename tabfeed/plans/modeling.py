@@ -35,7 +35,6 @@ SPLIT_SEED = 42          # seed of the keyed train/test split
 TRAIN_FRACTION = 0.7
 FOLD_SEED = 7            # seed of the keyed cross-validation folds
 FOLDS = 2
-TRAINING_PARTITIONS = 64  # of the training rows; part of what a seed reproduces
 TUNED_DEPTHS = (1, 6, 10)
 MODEL_SEED = 42          # seed of tree and forest fitting
 
@@ -117,6 +116,11 @@ def listing_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fitting
 
+def training_partitions(rows: int) -> int:
+    """Number of partitions for so many training rows: up to 64 small ones, then large ones."""
+    return max(1, min(64, -(-rows // 20_000)), -(-rows // 2_000_000))
+
+
 @contextmanager
 def training_rows(split_df: DataFrame):
     """The training rows with their cross-validation fold, persisted while models are fitted.
@@ -128,12 +132,17 @@ def training_rows(split_df: DataFrame):
     train = assign_folds(training(split_df), "app", FOLDS, FOLD_SEED).select(
         LABEL, *MODEL_NUMERIC, *MODEL_CATEGORICAL, "fold")
     # Seeded sampling follows partitions and row order, so both must depend on the rows alone.
-    train = train.repartition(TRAINING_PARTITIONS, *train.columns).sortWithinPartitions(*train.columns)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    # Equal rows are counted and then numbered, so that many of them spread over partitions.
+    counted = train.groupBy(*train.columns).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = training_partitions(counted.agg(F.sum("_n")).first()[0] or 0)
+    dealt = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n"))).drop("_n").repartition(
+        parts, *train.columns, "_copy")
+    train = dealt.sortWithinPartitions(*train.columns, "_copy").drop("_copy").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield train
     finally:
         train.unpersist()
+        counted.unpersist()
 
 
 class FittedModels:
