@@ -142,6 +142,7 @@ def land_spool(spark: SparkSession, spool_dir: str, landing: str, checkpoint: st
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", ROLL_BYTES)
     session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)  # else the input is split by cores
     lines = spool_source(session, spool_dir, max_bytes=max_bytes).select("value")
     return rolling_text_sink(lines, landing, checkpoint, interval)
 
