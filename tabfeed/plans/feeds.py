@@ -67,7 +67,8 @@ def clean_listings(spark: SparkSession, base: str) -> DataFrame:
     return L.clean(union_raw_feeds(spark, base)).select(*LISTING_FIELDS)
 
 
-def _three_feeds(spark: SparkSession, base: str) -> DataFrame:
+def three_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Raw text fields of spool lines, landed rows and topic messages, tagged by ``source``."""
     return L.union_raw({
         "file": file_rows(spark, base),
         "landed": stream_rows(spark, base),
@@ -75,13 +76,20 @@ def _three_feeds(spark: SparkSession, base: str) -> DataFrame:
     })
 
 
+def timed_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Raw text fields of landed rows and topic messages with their ``timestamp``."""
+    keep = ("timestamp",)
+    return L.stream_feed(landed_listings(spark, base), keep=keep).unionByName(
+        L.message_feed(feed_messages(spark, base).select("value", *keep), keep=keep))
+
+
 def clean_all_sources(spark: SparkSession, base: str) -> DataFrame:
     """Spool lines, landed rows and topic messages cleaned into one table with its source.
 
     The cleaned rows are written as a Parquet table under the session's checkpoint folder
     and returned as read back from it.
     """
-    cleaned = L.clean(_three_feeds(spark, base)).select(*LISTING_FIELDS, "source")
+    cleaned = L.clean(three_feeds(spark, base)).select(*LISTING_FIELDS, "source")
     return write_table(cleaned, run_folder(spark, "clean_all_sources"))
 
 
@@ -295,10 +303,7 @@ def review_growth(listings: DataFrame) -> DataFrame:
 
 def fastest_growing_apps(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` apps that gained most reviews over the landed rows and messages; ties by name."""
-    keep = ("timestamp",)
-    timed = L.stream_feed(landed_listings(spark, base), keep=keep).unionByName(
-        L.message_feed(feed_messages(spark, base).select("value", *keep), keep=keep))
-    growth = review_growth(L.clean(timed).select("app", "reviews", "timestamp"))
+    growth = review_growth(L.clean(timed_feeds(spark, base)).select("app", "reviews", "timestamp"))
     return growth.orderBy(F.desc("gained"), "app").limit(k)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -66,15 +68,75 @@ def compact_landed_listings(spark: SparkSession, base: str) -> DataFrame:
     return compact_landed(landed_listings(spark, base), run_folder(spark, "compact_landed"))
 
 
+#: Types that a text column can have, from the narrowest to the widest.
+TYPES = ("bigint", "double", "string")
+
+
+def value_type(text: Column) -> Column:
+    """Place in ``TYPES`` of the narrowest type that reads a value; null for null and blank texts."""
+    value = F.nullif(F.trim(text), F.lit(""))
+    whole = value.rlike(r"^[+-]?\d+$") & value.try_cast("bigint").isNotNull()
+    decimal = value.rlike(DECIMAL_TEXT) | (value == "NaN")
+    return F.when(whole, 0).when(decimal, 1).when(value.isNotNull(), 2)
+
+
+def type_name(place: Column) -> Column:
+    return F.get(F.array(*[F.lit(t) for t in TYPES]), place)
+
+
 def inferred_type(text: Column) -> Column:
     """Aggregate: the narrowest of bigint, double and string that reads every value of a column.
 
     Null and blank texts say nothing; a column without other values is text.
     """
-    value = F.nullif(F.trim(text), F.lit(""))
-    whole = F.when(value.isNotNull(), value.rlike(r"^[+-]?\d+$") & value.try_cast("bigint").isNotNull())
-    decimal = value.rlike(DECIMAL_TEXT) | (value == "NaN")
-    return F.when(F.bool_and(whole), "bigint").when(F.bool_and(decimal), "double").otherwise("string")
+    return type_name(F.coalesce(F.max(value_type(text)), F.lit(2)))
+
+
+def is_header(rows: DataFrame) -> Column:
+    """Whether all 13 fields of a listing line are the file header's."""
+    same = [rows[name].eqNullSafe(F.lit(title)) for name, title in zip(LISTING_FIELDS, FILE_HEADER)]
+    return reduce(lambda a, b: a & b, same)
+
+
+def types_per_file(lines: DataFrame) -> DataFrame:
+    """Inferred type of every column of every listing file, beside that over all files.
+
+    ``lines`` has ``file_path`` and ``line``. Returns 13 rows per file, also for files without
+    listings: ``file_path``, ``position``, ``column_name``, ``data_type`` (null without values),
+    ``merged_type`` (the widest of any file), ``usual_type`` (of most single values, ties to the
+    wider) and ``misfits``, the file's values that are wider than usual.
+
+    Every line is read once. Values are counted by type per file before anything is shuffled; the
+    totals of the 13 columns are broadcast.
+    """
+    rows = evaluate_once(L.file_feed(lines, keep=["file_path"]))
+    body = rows.where(~is_header(rows))
+    counts = [F.array(*[F.count_if(value_type(F.col(name)) == t) for t in range(3)]) for name in LISTING_FIELDS]
+    counted = body.groupBy("file_path").agg(F.array(*counts).alias("columns"))
+    nothing = F.array(*[F.array(*[F.lit(0).cast("long")] * 3)] * 13)
+    files = lines.select("file_path").distinct().join(counted, "file_path", "left").select(
+        "file_path", F.posexplode(F.coalesce("columns", nothing)).alias("at", "n"))
+    totals = files.groupBy("at").agg(*[F.sum(F.col("n")[t]).alias(f"n{t}") for t in range(3)])
+
+    def widest(n: list[Column]) -> Column:
+        return F.when(n[2] > 0, 2).when(n[1] > 0, 1).when(n[0] > 0, 0)
+
+    total = [F.col(f"n{t}") for t in range(3)]
+    most = F.greatest(*total)
+    usual = F.when(most == 0, None).when(total[2] == most, 2).when(total[1] == most, 1).otherwise(0)
+    kinds = totals.select("at", F.coalesce(widest(total), F.lit(2)).alias("merged"), usual.alias("usual"))
+    own = [F.col("n")[t] for t in range(3)]
+    wider = F.when(F.col("usual") == 0, own[1] + own[2]).when(F.col("usual") == 1, own[2]).otherwise(0)
+    return files.join(F.broadcast(kinds), "at").select(
+        "file_path", (F.col("at") + 1).alias("position"),
+        F.get(F.array(*[F.lit(t) for t in FILE_HEADER]), F.col("at")).alias("column_name"),
+        type_name(widest(own)).alias("data_type"), type_name(F.col("merged")).alias("merged_type"),
+        type_name(F.col("usual")).alias("usual_type"), wider.cast("long").alias("misfits"))
+
+
+def infer_types_per_spool_file(spark: SparkSession, base: str) -> DataFrame:
+    """Column types of every spool file, to name the files whose values don't fit the others."""
+    return types_per_file(spool_lines(spark, base).select("file_path", "line"))
 
 
 def column_types_by_stage(spark: SparkSession, base: str) -> DataFrame:
@@ -84,10 +146,7 @@ def column_types_by_stage(spark: SparkSession, base: str) -> DataFrame:
     lines, header lines left out; those of later stages are declared.
     """
     rows = evaluate_once(file_rows(spark, base))
-    header = F.lit(True)
-    for name, title in zip(LISTING_FIELDS, FILE_HEADER):
-        header = header & F.col(name).eqNullSafe(F.lit(title))
-    types = rows.where(~header).agg(*[inferred_type(F.col(c)).alias(c) for c in LISTING_FIELDS])
+    types = rows.where(~is_header(rows)).agg(*[inferred_type(F.col(c)).alias(c) for c in LISTING_FIELDS])
     cleaned = clean_listings(spark, base)
     declared = {
         "stream_feed": landed_listings(spark, base),

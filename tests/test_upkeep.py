@@ -111,3 +111,27 @@ def test_weekly_error_leaves_out_unseen_levels(spark):
         "timestamp timestamp, rating double, prediction double, mean_rating double, unseen boolean")
     assert_same_rows(streams.weekly_error(scores).collect(), [
         (dt.date(2018, 7, 2), 2, 1, 1.0, 2.0), (dt.date(2018, 7, 9), 1, 1, None, None)])
+
+
+def test_types_per_file_name_the_odd_file(spark):
+    """Listing lines are made up; one file has a word among its reviews and a fraction among its ratings."""
+    good = ["App", "GAME", "4", "10", "19", "5", "0", "0", "Teen", "Board", "2018", "1", "4"]
+    odd = ["App", "GAME", "4.5", "many", "", "5", "0", "0", "Teen", "Board", "2018", "1", "NaN"]
+    header = list(upkeep.FILE_HEADER)
+    files = {"a": [header, good, good], "b": [good, header, good + ["extra"]], "odd": [odd, good], "none": [header], "empty": [[""]]}
+    lines = spark.createDataFrame([(p, "\t".join(f) + "\r") for p, own in files.items() for f in own],
+                                  "file_path string, line string")
+    found = {(r["file_path"], r["column_name"]): r for r in upkeep.types_per_file(lines).collect()}
+    assert len(found) == 13 * len(files)
+    reviews, rating, android = ([tuple(found[p, c])[3:] for p in files] for c in ("Reviews", "Rating", "Android Ver"))
+    assert reviews == [("bigint", "string", "bigint", 0)] * 2 + [("string", "string", "bigint", 1)] + [(None, "string", "bigint", 0)] * 2
+    assert rating[2] == ("double", "double", "bigint", 1) and android[2] == ("double", "double", "bigint", 1)
+    assert found["odd", "Size"]["data_type"] == "bigint" and found["a", "App"]["position"] == 1
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_types_per_file_merge_to_those_of_the_feed(spark, tables):
+    rows = upkeep.infer_types_per_spool_file(spark, table_dir(tables)).collect()
+    stages = upkeep.column_types_by_stage(spark, table_dir(tables)).where("stage = 'file_feed'").collect()
+    assert {(r["position"], r["column_name"], r["merged_type"]) for r in rows} == {tuple(r)[1:] for r in stages}
+    assert len(rows) == 13 * upkeep.spool_lines(spark, table_dir(tables)).select("file_path").distinct().count()
