@@ -28,7 +28,9 @@ from tabfeed.schema import LABEL, LISTING_FIELDS, LISTING_TOPIC, STREAM_FIELDS
 from tabfeed.sources.files import table_stream_location
 from tabfeed.sources.messages import topic_source
 from tabfeed.sources.spool import spool_source
+from tabfeed.streaming.charts import read_charts, weekly_charts_sink
 from tabfeed.streaming.daily import daily_counts_sink, read_daily_counts
+from tabfeed.streaming.retries import without_retries
 from tabfeed.streaming.sinks import (
     batch_log_sink,
     parquet_stream_sink,
@@ -187,7 +189,8 @@ def stream_content_rating_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running counts of complete listings per content rating over the message stream."""
     run = run_folder(spark, "stream_content_rating_counts")
     counts = content_rating_counts(listing_topic(spark, base))
-    run_checkpointed(batch_log_sink(counts, f"{run}/counts", f"{run}/checkpoint", "update"))
+    run_checkpointed(batch_log_sink(counts, f"{run}/counts", f"{run}/checkpoint", "update",
+                                    ["content_rating"]))
     return read_latest(spark, f"{run}/counts", ["content_rating"], counts.schema)
 
 
@@ -230,6 +233,23 @@ def weekly_error_of_saved_model(spark: SparkSession, base: str) -> DataFrame:
     return weekly_error(score_for_review(listing_topic(spark, base), f"{run}/model", run))
 
 
+def weekly_category_charts(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly charts of the ten most reviewed apps per category, kept while messages arrive."""
+    run = run_folder(spark, "weekly_category_charts")
+    cleaned = cleaned_messages(listing_topic(spark, base), keep=("timestamp",))
+    run_checkpointed(weekly_charts_sink(cleaned, run, f"{run}/checkpoint"))
+    return read_charts(spark, run)
+
+
+def land_messages_without_retries(spark: SparkSession, base: str) -> DataFrame:
+    """Land the message stream as 13 text fields each, without the retries of producers."""
+    run = run_folder(spark, "land_messages_without_retries")
+    place = ("partition", "offset", "timestamp")
+    landed = L.message_fields(without_retries(listing_topic(spark, base)), keep=place)
+    run_checkpointed(parquet_stream_sink(landed, f"{run}/landed", f"{run}/checkpoint"))
+    return read_sink(spark, f"{run}/landed", landed.schema)
+
+
 # ---------------------------------------------------------------- results in SQL
 # DuckDB statement of what the topic subscription returns, over the stored envelopes.
 

@@ -17,6 +17,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, on whatever file system; none if it is missing."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def table_stream_location(spark: SparkSession, base: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter that stream the Parquet table ``<base>/<name>.parquet``.
 

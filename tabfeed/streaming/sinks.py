@@ -16,7 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tabfeed.sources.files import child_names
 
 
 def parquet_stream_sink(stream: DataFrame, path: str, checkpoint: str,
@@ -47,17 +49,64 @@ def rolling_text_sink(stream: DataFrame, path: str, checkpoint: str,
             .trigger(processingTime=interval))
 
 
-def batch_log_sink(stream: DataFrame, path: str, checkpoint: str,
-                   output_mode: str = "update") -> DataStreamWriter:
-    """Write each micro-batch of a running aggregate to ``<path>/batch_id=<n>/attempt=<id>``.
+def log_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows to ``<path>/batch_id=<n>/attempt=<id>``.
 
     Nothing is ever deleted: a batch replayed after a failure writes a second attempt with
-    the same rows, and an unfinished write stays in Spark's hidden temporary folder, so
-    readers never see a partial batch and ``read_latest`` gives the same answer whichever
-    attempt it reads.
+    the same rows, and an unfinished write stays in Spark's hidden temporary folder.
+    """
+    rows.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def merge_log(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``rows``, what a log says up to a batch, so that readers can skip that part of the log.
+
+    ``rows`` have the log's columns and ``batch_id``. Readers use merged rows only once they are
+    complete, so a merge that fails, or is done twice after a restart, changes no result.
+    """
+    rows.write.parquet(f"{path}_merged/{batch_id}/{uuid.uuid4().hex}")
+
+
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a log of ``log_batch`` with their ``batch_id``: the latest merged ones and all later batches.
+
+    However many batches were written, only those since the last merge are read.
+    """
+    columns = StructType([*schema.fields, StructField("batch_id", LongType())])
+    start, merged = -1, spark.createDataFrame([], columns)
+    for n in sorted((int(n) for n in child_names(spark, f"{path}_merged")), reverse=True):
+        complete = [a for a in child_names(spark, f"{path}_merged/{n}")
+                    if "_SUCCESS" in child_names(spark, f"{path}_merged/{n}/{a}")]
+        if complete:
+            start, merged = n, spark.read.schema(columns).parquet(f"{path}_merged/{n}/{min(complete)}")
+            break
+    later = [f"{path}/{name}" for name in child_names(spark, path)
+             if name.startswith("batch_id=") and int(name.partition("=")[2]) > start]
+    if not later:
+        return merged
+    return merged.unionByName(
+        spark.read.schema(columns).option("basePath", path).parquet(*later).select(*columns.names))
+
+
+def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row from the latest batch that holds it; repeated attempts agree."""
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct("batch_id", *values), F.col("batch_id")).alias("_latest"))
+    return latest.where("_latest IS NOT NULL").select(*keys, "_latest.*").select(*log.columns)
+
+
+def batch_log_sink(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
+                   keys: Sequence[str] = (), merge_every: int = 20) -> DataStreamWriter:
+    """Log each micro-batch of a running aggregate with one row per ``keys`` under ``path``.
+
+    Every ``merge_every`` batches, the latest row of each key is stored once more, so that
+    ``read_latest`` never has to read more than that many batches.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        log_batch(batch, path, batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            merge_log(latest_per_key(read_log(batch.sparkSession, path, batch.schema), keys), path, batch_id)
 
     return (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint))
@@ -82,18 +131,10 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str] = (),
     """Current result of a ``batch_log_sink``: per key, the row from the latest batch holding it.
 
     With no keys (a whole-stream aggregate) it is the latest batch's single row. If no batch
-    was ever written, the result is empty (with ``schema`` when given).
+    was ever written, the result is empty, and needs the ``schema``.
     """
-    if schema is not None:
-        log = read_sink(spark, path, StructType([*schema.fields,
-                                                 StructField("batch_id", LongType()),
-                                                 StructField("attempt", StringType())]))
-    else:
-        log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*keys, "batch_id", "attempt")]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    schema = schema or spark.read.parquet(path).drop("batch_id", "attempt").schema
+    return latest_per_key(read_log(spark, path, schema), keys).drop("batch_id")
 
 
 def run_checkpointed(writer: DataStreamWriter, trigger: str | None = "available_now",
