@@ -46,12 +46,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
                          F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)).alias("rate"))
 
 
-def copies(seed: int, rate: str = "rate") -> Column:
+def copies(seed: Column, rate: str = "rate") -> Column:
     """How often a document is taken: its ``rate`` rounded down, plus one by a draw on the rest.
 
     The draw hashes the seed and ``doc_id``, so reruns agree whatever the partitioning.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 32)) / float(1 << 32)
+    draw = F.pmod(F.xxhash64(seed, F.col("doc_id")), F.lit(1 << 32)) / float(1 << 32)
     whole = F.floor(rate)
     return whole + (draw < F.col(rate) - whole).cast("int")
 
@@ -66,16 +66,26 @@ def sized(docs: DataFrame) -> DataFrame:
                        word_count(text_or_empty()).alias("size"))
 
 
-def source_rates(light: DataFrame, weights: Sequence[float], share: float,
-                 most: float) -> DataFrame:
-    """``source_targets`` of documents reduced by ``sized``, as a stored table."""
-    sizes = light.groupBy("no_source", "source_name").agg(
-        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
-    return stored(source_targets(sizes, weights, share, most), "source-rates")
+def source_rates(light: DataFrame, weights: Sequence[float], share: float, most: float,
+                 seeds: Sequence[int]) -> DataFrame:
+    """``source_targets`` of documents reduced by ``sized``, as a stored table, with a ``seed`` each.
+
+    A source of few or uneven documents can miss its target by chance. So all ``seeds`` are tried in
+    one pass, and each source takes the one that brings it nearest.
+    """
+    keys = ["no_source", "source_name"]
+    sizes = light.groupBy(*keys).agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
+    rates = stored(source_targets(sizes, weights, share, most), "source-rates")
+    tried = join_per_key(light, rates, keys, "n_docs").groupBy(*keys).agg(F.array(*[
+        F.sum(F.col("size") * copies(F.lit(seed))) for seed in seeds]).alias("taken"))
+    options = F.array(*[F.struct(F.abs(F.col("taken")[i] - F.col("target")).alias("off"), F.lit(seed).alias("seed"))
+                        for i, seed in enumerate(seeds)])
+    return stored(rates.join(tried, keys).withColumn("seed", F.array_min(options)["seed"]).drop("taken"),
+                  "source-seeds")
 
 
 def mix_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-             most: float = 2.0, seed: int = 0) -> DataFrame:
+             most: float = 2.0, seeds: Sequence[int] = tuple(range(32))) -> DataFrame:
     """What the mix takes of every document.
 
     Needs ``doc_id``, ``text`` and ``source``; a null text has no words, a null source counts as
@@ -83,24 +93,22 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     (words, repeats counted), one row per input row. Rows repeating a ``doc_id`` are drawn alike.
     """
     light = stored(sized(docs), "document-sizes")
-    rates = source_rates(light, weights, share, most)
+    rates = source_rates(light, weights, share, most, seeds)
     joined = join_per_key(light, rates, ["no_source", "source_name"], "n_docs")
-    return joined.withColumn("copies", copies(seed)).select(
+    return joined.withColumn("copies", copies(F.col("seed"))).select(
         "doc_id", "size", "source_size", "target", "copies",
         (F.col("copies") * F.col("size")).cast("bigint").alias("taken"))
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-          most: float = 2.0, seed: int = 0) -> DataFrame:
+          most: float = 2.0, seeds: Sequence[int] = tuple(range(32))) -> DataFrame:
     """The mix itself: the columns of ``docs``, each document as often as it is taken."""
-    rates = source_rates(sized(docs), weights, share, most).select(
-        F.col("no_source").alias("_no_source"), F.col("source_name").alias("_source_name"),
-        F.col("n_docs").alias("_n_docs"), F.col("rate").alias("_rate"))
-    keyed = docs.withColumns({"_no_source": F.col("source").isNull(),
-                              "_source_name": F.coalesce("source", F.lit(""))})
-    joined = join_per_key(keyed, rates, ["_no_source", "_source_name"], "_n_docs")
-    times = F.array_repeat(F.lit(0), copies(seed, "_rate").cast("int"))
-    return joined.withColumn("_copy", F.explode(times)).select(*docs.columns)
+    rates = source_rates(stored(sized(docs), "document-sizes"), weights, share, most, seeds)
+    keyed = docs.select("doc_id", F.col("source").isNull().alias("no_source"),
+                        F.coalesce("source", F.lit("")).alias("source_name"), F.struct("*").alias("document"))
+    joined = join_per_key(keyed, rates, ["no_source", "source_name"], "n_docs")
+    times = F.array_repeat(F.lit(0), copies(F.col("seed")).cast("int"))
+    return joined.withColumn("copy", F.explode(times)).select("document.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

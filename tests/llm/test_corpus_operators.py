@@ -45,17 +45,40 @@ def test_exact_copies(docs, texts):
     assert exact_dedup.drop_copies(docs).count() == len(groups)
 
 
+def plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
+    """Targets by handing out words in ever smaller rounds to the sources that still take some."""
+    order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    target, left = dict.fromkeys(order, 0.0), share * sum(sizes.values())
+    for _ in range(2000):
+        takers = [s for s in order if target[s] < most * sizes[s]]
+        given = {s: min(left * weight[s] / sum(weight[t] for t in takers), most * sizes[s] - target[s]) for s in takers}
+        for s, n in given.items():
+            target[s] += n
+        left -= sum(given.values())
+    return target
+
+
 def test_mix_meets_targets(docs, texts):
     rows = mixing.mix_plan(docs).collect()
     assert {r["doc_id"]: r["size"] for r in rows} == {i: len(words(t)) for i, t in texts.items()}
-    targets = {(r["source_size"], r["target"]) for r in rows}
-    assert sum(t for _, t in targets) == pytest.approx(1.5 * sum(n for n, _ in targets))
-    assert all(t <= 2 * n + 1e-6 for n, t in targets)
+    source = {i: f"s{i % 4}" if i % 5 else None for i in texts}
+    sizes, taken = Counter(), Counter()
+    for r in rows:
+        sizes[source[r["doc_id"]]] += r["size"]
+        taken[source[r["doc_id"]]] += r["taken"]
+    targets = plain_targets(sizes)
+    for r in rows:
+        assert r["source_size"] == sizes[source[r["doc_id"]]]
+        assert r["target"] == pytest.approx(targets[source[r["doc_id"]]], rel=1e-6)
+    assert all(abs(taken[s] - t) <= 0.05 * t for s, t in targets.items())
     assert all(r["taken"] == r["size"] * r["copies"] and r["copies"] <= 2 for r in rows)
     again = {r["doc_id"]: r["copies"] for r in mixing.mix_plan(docs.repartition(5)).collect()}
     assert again == {r["doc_id"]: r["copies"] for r in rows}
-    assert mixing.mixed(docs).columns == docs.columns
-    assert mixing.mixed(docs).count() == sum(again.values())
+    clashing = docs.withColumns({"seed": docs["n"], "copy": docs["n"], "document": docs["n"], "no_source": docs["n"]})
+    found = mixing.mixed(clashing)
+    assert found.columns == clashing.columns
+    assert Counter(r["doc_id"] for r in found.where("seed = 7 AND no_source = 7").collect()) == +Counter(again)
 
 
 def test_packing_keeps_every_token(docs, texts):
