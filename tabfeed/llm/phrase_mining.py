@@ -164,22 +164,20 @@ def phrase_counts(docs: DataFrame, least: int, longest: int, shards: int) -> tup
     dealt.write.partitionBy("shard").parquet(folder)
     corpus = docs.sparkSession.read.schema(dealt.schema).parquet(folder)
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
     reached, scans, complete, scan = np.zeros(1 << SLOT_BITS, np.uint8), [], [], 0
     while scan < shards or reached.max() > scan - shards:
         scan += 1
         shard = corpus.where(F.col("shard") == (scan - 1) % shards).select("lang", "text")
         scans.append(stored(scanned(shard, reached, scan, shards, longest), "phrase-counts"))
-        cycle = reduce(DataFrame.unionByName, scans[-shards:])
-        # Counts far below the threshold wait until their cycle is complete, which keeps the many
-        # rare phrases out of all but one shuffle.
-        known = frequent(cycle.where((F.col("since") > scan - shards) & (F.col("n") * 8 >= least)))
-        if scan >= shards:
-            complete.append(stored(frequent(cycle.where(F.col("since") == scan - shards)), "frequent-phrases"))
-            known = known.unionByName(complete[-1])
-        extensible = known.where(F.regexp_count("phrase", F.lit(" ")) < longest - 1)
+        # Phrases first counted one cycle ago are complete. Of the others, counts far below the threshold
+        # wait until then, which keeps the many rare phrases out of all but one shuffle.
+        done = F.col("since") == scan - shards
+        known = reduce(DataFrame.unionByName, scans[-shards:]).where(
+            done | ((F.col("since") > scan - shards) & (F.col("n") >= -(-least // 8))))
+        frequent = stored(known.groupBy("lang", "phrase").agg(
+            F.sum("n").alias("n"), F.max("since").alias("since")).where(F.col("n") >= least), "frequent-phrases")
+        complete.append(frequent.where(done).drop("since"))
+        extensible = frequent.where(F.regexp_count("phrase", F.lit(" ")) < longest - 1)
         reached[slots_of(extensible) & (reached == 0)] = scan
     words = reduce(DataFrame.unionByName, scans[:shards]).where("since = 0").groupBy("lang")
     return reduce(DataFrame.unionByName, complete), words.agg(F.sum("n").alias("n"))
