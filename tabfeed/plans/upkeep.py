@@ -17,6 +17,7 @@ from tabfeed.plans.feeds import (
     file_rows,
     landed_listings,
     spool_lines,
+    timed_feeds,
     union_raw_feeds,
 )
 from tabfeed.schema import FILE_HEADER, LISTING_FIELDS, MODEL_DROPPED
@@ -164,6 +165,35 @@ def column_types_by_stage(spark: SparkSession, base: str) -> DataFrame:
         for stage, at, name, kind in found])))
 
 
+def dirty_days(records: DataFrame, days: int = 7, deviations: float = 3.0) -> DataFrame:
+    """Days on which a column fails the cleaning rules more often than in the ``days`` before.
+
+    ``records`` has the raw text fields and ``timestamp``. Returns 13 rows per UTC day with records:
+    ``day``, ``column_name``, ``records``, ``failed`` (null or NaN once cleaned), ``usual_share`` of
+    failures in the calendar days before (null if they have no records) and ``flagged``: whether the
+    day's share exceeds it by more than ``deviations`` standard deviations. Records are counted per day
+    before the shuffle, so a busy day costs no more than others.
+    """
+    failed = L.failed_columns(records)
+    daily = evaluate_once(L.apply_rules(records)).select(
+        utc_date("timestamp").alias("day"), failed.alias("columns")).groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.count_if(F.array_contains("columns", c)).alias("failed"))
+                  for c in LISTING_FIELDS]).alias("columns"))
+    counts = daily.select("day", "records", F.inline("columns"))
+    before = Window.partitionBy("column_name").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    share = F.try_divide(F.sum("failed").over(before), F.sum("records").over(before))
+    spread = F.sqrt(F.col("usual_share") * (1 - F.col("usual_share")) / F.col("records"))
+    above = F.col("failed") / F.col("records") - F.col("usual_share") > deviations * spread
+    return counts.withColumn("usual_share", share).select(
+        "day", "column_name", "records", "failed", "usual_share", F.coalesce(above, F.lit(False)).alias("flagged"))
+
+
+def flag_dirty_feed_days(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which landed rows and messages arrived with a dirtier column than in the week before."""
+    return dirty_days(timed_feeds(spark, base))
+
+
 # ---------------------------------------------------------------- the same results in SQL
 
 FIND_REPEATED_SPOOL_FILES_SQL = f"""

@@ -135,3 +135,25 @@ def test_types_per_file_merge_to_those_of_the_feed(spark, tables):
     stages = upkeep.column_types_by_stage(spark, table_dir(tables)).where("stage = 'file_feed'").collect()
     assert {(r["position"], r["column_name"], r["merged_type"]) for r in rows} == {tuple(r)[1:] for r in stages}
     assert len(rows) == 13 * upkeep.spool_lines(spark, table_dir(tables)).select("file_path").distinct().count()
+
+
+def test_days_with_more_failures_than_before_are_flagged(spark):
+    """Made-up records: ratings fail once a day, then often on the tenth, after a gap of eight days never judged."""
+    good = ["App", "GAME", "4.5", "10", "19M", "5+", "Free", "0", "Teen", "Board", "2018", "1", "4"]
+    bad = [*good[:2], "none", *good[3:]]
+    days = {1: (1, 49), 2: (1, 49), 3: (0, 50), 10: (20, 30), 19: (50, 0)}
+    rows = [(dt.datetime(2018, 7, day, 23, 59), *line) for day, (b, g) in days.items() for line in [bad] * b + [good] * g]
+    records = spark.createDataFrame(rows, "timestamp timestamp, " + ", ".join(f"{c} string" for c in upkeep.LISTING_FIELDS))
+    found = {(r["day"].day, r["column_name"]): tuple(r)[2:] for r in upkeep.dirty_days(records.repartition(4)).collect()}
+    assert len(found) == 13 * len(days)
+    assert found[1, "rating"] == (50, 1, None, False) and found[2, "rating"] == (50, 1, 0.02, False)
+    assert found[10, "rating"] == (50, 20, 0.0, True) and found[10, "app"] == (50, 0, 0.0, False)
+    assert found[19, "rating"] == (50, 50, None, False)
+
+
+def test_feed_days_sum_to_all_records(spark):
+    tables = table_dir("odd")
+    rows = upkeep.flag_dirty_feed_days(spark, tables).collect()
+    total = feeds.landed_listings(spark, tables).count() + feeds.feed_messages(spark, tables).count()
+    assert sum(r["records"] for r in rows if r["column_name"] == "app") == total
+    assert sum(r["flagged"] for r in rows) < len(rows) / 5
