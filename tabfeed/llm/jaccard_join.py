@@ -135,11 +135,11 @@ def first_of_each(run: np.ndarray, stop: np.ndarray, fits: Callable[[np.ndarray,
         rest = rest[~first]
 
 
-def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
+def meeting_pairs(postings: DataFrame, marks: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """Pairs of groups that meet under a shingle and may be similar by size and position.
 
-    ``postings`` has ``h``, ``at`` (position), ``n``, ``id``, ``label`` and ``marks``, the bitmap
-    of a group of one set (null for others, which then pass that filter). With ``hubs`` each
+    ``postings`` has ``h``, ``at`` (position), ``n``, ``id`` and ``label``; ``marks`` has per ``id`` the
+    bitmap of a group of one set (null for others, which then pass that filter). With ``hubs`` each
     group only meets the first one it fits under each shingle; else all that have other labels.
     """
     buckets = max(1, -(-postings.count() // BUCKET))
@@ -175,7 +175,7 @@ def meeting_pairs(postings: DataFrame, percent: int, hubs: bool) -> DataFrame:
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).group_by(["a", "b"]).aggregate([])
 
-    return (postings.groupBy(F.pmod(F.xxhash64("h"), F.lit(buckets)))
+    return (postings.join(marks, "id").groupBy(F.pmod(F.xxhash64("h"), F.lit(buckets)))
             .applyInArrow(meet, "a long, b long").distinct())
 
 
@@ -223,10 +223,11 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         F.min("id").alias("group"), F.collect_set("id").alias("ids"),
         F.when(F.count(F.lit(1)) == 1, F.first("marks")).alias("marks")), "prefix-groups")
     members = groups.select("group", F.explode("ids").alias("id"))
-    postings = groups.select("n", F.col("group").alias("id"), "marks",
-                             F.posexplode("prefix").alias("at", "h"))
+    # Most shingles of a prefix occur in one group only. They are dropped while postings are still light.
+    marks = groups.select(F.col("group").alias("id"), "marks")
+    postings = groups.select("n", F.col("group").alias("id"), F.posexplode("prefix").alias("at", "h"))
     shared = postings.groupBy("h").count().where("count > 1").select("h")
-    postings = stored(postings.join(shared, "h").withColumn("label", F.col("id")), "postings")
+    postings = stored(postings.join(shared, "h"), "postings")
 
     def expanded(pairs: DataFrame) -> DataFrame:
         """Pairs of classes from pairs of groups, each once."""
@@ -235,7 +236,8 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         return both.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
     within = members.where("id != group").select(F.col("group").alias("a"), F.col("id").alias("b"))
-    pairs = stored(expanded(meeting_pairs(postings, percent, True)).unionByName(within), "pairs")
+    pairs = stored(expanded(meeting_pairs(
+        postings.withColumn("label", F.col("id")), marks, percent, True)).unionByName(within), "pairs")
     links = stored(similar(pairs, docs, length, percent), "similar-pairs")
     found = stored(components(links), "components")
     # The rest: classes that met but are not connected yet. A group whose members lie in several
@@ -244,15 +246,14 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         "component", F.coalesce("component", "id")), "group-components")
     label = placed.groupBy(F.col("group").alias("id")).agg(F.when(
         F.min("component") == F.max("component"), F.min("component")).alias("known"))
-    relabelled = stored(postings.drop("label").join(label, "id").select(
-        "h", "at", "n", "id", "marks", F.coalesce("known", -1 - F.col("id")).alias("label")), "postings")
+    relabelled = postings.join(label, "id").withColumn("label", F.coalesce("known", -1 - F.col("id"))).drop("known")
     # Most shared shingles lie within one component by now; nothing new can meet there.
     mixed = relabelled.groupBy("h").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
     relabelled = stored(relabelled.join(mixed.select("h"), "h"), "postings")
     apart = placed.alias("x").join(placed.alias("y"), "group").where(
         "x.id < y.id AND x.component != y.component").select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = expanded(meeting_pairs(relabelled, percent, False)).unionByName(apart)
+    more = expanded(meeting_pairs(relabelled, marks, percent, False)).unionByName(apart)
     more = stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         links = links.unionByName(similar(more, docs, length, percent))
