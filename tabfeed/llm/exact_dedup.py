@@ -77,7 +77,10 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; needs distinct ``doc_id`` values."""
+    """The documents that stay, with all their columns.
+
+    Needs distinct ``doc_id`` values; a row without one always stays.
+    """
     dropped = copy_groups(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

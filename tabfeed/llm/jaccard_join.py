@@ -267,7 +267,10 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, with all its columns; needs distinct ids."""
+    """One document of each group of near copies, with all its columns.
+
+    Needs distinct ``doc_id`` values; a row without one always stays.
+    """
     dropped = near_copies(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

@@ -229,6 +229,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents not predicted toxic, with all their columns; needs distinct ids."""
+    """The documents not predicted toxic, with all their columns.
+
+    Needs distinct ``doc_id`` values; a row without one always stays.
+    """
     toxic = toxicity(docs, labels).where("predicted = 1").select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
