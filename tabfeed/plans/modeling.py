@@ -12,23 +12,26 @@ Scoring is a per-row projection, so the returned frames stay lazy and distribute
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import date
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tabfeed.functions.times import utc_date
 from tabfeed.models import features as FE
 from tabfeed.models import regression as R
 from tabfeed.models.split import assign_folds, keyed_split
 from tabfeed.operators.clean import evaluate_once
 from tabfeed.plans import listings as L
-from tabfeed.plans.feeds import clean_listings, union_raw_feeds
+from tabfeed.plans.feeds import clean_listings, timed_feeds, union_raw_feeds
 from tabfeed.schema import LABEL, LISTING_FIELDS, MODEL_CATEGORICAL, MODEL_NUMERIC
+from tabfeed.sources.files import child_names, write_table
 from tabfeed.workspace import run_folder
 
 SPLIT_SEED = 42          # seed of the keyed train/test split
@@ -359,6 +362,76 @@ def unseen_levels(model: PipelineModel) -> Column:
         F.col(f"{c}_index") >= len(labels) for c, labels in zip(MODEL_CATEGORICAL, indexer.labelsArray)])
 
 
+# ---------------------------------------------------------------- monthly retraining
+
+def serve(spark: SparkSession, models: str, name: str) -> None:
+    """Let the saved model ``<models>/<name>`` serve from now on.
+
+    Each change is a small table of its own, which readers follow once it is complete, so they
+    always find one whole model: the old or the new one.
+    """
+    turn = 1 + max((int(n) for n in child_names(spark, f"{models}/serving")), default=0)
+    spark.createDataFrame([(name,)], "name string").coalesce(1).write.parquet(f"{models}/serving/{turn}")
+
+
+def serving_model(spark: SparkSession, models: str) -> str | None:
+    """Name of the model that serves, None before the first."""
+    for turn in sorted((int(n) for n in child_names(spark, f"{models}/serving")), reverse=True):
+        if "_SUCCESS" in child_names(spark, f"{models}/serving/{turn}"):
+            return spark.read.schema("name string").parquet(f"{models}/serving/{turn}").first()["name"]
+    return None
+
+
+def compare_on_month(rows: DataFrame, serving: PipelineModel, new: PipelineModel) -> Row:
+    """``scored`` rows and both models' RMSE, over rows whose levels the serving model knows."""
+    known = serving.transform(rows).where(~unseen_levels(serving)).select(
+        *LISTING_FIELDS, F.col("prediction").alias("_serving"))
+
+    def rmse(prediction: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col(prediction), 2)))
+
+    return new.transform(known).agg(F.count(F.lit(1)).alias("scored"), rmse("_serving").alias("serving_rmse"),
+                                    rmse("prediction").alias("new_rmse")).first()
+
+
+def retrain_monthly(listings: DataFrame, models: str) -> DataFrame:
+    """Refit the linear rating model before each month; it serves once it beats the serving one.
+
+    ``listings`` are cleaned listings with their ``month`` (a date), stored by month. Every model is
+    fitted on all earlier months and saved under ``models``, and both predict the month's own rows. Returns a
+    row per month after the first: ``month``, ``training_rows``, ``serving_month`` (the month before
+    which the serving model was fitted), ``scored``, ``serving_rmse``, ``new_rmse`` and ``promoted``.
+    """
+    spark = listings.sparkSession
+    sizes = sorted(map(tuple, listings.groupBy("month").count().collect()))
+    found, earlier = [], 0
+    for at, (month, rows) in enumerate(sizes):
+        if at:
+            before = listings.where(F.col("month") < F.lit(month)).withColumn("split", F.lit("train"))
+            R.save_model(fit_models(before, ("linear",)).pipeline("linear"), f"{models}/{month}")
+            if serving_model(spark, models) is None:
+                serve(spark, models, str(month))
+            serving = serving_model(spark, models)
+            scored, old, new = compare_on_month(
+                listings.where(F.col("month") == F.lit(month)),
+                R.load_model(f"{models}/{serving}"), R.load_model(f"{models}/{month}"))
+            promoted = new is not None and serving != str(month) and new < old
+            if promoted:
+                serve(spark, models, str(month))
+            found.append((month, earlier, date.fromisoformat(serving), scored, old, new, promoted))
+        earlier += rows
+    return spark.createDataFrame(found, "month date, training_rows long, serving_month date, scored long, "
+                                        "serving_rmse double, new_rmse double, promoted boolean")
+
+
+def retrain_and_promote_model(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly retraining on the landed listings and messages, and which new models came to serve."""
+    run = run_folder(spark, "retrain_and_promote_model")
+    month = F.trunc(utc_date("timestamp"), "month")
+    cleaned = L.clean(timed_feeds(spark, base)).select(*LISTING_FIELDS, month.alias("month"))
+    return retrain_monthly(write_table(cleaned, f"{run}/listings", ["month"]), f"{run}/models")
+
+
 def save_and_reload_rating_model(spark: SparkSession, base: str) -> DataFrame:
     """Score test rows with the fitted linear model and with a copy reloaded from disk.
 

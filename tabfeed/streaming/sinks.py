@@ -67,21 +67,27 @@ def merge_log(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.parquet(f"{path}_merged/{batch_id}/{uuid.uuid4().hex}")
 
 
+def complete_write(spark: SparkSession, folder: str) -> str | None:
+    """Of the writes in ``folder``, equal but for unfinished ones, the path of a finished one."""
+    done = [name for name in child_names(spark, folder) if "_SUCCESS" in child_names(spark, f"{folder}/{name}")]
+    return f"{folder}/{min(done)}" if done else None
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of a log of ``log_batch`` with their ``batch_id``: the latest merged ones and all later batches.
 
-    However many batches were written, only those since the last merge are read.
+    However many batches were written, only those since the last merge are read. A batch is read
+    whole or, while it is still being written, not at all.
     """
     columns = StructType([*schema.fields, StructField("batch_id", LongType())])
     start, merged = -1, spark.createDataFrame([], columns)
     for n in sorted((int(n) for n in child_names(spark, f"{path}_merged")), reverse=True):
-        complete = [a for a in child_names(spark, f"{path}_merged/{n}")
-                    if "_SUCCESS" in child_names(spark, f"{path}_merged/{n}/{a}")]
-        if complete:
-            start, merged = n, spark.read.schema(columns).parquet(f"{path}_merged/{n}/{min(complete)}")
+        if complete := complete_write(spark, f"{path}_merged/{n}"):
+            start, merged = n, spark.read.schema(columns).parquet(complete)
             break
-    later = [f"{path}/{name}" for name in child_names(spark, path)
-             if name.startswith("batch_id=") and int(name.partition("=")[2]) > start]
+    later = [complete for name in child_names(spark, path)
+             if name.startswith("batch_id=") and int(name.partition("=")[2]) > start
+             and (complete := complete_write(spark, f"{path}/{name}"))]
     if not later:
         return merged
     return merged.unionByName(
