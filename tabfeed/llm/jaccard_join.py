@@ -18,7 +18,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfeed.llm.common import documents, join_per_key, stored
@@ -62,7 +62,7 @@ def frequent_shingles(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndar
 
 
 def set_prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document: ``n`` shingles, a ``digest`` of the set, and its ``prefix``, rarest first."""
+    """Per document: ``n`` shingles, a ``digest`` of the set, its ``prefix``, rarest first, and that one's ``head`` digest."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, length))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,14 +77,15 @@ def set_prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(common, own), len(common) - 1)
                     rank = np.where(common[at] == own, counts[at], 0)
                 first = np.argsort(rank, kind="stable")[:len(own) - -(-percent * len(own) // 100) + 1]
-                rows.append((len(own), blake2b(own.tobytes(), digest_size=16).digest(),
-                             own[first].view(np.int64) if len(own) else [], bitmap(own)))
-            n, digest, prefix, marks = zip(*rows) if rows else ((), (), (), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": n,
-                                "digest": digest, "prefix": prefix, "marks": marks})
+                prefix = own[first].view(np.int64) if len(own) else np.zeros(0, np.int64)
+                digest, head = (blake2b(s.tobytes(), digest_size=16).digest() for s in (own, prefix))
+                rows.append((len(own), digest, head, prefix, bitmap(own)))
+            n, digest, head, prefix, marks = zip(*rows) if rows else ((), (), (), (), ())
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": n, "digest": digest,
+                                "head": head, "prefix": prefix, "marks": marks})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        read, "doc_id long, n long, digest binary, prefix array<long>, marks binary")
+        read, "doc_id long, n long, digest binary, head binary, prefix array<long>, marks binary")
 
 
 def usual_label(run: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -216,18 +217,21 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     usable = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = stored(usable.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("members"),
-        F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.first("n").alias("n"), F.first("head").alias("head"),
         F.first("marks").alias("marks")), "shingle-classes")
     # Classes with the same size and prefix meet other groups as one.
-    groups = stored(classes.groupBy("n", "prefix").agg(
+    groups = stored(classes.groupBy("n", "head").agg(
         F.min("id").alias("group"), F.collect_set("id").alias("ids"),
         F.when(F.count(F.lit(1)) == 1, F.first("marks")).alias("marks")), "prefix-groups")
     members = groups.select("group", F.explode("ids").alias("id"))
-    # Most shingles of a prefix occur in one group only. They are dropped while postings are still light.
     marks = groups.select(F.col("group").alias("id"), "marks")
-    postings = groups.select("n", F.col("group").alias("id"), F.posexplode("prefix").alias("at", "h"))
-    shared = postings.groupBy("h").count().where("count > 1").select("h")
-    postings = stored(postings.join(shared, "h"), "postings")
+    # Only now are prefixes moved, one per group. Most of their shingles occur in no other group and
+    # are dropped where the postings of a shingle first come together.
+    prefixes = usable.select(F.col("doc_id").alias("id"), "head", "n", "prefix").join(
+        groups.select(F.col("group").alias("id"), "head"), ["id", "head"]).dropDuplicates(["id", "head"])
+    postings = prefixes.select("n", "id", F.posexplode("prefix").alias("at", "h"))
+    postings = stored(postings.withColumn("_groups", F.count(F.lit(1)).over(Window.partitionBy("h")))
+                      .where("_groups > 1").drop("_groups"), "postings")
 
     def expanded(pairs: DataFrame) -> DataFrame:
         """Pairs of classes from pairs of groups, each once."""
@@ -260,7 +264,7 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         found = stored(components(links), "components")
     labelled = stored(classes.join(found, "id", "left").select(
         "digest", "members", F.coalesce("component", "id").alias("component_id")), "class-components")
-    linked = join_per_key(usable.drop("prefix", "marks"), labelled, ["digest"], "members")
+    linked = join_per_key(usable.drop("head", "prefix", "marks"), labelled, ["digest"], "members")
     others = sets.where("n = 0 OR doc_id IS NULL").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", F.col("n").alias("n_shingles"), "component_id"]
     return linked.select(*columns).unionByName(others.select(*columns))
