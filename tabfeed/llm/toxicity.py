@@ -1,38 +1,50 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded set of labelled documents is indexed by the terms that tell toxic from clean ones.
-Every document is then compared with its nearest examples by exact TF-IDF cosine, and their
-labels vote, weighted by closeness. The index keeps, for each term and block of examples, the
-largest weight: blocks that cannot reach the nearest found so far are skipped without loss.
+A bounded set of labelled documents is indexed by all its words; those that tell toxic from clean
+examples weigh more, and so do telling word beginnings. Every document is then compared with its nearest examples by exact TF-IDF
+cosine, and their labels vote, weighted by closeness. The index keeps, for each frequent term and
+block of examples, the largest weight: blocks that cannot reach the nearest found so far are
+skipped without loss.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfeed.llm.common import documents, stored, text_or_empty
+from tabfeed.llm.tokens import portions
 from tabfeed.sources.files import read_table
 
 MARKS = ".,;:!?\"'()[]{}*#%&|<>-"
 BLOCK = 64
+#: Terms that more than one in so many examples holds are stored densely, block by block.
+FREQUENT = 20
+#: How much more a telling term weighs than another word that is as rare.
+TELLING = 100.0
+#: Blocks compared before any is skipped.
+FIRST_BLOCKS = 8
+#: Cosines closer than this count as equal.
+EQUAL = 1e-6
 
 
 def word_terms(word: str) -> tuple[str, ...]:
-    """A word without outer marks, and its first five letters for inflected forms."""
+    """A word without outer marks, and its first five letters with a space for inflected forms."""
     word = word.lower().strip(MARKS)
-    return (word, f"^{word[:5]}") if len(word) > 5 else (word,) if word else ()
+    return (word, f"{word[:5]} ") if len(word) > 5 else (word,) if word else ()
 
 
 class WordTerms(dict):
     """Maps words to the numbers of their index terms, remembering each word seen."""
 
-    def __init__(self, terms: dict[str, int], most: int = 1_000_000):
+    def __init__(self, terms: dict[str, int], most: int = 200_000):
         super().__init__()
         self.terms, self.most = terms, most
 
@@ -42,60 +54,83 @@ class WordTerms(dict):
         found = self[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
         return found
 
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The index terms of a whole text, sorted, and how often each occurs."""
+        found = [np.fromiter(chain.from_iterable(map(self.__getitem__, part.lower().split())), np.int32)
+                 for part in portions(text, 500_000)]
+        return np.unique(np.concatenate(found) if found else np.zeros(0, np.int32), return_counts=True)
 
-class ExampleIndex:
-    """Inverted index of labelled examples with the largest weight per term and block."""
 
-    def __init__(self, idf: np.ndarray, vectors: list[Counter], labels: list[int], ids: list[int]):
-        self.idf = idf
-        unit = [self.unit(v) for v in vectors]
-        # Examples led by the same term lie together, so that few blocks matter to a query.
-        lead = [int(t[np.argmax(w)]) if len(t) else -1 for t, w in unit]
+class ExampleIndex:
+    """Inverted index of labelled examples, with the largest weight per frequent term and block."""
+
+    def __init__(self, weights: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]],
+                 labels: list[int], ids: list[int]):
+        self.weights = weights
+        unit = [self.unit(*v) for v in vectors]
+        held = np.bincount(np.concatenate([t for t, _ in unit] or [np.zeros(0, np.int32)]), minlength=len(weights))
+        frequent = held * FREQUENT > len(unit)
+        # Examples led by the same frequent term lie together, so that few blocks matter to a query.
+        lead = [int(t[np.argmax(w * frequent[t])]) if len(t) else -1 for t, w in unit]
         order = sorted(range(len(unit)), key=lambda i: (lead[i], ids[i]))
         self.labels = np.array([labels[i] for i in order], float)
         self.ids = np.array([ids[i] for i in order], np.int64)
         self.blocks = max(1, -(-len(order) // BLOCK))
-        self.most = np.zeros((len(idf), self.blocks), np.float32)
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for at, i in enumerate(order):
-            for t, w in zip(*unit[i]):
-                postings.setdefault((int(t), at // BLOCK), []).append((at % BLOCK, float(w)))
-        self.postings = {}
-        for key, found in postings.items():
-            at, weight = zip(*found)
-            self.postings[key] = np.array(at), np.array(weight)
-            self.most[key] = np.nextafter(np.float32(max(weight)), np.float32(2))
-
-    def unit(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        sizes = [len(unit[i][0]) for i in order]
+        term = np.concatenate([unit[i][0] for i in order] or [np.zeros(0, np.int32)])
+        weight = np.concatenate([unit[i][1] for i in order] or [np.zeros(0)]).astype(np.float32)
+        at = np.repeat(np.arange(len(order), dtype=np.int32), sizes)
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
+        dense = frequent[term]
+        self.dense = np.zeros((int(frequent.sum()), self.blocks * BLOCK), np.float32)
+        self.dense[self.row[term[dense]], at[dense]] = weight[dense]
+        self.dense = self.dense.reshape(-1, self.blocks, BLOCK)
+        self.most = self.dense.max(2)
+        by_term = np.argsort(term[~dense], kind="stable")
+        self.at, self.weight = at[~dense][by_term], weight[~dense][by_term]
+        self.stop = np.cumsum(np.where(frequent, 0, held))
+
+    def unit(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Terms and TF-IDF weights of length 1."""
-        terms = np.array(sorted(counts), np.int64)
-        if not len(terms):
-            return terms, np.zeros(0)
-        weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
+        weights = (1 + np.log(counts)) * self.weights[terms]
+        return terms, weights / max(np.linalg.norm(weights), 1e-300)
 
-    def nearest(self, counts: Counter, k: int, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int,
+                leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples; ties go to the smaller id.
 
         Examples without a shared term are never near.
         """
-        terms, weights = self.unit(counts)
-        bound = weights @ self.most[terms] if len(terms) else np.zeros(self.blocks)
-        at, near = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(at) == k and bound[block] < near[-1] - 1e-6:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(terms.tolist(), weights.tolist()):
-                if (found := self.postings.get((t, block))) is not None:
-                    scores[found[0]] += w * found[1]
-            here = np.flatnonzero(scores)
-            here = here[here + block * BLOCK != leave_out]
-            at = np.concatenate([at, here + block * BLOCK])
-            near = np.concatenate([near, scores[here]])
-            first = np.lexsort((self.ids[at], -np.round(near, 9)))[:k]
-            at, near = at[first], near[first]
-        return at, near
+        terms, weights = self.unit(terms, counts)
+        row = self.row[terms]
+        rare = row < 0
+        stop = self.stop[terms[rare]]
+        sizes = stop - np.where(terms[rare] > 0, self.stop[terms[rare] - 1], 0)
+        postings = np.arange(sizes.sum()) + np.repeat(stop - np.cumsum(sizes), sizes)
+        scores = np.bincount(self.at[postings], self.weight[postings] * np.repeat(weights[rare], sizes),
+                             self.blocks * BLOCK).astype(float, copy=False).reshape(-1, BLOCK)
+        row, weights = row[~rare], weights[~rare].astype(np.float32)
+        bound = scores.max(1) + weights @ self.most[row]
+        order = np.argsort(-bound, kind="stable")
+
+        def compare(blocks: np.ndarray) -> None:
+            scores[blocks] += (weights @ self.dense[row[:, None], blocks].reshape(len(row), len(blocks) * BLOCK)).reshape(-1, BLOCK)
+            if leave_out >= 0:
+                scores[leave_out // BLOCK, leave_out % BLOCK] = 0
+
+        first, rest = order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]
+        compare(first)
+        found = scores[first].ravel()
+        least = np.partition(found, -k)[-k] if len(found) >= k else 0
+        rest = rest[bound[rest] > max(least - 2 * EQUAL, 0)]
+        compare(rest)
+        seen = np.concatenate([first, rest])
+        near, at = scores[seen].ravel(), (seen[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        least = np.partition(near, -k)[-k] if len(near) >= k else 0
+        own = np.flatnonzero((near > 0) & (near >= least - 2 * EQUAL))
+        near, at = near[own], at[own]
+        own = np.lexsort((self.ids[at], -np.round(near / EQUAL)))[:k]
+        return at[own], near[own]
 
     def vote(self, at: np.ndarray, near: np.ndarray) -> float:
         """Share of toxic among the nearest, weighted by closeness; -1 without neighbours."""
@@ -120,98 +155,122 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
 
 
-def telling_terms(examples: DataFrame, most: int) -> dict[str, int]:
-    """The ``most`` terms that speak most clearly for a toxic example, numbered."""
+def example_terms(examples: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """Words and telling beginnings of the examples, numbered, and how much each weighs.
+
+    A term tells when it speaks for toxic examples beyond chance, by the log-likelihood ratio
+    against toxic and clean examples holding it alike. It then weighs ``TELLING``, other words 1.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[toxic].update({t for w in set(text.split()) for t in word_terms(w)})
-        terms = list(seen[0] | seen[1])
-        yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "clean": [seen[0][t] for t in terms],
-                            "toxic": [seen[1][t] for t in terms]})
+                terms = list({t for w in set(text.lower().split()) for t in word_terms(w)})
+                yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "toxic": toxic})
 
     n = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     clean, toxic = n.get(0, 0), n.get(1, 0)
     if not clean or not toxic:
-        return {}
-    counts = examples.mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    # Evidence against chance, as a log-likelihood ratio; with so many terms to choose from,
-    # the best of the unrelated ones reaches about the logarithm of their number.
-    base = toxic / (clean + toxic)
-    share = F.col("toxic") / (F.col("clean") + F.col("toxic"))
-    evidence = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log(
-        (1 - share) / (1 - base))).otherwise(0.0)
-    counts = stored(counts.where(F.col("toxic") > 1), "term-labels")
-    chosen = (counts.withColumn("evidence", evidence)
-              .where((share > base) & (F.col("evidence") > float(np.log(2.0 + counts.count()))))
-              .orderBy(F.desc("evidence"), "term").limit(most).collect())
-    return {r["term"]: i for i, r in enumerate(chosen)}
-
-
-def term_counts(docs: DataFrame, terms: dict[str, int]) -> DataFrame:
-    """``doc_id``, ``terms`` and ``counts`` of the index terms in each whole text."""
+        return {}, np.zeros(0)
+    found = (examples.mapInPandas(count, "term string, toxic int").groupBy("term")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).orderBy("term").toArrow())
+    held, rude = found["n"].to_numpy(), found["toxic"].to_numpy()
+    base, share = toxic / (clean + toxic), rude / held
+    with np.errstate(divide="ignore", invalid="ignore"):
+        evidence = (np.where(rude > 0, rude * np.log(share / base), 0)
+                    + np.where(held > rude, (held - rude) * np.log((1 - share) / (1 - base)), 0))
+    # The best of so many unrelated terms reaches about the logarithm of their number by chance.
+    telling = (rude > 1) & (share > base) & (evidence > np.log(2.0 + np.count_nonzero(rude > 1)))
+    names = found["term"].to_pylist()
+    kept = [i for i, t in enumerate(names) if telling[i] or not t.endswith(" ")]
+    return {names[i]: at for at, i in enumerate(kept)}, np.where(telling, TELLING, 1.0)[kept]
+
+
+def vectors_of(texts: DataFrame, terms: Broadcast[dict[str, int]]) -> DataFrame:
+    """``doc_id`` with the index ``terms`` of each whole text and their ``counts``, both packed."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordTerms(terms)
+        words = WordTerms(terms.value)
         for batch in batches:
-            found = [Counter(t for ts in map(known.__getitem__, text.split()) if ts for t in ts)
-                     for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                "terms": [list(c) for c in found],
-                                "counts": [list(c.values()) for c in found]})
+            found = [words.vector(t) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "terms": [t.tobytes() for t, _ in found],
+                                "counts": [n.astype("<i4").tobytes() for _, n in found]})
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInPandas(
-        read, "doc_id long, terms array<int>, counts array<int>")
+    return texts.mapInPandas(read, "doc_id long, terms binary, counts binary")
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000, terms: int = 3000,
-             k: int = 15) -> DataFrame:
+def unpacked(numbers: bytes) -> np.ndarray:
+    return np.frombuffer(numbers, "<i4")
+
+
+def document_counts(vectors: DataFrame, terms: int) -> np.ndarray:
+    """In how many of all documents each index term occurs."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(terms, np.int64)
+        for batch in batches:
+            for own in batch["terms"]:
+                held[unpacked(own)] += 1
+        own = np.flatnonzero(held)
+        yield pd.DataFrame({"term": own, "n": held[own]})
+
+    found = (vectors.select("terms").mapInPandas(count, "term int, n long")
+             .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    held = np.zeros(terms, np.int64)
+    held[found["term"].to_numpy()] = found["n"].to_numpy()
+    return held
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000, k: int = 15) -> DataFrame:
     """Score every document for toxicity.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored). Labels are learned from
     at most ``examples`` rows, chosen by a hash of the id among those not held out; term
     statistics cover all documents. Only the text counts. Returns ``doc_id``, ``held_out``,
     ``score`` (0 to 1), ``predicted``, and as evidence the nearest examples' ``neighbours`` and
-    ``cosines``. Empty and null texts get the score of examples without any telling term; without
-    labels of both kinds every score is 0.
+    ``cosines``. Every text that shares a term with an example has neighbours; others, such as
+    empty and null ones, get the lowest score. Without labels of both kinds every score is 0.
     """
     some = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
             .select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
-    chosen = stored(docs.select("doc_id", text_or_empty().alias("text")).join(
-        F.broadcast(some), "doc_id"), "labelled-examples")
-    numbers = telling_terms(chosen, terms)
-    vectors = stored(term_counts(docs, numbers), "term-counts")
-    n_docs = vectors.count()
-    idf = np.full(max(1, len(numbers)), np.log(1.0 + n_docs))
-    for r in vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
-        idf[r["t"]] = np.log((1.0 + n_docs) / r["count"])
-    rows = (vectors.join(F.broadcast(chosen.select("doc_id", "toxic").distinct()), "doc_id")
-            .orderBy("doc_id").collect() if numbers else [])
-    index = ExampleIndex(idf, [Counter(dict(zip(r["terms"], r["counts"]))) for r in rows],
-                         [r["toxic"] for r in rows], [r["doc_id"] for r in rows])
-    place = {int(i): at for at, i in enumerate(index.ids)}
-    votes = np.array([index.vote(*index.nearest(Counter(dict(zip(r["terms"], r["counts"]))), k,
-                                                place[r["doc_id"]])) for r in rows])
-    steps, shares = calibration(votes, np.array([r["toxic"] for r in rows], float)) if rows else (
-        np.array([1.0]), np.array([0.0]))
-    shared = docs.sparkSession.sparkContext.broadcast((index, steps, shares))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    chosen = stored(texts.join(F.broadcast(some), "doc_id"), "labelled-examples")
+    numbers, telling = example_terms(chosen)
+    context = docs.sparkSession.sparkContext
+    vectors = stored(vectors_of(texts, context.broadcast(numbers)), "term-counts")
+    weights = telling * np.log((1.0 + vectors.count()) / np.maximum(document_counts(vectors, len(numbers)), 1))
+    examples_held = (vectors.join(F.broadcast(chosen.select("doc_id", "toxic").distinct()), "doc_id")
+                     .orderBy("doc_id", "toxic", "terms"))
+    rows = examples_held.collect() if numbers else []
+    index = context.broadcast(ExampleIndex(
+        weights, [(unpacked(r["terms"]), unpacked(r["counts"])) for r in rows],
+        [r["toxic"] for r in rows], [r["doc_id"] for r in rows]))
+
+    def try_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = index.value
+        place = {int(i): at for at, i in enumerate(own.ids)}
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"], "vote": [
+                own.vote(*own.nearest(unpacked(t), unpacked(n), k, place[i]))
+                for i, t, n in zip(batch["doc_id"], batch["terms"], batch["counts"])]})
+
+    steps, shares = np.array([1.0]), np.array([0.0])
+    if rows:
+        tried = examples_held.mapInPandas(try_out, "toxic int, vote double").toArrow()
+        steps, shares = calibration(tried["vote"].to_numpy(), tried["toxic"].to_numpy().astype(float))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, steps, shares = shared.value
-        known: dict[tuple, tuple] = {}
+        own = index.value
+        done: dict[bytes, tuple] = {}  # copies are compared once
         for batch in batches:
             made = []
-            for found, counts in zip(batch["terms"], batch["counts"]):
-                key = tuple(sorted(zip(found.tolist(), counts.tolist())))
-                if key not in known:
-                    at, near = index.nearest(Counter(dict(key)), k)
-                    step = min(int(np.searchsorted(steps, index.vote(at, near))), len(steps) - 1)
-                    if len(known) > 200_000:
-                        known.clear()
-                    known[key] = float(shares[step]), index.ids[at].tolist(), near.tolist()
-                made.append(known[key])
+            for terms, counts in zip(batch["terms"], batch["counts"]):
+                key = xxhash.xxh3_128_digest(terms + counts)
+                if key not in done:
+                    at, near = own.nearest(unpacked(terms), unpacked(counts), k)
+                    step = min(int(np.searchsorted(steps, own.vote(at, near))), len(steps) - 1)
+                    if len(done) > 20_000:
+                        done.clear()
+                    done[key] = float(shares[step]), own.ids[at], near
+                made.append(done[key])
             scores, ids, near = zip(*made) if made else ((), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scores,
                                 "neighbours": ids, "cosines": near})

@@ -273,3 +273,41 @@ def test_empty_tables(no_docs):
             toxicity.toxicity(no_docs, labels),
             packing.pack(no_docs, tokenizer("word_bpe_49k.json"))]
     assert [df.count() for df in made] == [0] * len(made)
+
+
+def test_nearest_examples_equal_a_full_scan():
+    rng = np.random.default_rng(4)
+    terms = 900
+
+    def vector(n):
+        return np.unique((terms * rng.random(n) ** 3).astype(np.int32), return_counts=True)
+
+    vectors = [vector(rng.integers(0, 80)) for _ in range(700)]
+    vectors += vectors[:30]  # ties
+    ids = rng.permutation(len(vectors)).tolist()
+    weights = rng.random(terms) * 9 + 0.1
+    index = toxicity.ExampleIndex(weights, vectors, [i % 2 for i in ids], ids)
+
+    def dense(own):
+        made = np.zeros(terms)
+        made[own[0]] = (1 + np.log(own[1])) * weights[own[0]]
+        return made / max(np.linalg.norm(made), 1e-300)
+
+    table = np.array([dense(v) for v in vectors])
+    for query in [*vectors[:40], *[vector(n) for n in (0, 1, 1, 2, 5, 30, 300)]]:
+        near = table @ dense(query)
+        expected = sorted((-round(c, 5), i) for c, i in zip(near, ids) if c > 0)[:15]
+        at, found = index.nearest(*query, 15)
+        assert found == pytest.approx([-c for c, _ in expected], abs=2e-5)
+        cosine = dict(zip(ids, near))
+        assert [cosine[i] for i in index.ids[at].tolist()] == pytest.approx(found.tolist(), abs=1e-5)
+
+
+def test_whoever_shares_a_word_has_neighbours(spark):
+    # "vile" stands for toxic language here.
+    rows = [(i, f"{'vile ' if i % 3 == 0 else ''}plain{i % 7} common", int(i % 3 == 0)) for i in range(60)]
+    rows += [(1000, "Common sense", None), (1001, "unheard of", None), (1002, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r["doc_id"]: r for r in toxicity.toxicity(table.drop("toxic"), table.drop("text")).collect()}
+    assert all(len(found[i]["neighbours"]) == 15 for i in [*range(60), 1000])
+    assert found[1001]["neighbours"] == found[1002]["neighbours"] == []
