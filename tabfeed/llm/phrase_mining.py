@@ -17,6 +17,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 PLAIN = bytes.maketrans(MARKS + b"\t" + UPPER, b"." * len(MARKS) + b" " + LOWER)
 #: Slots of the table of frequent phrases, one byte each.
 SLOT_BITS = 23
-#: Words gathered by a task before their phrases are counted.
-WORDS = 1_000_000
+#: Bytes of text gathered by a task before their phrases are counted.
+PORTION = 6_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("since", pa.int32()), ("n", pa.int64())])
@@ -56,35 +57,53 @@ def counted(lang: str, phrases: Iterable[bytes], since: np.ndarray, n: np.ndarra
          pa.array(n.astype(np.int64))], schema=COUNTS)
 
 
-class Numbers(dict):
-    """Numbers new words in the order in which they are asked for."""
+def distinct(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of columns of small whole numbers, and how often each occurs.
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = len(self)
-        return found
+    As many columns as fit go into one number, as sorting plain numbers is fastest.
+    """
+    sizes = [int(c.max()) + 1 for c in columns]
+    code, room, used = columns[0].astype(np.int64), sizes[0], 1
+    while used < len(columns) and room * sizes[used] < 1 << 63:
+        code = code * sizes[used] + columns[used]
+        room *= sizes[used]
+        used += 1
+    if used < len(columns):
+        values, number = np.unique(code, return_inverse=True)
+        (number, *rest), n = distinct([number, *columns[used:]])
+        code = values[number]
+    else:
+        code.sort()
+        first = np.flatnonzero(np.diff(code, prepend=-1))
+        code, n, rest = code[first], np.diff(first, append=len(code)), []
+    made = []
+    for size in sizes[used - 1:0:-1]:
+        code, last = np.divmod(code, size)
+        made.append(last)
+    return [code, *made[::-1], *rest], n
 
 
 class LanguageWords:
-    """The words of one language's texts as numbers; 0 stands between pieces."""
+    """The words of one language's texts, with a full stop between pieces."""
 
     def __init__(self) -> None:
-        self.number, self.parts, self.size = Numbers({b".": 0}), [np.zeros(1, np.int64)], 0
-
-    def add(self, text: str, portion: int = 1 << 20) -> None:
-        data, start = text.encode("utf-8", "surrogatepass").translate(PLAIN), 0
-        while start < len(data):
-            stop = data.find(b" ", start + portion)
-            stop = len(data) if stop < 0 else stop
-            words = data[start:stop].replace(b".", b" . ").split()
-            self.parts.append(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
-            self.size += len(words)
-            start = stop
-        self.parts.append(np.zeros(1, np.int64))
+        self.parts, self.size = [b""], 0
+
+    def add(self, text: str) -> None:
+        self.parts.append(text.encode("utf-8", "surrogatepass").translate(PLAIN))
+        self.size += len(self.parts[-1])
+
+    def numbered(self) -> tuple[np.ndarray, list[bytes]]:
+        """All words in order as numbers, and the word behind each number; 0 is the full stop."""
+        run = b".".join([*self.parts, b""]).replace(b".", b" . ")
+        words = pc.split_pattern(pa.array([run], pa.large_binary()), b" ").flatten()
+        found = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
+        return found.indices.to_numpy().astype(np.int64), found.dictionary.to_pylist()
 
     def counts(self, lang: str, reached: np.ndarray, scan: int, shards: int,
                longest: int) -> Iterator[pa.RecordBatch]:
         """Occurrences of all phrases that are due in this scan."""
-        own, names = np.concatenate(self.parts), list(self.number)
+        own, names = self.numbered()
         if scan <= shards:
             n = np.bincount(own, minlength=len(names))[1:]
             yield counted(lang, names[1:], np.zeros(len(n), np.int64), n)
@@ -98,13 +117,9 @@ class LanguageWords:
             whole = whole[:-1] & inside[length - 1:]
             at = np.flatnonzero(whole & (known[:-1] > 0) & (known[1:] > 0) & (since >= scan - shards))
             if len(at):
-                code = own[at]
-                for k in range(1, length):
-                    code = np.unique(code, return_inverse=True)[1] * len(names) + own[at + k]
-                _, first, n = np.unique(code, return_index=True, return_counts=True)
-                places = at[first]
-                words = [[names[i] for i in own[places + k].tolist()] for k in range(length)]
-                yield counted(lang, map(b" ".join, zip(*words)), since[places], n)
+                words, n = distinct([since[at], *(own[at + k] for k in range(length))])
+                texts = [map(names.__getitem__, w.tolist()) for w in words[1:]]
+                yield counted(lang, map(b" ".join, zip(*texts)), words[0], n)
             if length < longest:
                 hashes = hashes[:-1] * STEP + each[length - 1:]
                 known = np.where(whole, reached[slots(hashes)], 0)
@@ -125,8 +140,8 @@ def scanned(shard: DataFrame, reached: np.ndarray, scan: int, shards: int, longe
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = langs.setdefault(lang, LanguageWords())
                 words.add(text)
-                if words.size >= WORDS:
-                    yield from finished(WORDS)
+                if words.size >= PORTION:
+                    yield from finished(PORTION)
         yield from finished(0)
 
     return shard.mapInArrow(count, "lang string, phrase string, since int, n long")
