@@ -1,9 +1,9 @@
 """Packing tokenised documents into sequences of fixed length, improved by local search.
 
-Documents are encoded where they lie. One small row per piece is dealt
-into groups of bounded size, and each group is packed on its own: best fit first, then exchanges
-between underfull sequences that empty the emptiest ones. More data means more groups, each of
-which wastes less than a sequence or so. Each piece's ids are joined back to its place.
+Documents are encoded where they lie. Their pieces are dealt into groups of bounded size, and each
+group is packed on its own: best fit first, then exchanges between underfull sequences that empty
+the emptiest ones. More data means more groups, each of which wastes less than a sequence or so.
+The token ids, which take as much room as the texts, move only once, with their pieces.
 """
 
 from __future__ import annotations
@@ -14,17 +14,18 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfeed.llm.common import documents, stored, text_or_empty
+from tabfeed.llm.common import documents, share_package, text_or_empty
 from tabfeed.llm.tokens import word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 #: Token ids that a task gathers before it passes them on.
 PORTION = 500_000
-#: Pieces packed together by one task.
-GROUP = 10_000
+#: Documents packed together by one task, and characters of text where those are long.
+GROUP, GROUP_CHARS = 10_000, 50_000_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
@@ -165,23 +166,26 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -
     ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (its token ids), ``sequence_id`` and
     ``offset``. Repeated rows are packed once each.
     """
-    pieces = stored(token_pieces(docs, tokenizer, length, end_id)
-                    .withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
-    full = F.col("length") == length
-    part = pieces.where(~full)
-    groups = max(1, -(-part.count() // GROUP))
+    share_package(docs.sparkSession)
+    rows, chars = docs.agg(F.count(F.lit(1)), F.sum(F.length("text"))).first()
+    groups = max(1, -(-rows // GROUP), -(-(chars or 0) // GROUP_CHARS))
     size = length  # for the closure below
 
-    def solve(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        done = packed_group(group, size)
-        done["sequence_id"] = done["bin"] * groups + key[0]
-        return done[["_piece", "sequence_id", "offset"]]
-
-    dealt = part.select("_piece", "length").withColumn("_group", F.monotonically_increasing_id() % groups)
-    places = dealt.groupBy("_group").applyInPandas(solve, "_piece long, sequence_id long, offset long")
-    alone = pieces.where(full).withColumns(
-        {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
-    return part.join(places, "_piece").unionByName(alone).drop("_piece")
+    def solve(key: tuple, group: pa.Table) -> pa.Table:
+        lengths = group["length"].to_pandas()
+        full = lengths == size
+        # A full piece is a sequence of its own, with a negative number.
+        places = pd.DataFrame({"length": lengths, "bin": full.cumsum() - 1, "offset": 0})
+        if not full.all():
+            places.loc[~full, ["bin", "offset"]] = packed_group(places[~full], size)[["bin", "offset"]]
+        number = places["bin"] * groups + key[0].as_py()
+        return group.drop_columns(["_group"]).append_column(
+            "sequence_id", pa.array(number.where(~full, -1 - number), pa.int64())).append_column(
+            "offset", pa.array(places["offset"], pa.int64()))
+
+    dealt = token_pieces(docs, tokenizer, length, end_id).withColumn(
+        "_group", F.monotonically_increasing_id() % groups)
+    return dealt.groupBy("_group").applyInArrow(solve, PIECES + ", sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

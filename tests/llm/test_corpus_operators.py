@@ -113,6 +113,11 @@ def test_local_search_empties_a_bin():
     assert len(found) == 3 and all(sum(lengths[i] for i in b) == 10 for b in found)
 
 
+def test_token_ids_move_only_once(docs):
+    plan = packing.pack(docs, tokenizer("word_bpe_49k.json"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_packed_documents_digest_the_ids(spark, docs, tmp_path):
     path = tokenizer("word_bpe_49k.json")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
