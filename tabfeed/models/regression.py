@@ -66,19 +66,18 @@ class Tuned:
         self.bestModel = model
 
 
-def tune_with_shared_features(train: DataFrame, feature_stages, make_estimator,
-                              values: Sequence, label: str, fold_col: str, folds: int = 2,
-                              features: str = "features",
-                              parallelism: int | None = None) -> Tuned:
-    """Cross-validate an estimator parameter whose feature stages do not depend on it.
+def mean_errors(train: DataFrame, feature_stages, make_estimator, values: Sequence, label: str,
+                fold_col: str, folds: int = 2, features: str = "features",
+                parallelism: int | None = None) -> list[float]:
+    """Cross-validated mean RMSE per value of an estimator parameter that no feature stage depends on.
 
     For each fold the feature stages are fitted once on the other folds, and the fold's
     featurized rows are cached while one estimator per value is fitted on them (values in
     parallel threads) and scored by RMSE on the held-out fold. This gives the same mean
     errors as cross-validating the whole pipeline per value, with the feature passes done
-    once per fold instead of once per value and fold. The best value (lowest mean RMSE,
-    ties to the earlier value) is refitted with its feature stages on all of ``train``.
-    ``feature_stages`` is a callable returning fresh, unfitted stages.
+    once per fold instead of once per value and fold. ``feature_stages`` is a callable
+    returning fresh, unfitted stages. Tree fits keep a copy of the rows each, so a lower
+    ``parallelism`` needs less memory.
     """
     values = list(values)
     sums = [0.0] * len(values)
@@ -101,10 +100,32 @@ def tune_with_shared_features(train: DataFrame, feature_stages, make_estimator,
         finally:
             fit_set.unpersist()
             held_set.unpersist()
-    means = [total / folds for total in sums]
-    best = min(range(len(values)), key=lambda i: (means[i], i))
-    model = Pipeline(stages=[*feature_stages(), make_estimator(values[best])]).fit(train)
-    return Tuned(values, means, values[best], model)
+    return [total / folds for total in sums]
+
+
+def best_value(values: Sequence, means: Sequence[float]):
+    """The value with the lowest mean error, ties to the earlier one."""
+    return values[min(range(len(means)), key=lambda i: (means[i], i))]
+
+
+def tune_with_shared_features(train: DataFrame, feature_stages, make_estimator,
+                              values: Sequence, label: str, fold_col: str, folds: int = 2,
+                              features: str = "features",
+                              parallelism: int | None = None) -> Tuned:
+    """Choose an estimator parameter by its ``mean_errors`` and refit the best on all of ``train``.
+
+    The feature stages are refitted too, and their rows cached, as a tree reads them once per level.
+    """
+    values = list(values)
+    means = mean_errors(train, feature_stages, make_estimator, values, label, fold_col, folds, features, parallelism)
+    best = best_value(values, means)
+    fitted = Pipeline(stages=list(feature_stages())).fit(train)
+    rows = fitted.transform(train).select(features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = PipelineModel(stages=[*fitted.stages, make_estimator(best).fit(rows)])
+    finally:
+        rows.unpersist()
+    return Tuned(values, means, best, model)
 
 
 def save_model(model: PipelineModel, path: str) -> str:

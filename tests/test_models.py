@@ -121,6 +121,25 @@ def test_compare_models_laws(spark, tables, split_pdf):
             assert r["rmse"] < baseline["test"]
 
 
+def counted_listings(spark, split_pdf):
+    """Cleaned listings, and a counter of how often one of their rows was computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame(split_pdf.drop(columns="split").head(2000))
+    return rows.mapInPandas(count, rows.schema), seen
+
+
+def test_models_and_errors_share_one_pass_over_the_listings(spark, split_pdf):
+    listings, seen = counted_listings(spark, split_pdf)
+    assert modeling.compare_models(listings).count() == 8
+    assert seen.value == 2000
+
+
 def test_category_mean_baseline(spark, tables, split_pdf):
     got = {r["split"]: (r["rows"], r["rmse"])
            for r in modeling.category_mean_baseline_rmse(spark, tables).collect()}
