@@ -140,6 +140,15 @@ def test_models_and_errors_share_one_pass_over_the_listings(spark, split_pdf):
     assert seen.value == 2000
 
 
+def test_choosing_the_best_model_takes_one_pass_over_the_listings(spark, split_pdf):
+    listings, seen = counted_listings(spark, split_pdf)
+    unrated = spark.createDataFrame(split_pdf.drop(columns=["split", "rating"]).head(50))
+    rows = modeling.predicted_by_best(listings, unrated).select("model", "prediction").collect()
+    assert len(rows) == 50 and len({r["model"] for r in rows}) == 1
+    assert all(1 <= r["prediction"] <= 6 for r in rows)
+    assert seen.value == 2000
+
+
 def test_category_mean_baseline(spark, tables, split_pdf):
     got = {r["split"]: (r["rows"], r["rmse"])
            for r in modeling.category_mean_baseline_rmse(spark, tables).collect()}
