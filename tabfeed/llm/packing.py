@@ -22,6 +22,8 @@ from tabfeed.llm.common import documents, share_package, text_or_empty
 from tabfeed.llm.tokens import word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+#: On their way to a group, ids are bytes: two each where the vocabulary allows, else four.
+MOVED = PIECES.replace("array<int>", "binary")
 #: Token ids that a task gathers before it passes them on.
 PORTION = 500_000
 #: Documents packed together by one task, and characters of text where those are long.
@@ -33,13 +35,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> D
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
         end = np.array([end_id], "<u4")
+        kind = "<u2" if max(len(encoder.ends) - 1, end_id) < 1 << 16 else "<u4"
         for batch in batches:
             rows, size = [], 0
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"])):
                 ids = np.concatenate([ids, end])
                 for piece, at in enumerate(range(0, len(ids), length)):
                     part = ids[at:at + length]
-                    rows.append((doc_id, piece, at, len(part), part.astype(np.int32)))
+                    rows.append((doc_id, piece, at, len(part), part.astype(kind).tobytes()))
                     size += len(part)
                     if size >= PORTION:
                         yield table(rows)
@@ -50,7 +53,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> D
         return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
 
     return (docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-            .mapInPandas(cut, PIECES))
+            .mapInPandas(cut, MOVED))
+
+
+def id_lists(moved: pa.ChunkedArray, lengths: np.ndarray) -> pa.Array:
+    """The ids of each piece as a list of numbers, from their bytes."""
+    data = b"".join(moved.to_pylist())
+    ids = np.frombuffer(data, f"<u{len(data) // max(1, int(lengths.sum()))}" if data else "<u4").astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(ids))
 
 
 def best_fit(lengths: Sequence[int], size: int) -> list[list[int]]:
@@ -179,6 +189,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -
         if not full.all():
             places.loc[~full, ["bin", "offset"]] = packed_group(places[~full], size)[["bin", "offset"]]
         number = places["bin"] * groups + key[0].as_py()
+        group = group.set_column(group.column_names.index("ids"), "ids", id_lists(group["ids"], lengths.to_numpy()))
         return group.drop_columns(["_group"]).append_column(
             "sequence_id", pa.array(number.where(~full, -1 - number), pa.int64())).append_column(
             "offset", pa.array(places["offset"], pa.int64()))

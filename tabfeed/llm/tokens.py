@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import add
 
 import numpy as np
 
+#: Closing marks, which tokenizers split from the letters before them.
+MARKS = string.punctuation
+
 
 def portions(text: str, size: int) -> Iterator[str]:
     """The text in parts of ``size`` characters or a little more, cut before spaces."""
@@ -21,12 +26,18 @@ def portions(text: str, size: int) -> Iterator[str]:
         start = stop
 
 
+def lower_ascii(text: str) -> str:
+    """The text with A to Z lower-cased and all else as it is."""
+    return text.lower() if text.isascii() else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer whose pre-tokenizer never joins text across spaces.
+    """Encodes texts with a tokenizer that lower-cases and never joins text across spaces.
 
-    A text's ids are then its words' ids in order. Words are remembered (at most ``most``, some
-    50 MB, after which the memory starts afresh); new ones are encoded in large batches. Ids equal those
-    of encoding the whole text; texts that spell a special token are encoded whole.
+    A text's ids are then its words' ids in order. Words, and apart from them words without closing
+    marks, are remembered (at most ``most`` each, some 50 MB, after which the memory starts afresh);
+    new ones are encoded in large batches. Ids equal those of encoding the whole text; texts that
+    spell a special token, in any case, are encoded whole.
     """
 
     def __init__(self, path: str, most: int = 250_000):
@@ -34,10 +45,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(lower_ascii(t.content)) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or "(?!)")
         self.most = most
         self.ids: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {"": b""}
         words = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(words.values(), default=0) + 1, bool)
         self.ends[[i for w, i in words.items() if w.endswith("</w>")]] = True
@@ -49,16 +61,17 @@ class WordEncoder:
         """
         some, size = [], 0
         for text in texts:
-            whole = self.special.search(text) is not None
+            lower = lower_ascii(text)
+            whole = self.special.search(lower) is not None
             if whole or size + len(text) > most:
                 yield from self._encode(some)
                 some, size = [], 0
             if whole:
                 yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
             elif len(text) > most:
-                yield np.concatenate([self._encode([part])[0] for part in portions(text, most)])
+                yield np.concatenate([self._encode([part])[0] for part in portions(lower, most)])
             else:
-                some.append(text)
+                some.append(lower)
                 size += len(text)
         yield from self._encode(some)
 
@@ -74,18 +87,20 @@ class WordEncoder:
         return [np.frombuffer(b"".join(map(get, words)), "<u4") for words in split]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words, sharing work between those that differ in case or a last mark only."""
-        parts = []
-        for w in words:
-            stem, mark = (w[:-1], w[-1]) if w[-1] in ".," and w[-2:-1].isalpha() else (w, "")
-            parts.append((stem.lower() if stem.isascii() else stem, mark))
-        stems = {p for pair in parts for p in pair if p}
-        known = self._encode_stems([s for s in stems if s.isalpha()])
-        rest = [s for s in stems if s not in known]
+        """Encode words, sharing work between those that differ in closing marks only."""
+        stems = [w.rstrip(MARKS) for w in words]
+        marks = [w[len(s):] if s[-1:].isalpha() else "" for w, s in zip(words, stems)]
+        stems = [w[:len(w) - len(m)] for w, m in zip(words, marks)]
+        new = {*stems, *marks}.difference(self.stems)
+        if len(self.stems) + len(new) > self.most:
+            self.stems = {"": b""}
+            new = {*stems, *marks} - {""}
+        self.stems.update(self._encode_stems([s for s in new if s.isalpha()]))
+        rest = [s for s in new if s not in self.stems]
         for s, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[s] = np.array(e.ids, "<u4").tobytes()
-        known[""] = b""
-        self.ids.update((w, known[stem] + known[mark]) for w, (stem, mark) in zip(words, parts))
+            self.stems[s] = np.array(e.ids, "<u4").tobytes()
+        get = self.stems.__getitem__
+        self.ids.update(zip(words, map(add, map(get, stems), map(get, marks))))
 
     def _encode_stems(self, stems: list[str], batch: int = 2000) -> dict[str, bytes]:
         """Encode purely alphabetic words, many to a call; ids that end a word tell them apart."""

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from tabfeed.llm import (bit_mixing, exact_dedup, jaccard_join, mixing, packing,
-                         paragraph_sketch, repeated_passages, text_likelihood, toxicity, unigram_counts)
+                         paragraph_sketch, repeated_passages, text_likelihood, tokens, toxicity, unigram_counts)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -118,6 +118,32 @@ def test_token_ids_move_only_once(docs):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def test_ids_of_a_small_vocabulary_move_in_two_bytes(docs):
+    rows = packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), 2048, 0).collect()
+    assert rows and all(len(r["ids"]) == 2 * r["length"] for r in rows)
+    wide = packing.pack(docs.limit(5), tokenizer("word_bpe_49k.json"), end_id=70_000).collect()
+    assert {r["ids"][-1] for r in wide} == {70_000}
+
+
+def test_words_are_encoded_as_in_their_text(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    plain, encoder = Tokenizer.from_file(path), tokens.WordEncoder(path, most=12)
+    made_up = ["Stone stone, STONE!!! stone%%% (stone) stone's 'stone' stone9. 9, ... é, É!", "<|ENDOFTEXT|> <|endoftext|>",
+               "İstanbul, ΣΑΣ. ΣΑΣ!! e\u0301, E\u0301. ﬁn, \u212a!"]
+    for text in made_up * 2:
+        found, = [i.tolist() for i in encoder.encode([text]) if len(i)]
+        assert found == plain.encode(text, add_special_tokens=False).ids
+    # Only closing marks tell these words apart, so their letters are encoded once.
+    encoder, seen = tokens.WordEncoder(path), []
+    encode = encoder._encode_stems
+    monkeypatch.setattr(encoder, "_encode_stems", lambda stems: seen.extend(stems) or encode(stems))
+    for text in ("pebble", "Pebble,", "PEBBLE%%%"):
+        list(encoder.encode([text]))
+    assert seen == ["pebble"]
+
+
 def test_packed_documents_digest_the_ids(spark, docs, tmp_path):
     path = tokenizer("word_bpe_49k.json")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
