@@ -180,19 +180,35 @@ def meeting_pairs(postings: DataFrame, marks: DataFrame, percent: int, hubs: boo
             .applyInArrow(meet, "a long, b long").distinct())
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each sorted hash as differences, equal bytes of all together.
+
+    That takes five bytes a shingle. Two different ones of a pair of sets look equal about once in
+    10^8 pairs of a thousand shingles each.
+    """
+    steps = np.diff(shingles >> np.uint64(16), prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def unpacked(steps: bytes) -> np.ndarray:
+    wide = np.zeros((len(steps) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(steps, np.uint8).reshape(6, -1).T
+    return np.cumsum(wide.view("<u8").ravel(), dtype=np.uint64)
+
+
 def similar(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets have a similarity of at least ``percent``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes(fold=True)
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "own": [
-                shingle_set(hashes.of(t), length).tobytes() for t in batch["text"]]})
+                packed(shingle_set(hashes.of(t), length)) for t in batch["text"]]})
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["set_a"], batch["set_b"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = unpacked(x), unpacked(y)
                 both = np.intersect1d(x, y, assume_unique=True).size
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
@@ -213,22 +229,24 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     reachable by links. A text shorter than a shingle is one shingle; a null or empty text has
     none and is linked with nothing, nor is a row without ``doc_id``.
     """
-    sets = stored(set_prefixes(docs, length, percent), "shingle-prefixes")
+    sets = stored(set_prefixes(docs, length, percent).withColumn("row", F.monotonically_increasing_id()),
+                  "shingle-prefixes")
     usable = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = stored(usable.groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("members"),
+        F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("members"),
         F.first("n").alias("n"), F.first("head").alias("head"),
         F.first("marks").alias("marks")), "shingle-classes")
     # Classes with the same size and prefix meet other groups as one.
     groups = stored(classes.groupBy("n", "head").agg(
-        F.min("id").alias("group"), F.collect_set("id").alias("ids"),
+        F.min("id").alias("group"), F.min("first")["row"].alias("row"), F.collect_set("id").alias("ids"),
         F.when(F.count(F.lit(1)) == 1, F.first("marks")).alias("marks")), "prefix-groups")
     members = groups.select("group", F.explode("ids").alias("id"))
     marks = groups.select(F.col("group").alias("id"), "marks")
-    # Only now are prefixes moved, one per group. Most of their shingles occur in no other group and
-    # are dropped where the postings of a shingle first come together.
-    prefixes = usable.select(F.col("doc_id").alias("id"), "head", "n", "prefix").join(
-        groups.select(F.col("group").alias("id"), "head"), ["id", "head"]).dropDuplicates(["id", "head"])
+    # One row stands for each group. Most rows do, so the few others are taken out, and prefixes stay
+    # where they are. Most of their shingles occur in no other group and are dropped where the
+    # postings of a shingle first come together.
+    spare = stored(usable.select("row").join(groups.select("row"), "row", "left_anti"), "spare-rows")
+    prefixes = usable.join(spare, "row", "left_anti").withColumnRenamed("doc_id", "id")
     postings = prefixes.select("n", "id", F.posexplode("prefix").alias("at", "h"))
     postings = stored(postings.withColumn("_groups", F.count(F.lit(1)).over(Window.partitionBy("h")))
                       .where("_groups > 1").drop("_groups"), "postings")
@@ -264,7 +282,7 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         found = stored(components(links), "components")
     labelled = stored(classes.join(found, "id", "left").select(
         "digest", "members", F.coalesce("component", "id").alias("component_id")), "class-components")
-    linked = join_per_key(usable.drop("head", "prefix", "marks"), labelled, ["digest"], "members")
+    linked = join_per_key(usable.drop("row", "head", "prefix", "marks"), labelled, ["digest"], "members")
     others = sets.where("n = 0 OR doc_id IS NULL").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", F.col("n").alias("n_shingles"), "component_id"]
     return linked.select(*columns).unionByName(others.select(*columns))

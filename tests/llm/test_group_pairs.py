@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tabfeed.llm.jaccard_join import different_pairs, first_of_each
+from tabfeed.llm.jaccard_join import different_pairs, first_of_each, packed, unpacked
 
 
 def made_up_runs(seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,3 +44,15 @@ def test_each_row_follows_the_first_it_fits():
                 taken.update(own)
                 expected.update((i, j) for j in own)
         assert found == expected
+
+
+def test_sets_travel_in_fewer_bytes_and_keep_what_they_share():
+    rng = np.random.default_rng(4)
+    x, other = (np.unique(rng.integers(0, (1 << 64) - 1, 1500, np.uint64)) for _ in range(2))
+    y = np.unique(np.concatenate([x[:1000], other[:400], np.array([0, (1 << 64) - 1], np.uint64)]))
+    moved = [packed(s) for s in (x, y)]
+    assert all(len(m) == 6 * len(s) for m, s in zip(moved, (x, y)))
+    a, b = map(unpacked, moved)
+    assert (a == x >> np.uint64(16)).all() and (b == y >> np.uint64(16)).all()
+    assert len(np.intersect1d(a, b)) == 1000
+    assert len(unpacked(packed(x[:0]))) == 0
