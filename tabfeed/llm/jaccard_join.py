op9_near_copies: drop chance pairs before their shingle sets are moved

Symptom: Shuffled data grew faster than the documents: 229 MB for 0.10 GB and 1595 MB for 0.51 GB, a power of 1.20.
Evidence: Shuffling shingle sets grew from 61 to 604 MB. Half of the pairs were long texts that met by chance and fill the short bitmap; postings were also dealt out twice more to relabel them.
Fix: Pairs first pass a bitmap as wide as their sets, postings are labelled where they meet, and in dense clusters each set is compared with a few others before the rest.
Effect: at 0.6 GB of input CPU 651 -> 611 s, shuffle 1.69 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 168 -> 154 MB; at 6 GB of input CPU 4770 -> 3788 s, shuffle 38.66 -> 15.94 GB, spill 0.00 -> 0.00 GB, read 38.66 -> 36.65 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 638 -> 361 MB; with hot keys, at 0.6 GB of input CPU 508 -> 480 s, shuffle 0.43 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -4,10 +4,12 @@ Two sets with a Jaccard similarity of at least t share a shingle within the firs
 (1 - t) part of both, in any common order; rare shingles come first, so few documents meet.
 Documents with equal sets form one class, and classes with the same size and prefix one group.
 Groups that meet under a shared shingle are filtered by size, position and a short bitmap of
-their sets, then expanded, and only the remaining pairs of classes are compared set by set.
+their sets, then expanded. Long sets fill that bitmap and meet by chance more often as the table
+grows, so pairs of classes pass a bitmap as wide as their sets before they are compared set by set.
 
 In a tight cluster nearly every pair is similar. There, all are first compared with one hub;
-afterwards only pairs that are not yet connected remain, so work stays near the cluster's size.
+afterwards only pairs that are not yet connected remain, and each set is compared with a few others
+before the rest, so work stays near the cluster's size.
 """
 
 from __future__ import annotations
@@ -31,14 +33,29 @@ FREQUENT = 200_000
 BUCKET = 250_000
 #: Bits of the bitmap; two sets differ in at least as many shingles as their bitmaps in bits.
 BITS = 512
+#: Classes that each one is compared with before all others it met.
+FEW = 8
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
-    """For each of ``BITS`` buckets of hashes, whether it holds an odd number of shingles."""
-    odd = np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+def bitmap(shingles: np.ndarray, bits: int = BITS) -> bytes:
+    """For each of ``bits`` buckets of hashes, whether it holds an odd number of shingles."""
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def wide_bitmap(shingles: np.ndarray) -> bytes:
+    """A bitmap with a bit or more for each shingle, its size a power of two."""
+    return bitmap(shingles, max(BITS, 1 << len(shingles).bit_length()))
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """How many shingles two sets don't share, at least, by their wide bitmaps."""
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(long) > len(short):  # both halves together are the bitmap of half the size
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def frequent_shingles(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of shingles that many documents share, sorted, with their document counts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,7 +79,10 @@ def frequent_shingles(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndar
 
 
 def set_prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document: ``n`` shingles, a ``digest`` of the set, its ``prefix``, rarest first, and that one's ``head`` digest."""
+    """Per document: ``n`` shingles, a ``digest`` of the set, its ``prefix``, rarest first, and that one's ``head`` digest.
+
+    ``marks`` and ``wide`` are the short and the wide bitmap of the set.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, length))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,13 +99,13 @@ def set_prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 first = np.argsort(rank, kind="stable")[:len(own) - -(-percent * len(own) // 100) + 1]
                 prefix = own[first].view(np.int64) if len(own) else np.zeros(0, np.int64)
                 digest, head = (blake2b(s.tobytes(), digest_size=16).digest() for s in (own, prefix))
-                rows.append((len(own), digest, head, prefix, bitmap(own)))
-            n, digest, head, prefix, marks = zip(*rows) if rows else ((), (), (), (), ())
+                rows.append((len(own), digest, head, prefix, bitmap(own), wide_bitmap(own)))
+            n, digest, head, prefix, marks, wide = zip(*rows) if rows else ((), (), (), (), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": n, "digest": digest,
-                                "head": head, "prefix": prefix, "marks": marks})
+                                "head": head, "prefix": prefix, "marks": marks, "wide": wide})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        read, "doc_id long, n long, digest binary, head binary, prefix array<long>, marks binary")
+        read, "doc_id long, n long, digest binary, head binary, prefix array<long>, marks binary, wide binary")
 
 
 def usual_label(run: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -136,12 +156,13 @@ def first_of_each(run: np.ndarray, stop: np.ndarray, fits: Callable[[np.ndarray,
         rest = rest[~first]
 
 
-def meeting_pairs(postings: DataFrame, marks: DataFrame, percent: int, hubs: bool) -> DataFrame:
+def meeting_pairs(postings: DataFrame, groups: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """Pairs of groups that meet under a shingle and may be similar by size and position.
 
-    ``postings`` has ``h``, ``at`` (position), ``n``, ``id`` and ``label``; ``marks`` has per ``id`` the
-    bitmap of a group of one set (null for others, which then pass that filter). With ``hubs`` each
-    group only meets the first one it fits under each shingle; else all that have other labels.
+    ``postings`` has ``h``, ``at`` (position) and ``id``; ``groups`` has per ``id`` the size ``n`` of its
+    sets, a ``label`` and, as ``marks``, the bitmap of a group of one set (null for others, which then
+    pass that filter). With ``hubs`` each group only meets the first one it fits under each shingle;
+    else all that have other labels.
     """
     buckets = max(1, -(-postings.count() // BUCKET))
 
@@ -176,10 +197,34 @@ def meeting_pairs(postings: DataFrame, marks: DataFrame, percent: int, hubs: boo
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).group_by(["a", "b"]).aggregate([])
 
-    return (postings.join(marks, "id").groupBy(F.pmod(F.xxhash64("h"), F.lit(buckets)))
+    return (postings.join(groups, "id").groupBy(F.pmod(F.xxhash64("h"), F.lit(buckets)))
             .applyInArrow(meet, "a long, b long").distinct())
 
 
+def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose wide bitmaps leave room for a similarity of ``percent``.
+
+    ``sets`` has ``doc_id``, ``n`` and ``wide``. A pair stays if any rows with its two ids fit.
+    """
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            apart = np.array([least_apart(x, y) for x, y in zip(batch["wide_a"], batch["wide_b"])], np.int64)
+            yield batch.loc[apart * (100 + percent) <= (100 - percent) * batch["n"], ["a", "b"]]
+
+    a, b = (sets.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("wide").alias(f"wide_{c}"))
+            for c in "ab")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "wide_a", "wide_b")
+    return both.mapInPandas(fit, "a long, b long").distinct()
+
+
+def unconnected(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs that lie in different components; an id that ``found`` lacks is one of its own."""
+    for end in "ab":
+        own = found.select(F.col("id").alias(end), F.col("component").alias(f"component_{end}"))
+        pairs = pairs.join(own, end, "left").withColumn(f"component_{end}", F.coalesce(f"component_{end}", end))
+    return pairs.where("component_a != component_b").select("a", "b")
+
+
 def packed(shingles: np.ndarray) -> bytes:
     """The upper 48 bits of each sorted hash as differences, equal bytes of all together.
 
@@ -241,13 +286,13 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         F.min("id").alias("group"), F.min("first")["row"].alias("row"), F.collect_set("id").alias("ids"),
         F.when(F.count(F.lit(1)) == 1, F.first("marks")).alias("marks")), "prefix-groups")
     members = groups.select("group", F.explode("ids").alias("id"))
-    marks = groups.select(F.col("group").alias("id"), "marks")
+    sizes = groups.select(F.col("group").alias("id"), "n", "marks")
     # One row stands for each group. Most rows do, so the few others are taken out, and prefixes stay
     # where they are. Most of their shingles occur in no other group and are dropped where the
     # postings of a shingle first come together.
     spare = stored(usable.select("row").join(groups.select("row"), "row", "left_anti"), "spare-rows")
     prefixes = usable.join(spare, "row", "left_anti").withColumnRenamed("doc_id", "id")
-    postings = prefixes.select("n", "id", F.posexplode("prefix").alias("at", "h"))
+    postings = prefixes.select("id", F.posexplode("prefix").alias("at", "h"))
     postings = stored(postings.withColumn("_groups", F.count(F.lit(1)).over(Window.partitionBy("h")))
                       .where("_groups > 1").drop("_groups"), "postings")
 
@@ -259,8 +304,9 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
 
     within = members.where("id != group").select(F.col("group").alias("a"), F.col("id").alias("b"))
     pairs = stored(expanded(meeting_pairs(
-        postings.withColumn("label", F.col("id")), marks, percent, True)).unionByName(within), "pairs")
-    links = stored(similar(pairs, docs, length, percent), "similar-pairs")
+        postings, sizes.withColumn("label", F.col("id")), percent, True)).unionByName(within), "pairs")
+    close = stored(close_pairs(pairs, sets, percent), "close-pairs")
+    links = stored(similar(close, docs, length, percent), "similar-pairs")
     found = stored(components(links), "components")
     # The rest: classes that met but are not connected yet. A group whose members lie in several
     # components counts as different from all others.
@@ -268,21 +314,23 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
         "component", F.coalesce("component", "id")), "group-components")
     label = placed.groupBy(F.col("group").alias("id")).agg(F.when(
         F.min("component") == F.max("component"), F.min("component")).alias("known"))
-    relabelled = postings.join(label, "id").withColumn("label", F.coalesce("known", -1 - F.col("id"))).drop("known")
-    # Most shared shingles lie within one component by now; nothing new can meet there.
-    mixed = relabelled.groupBy("h").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-    relabelled = stored(relabelled.join(mixed.select("h"), "h"), "postings")
+    relabelled = sizes.join(label, "id").withColumn("label", F.coalesce("known", -1 - F.col("id"))).drop("known")
     apart = placed.alias("x").join(placed.alias("y"), "group").where(
         "x.id < y.id AND x.component != y.component").select(
         F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = expanded(meeting_pairs(relabelled, marks, percent, False)).unionByName(apart)
-    more = stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        links = links.unionByName(similar(more, docs, length, percent))
-        found = stored(components(links), "components")
+    more = expanded(meeting_pairs(postings, relabelled, percent, False)).unionByName(apart)
+    turn = F.row_number().over(Window.partitionBy("b").orderBy("a"))
+    more = stored(more.join(pairs, ["a", "b"], "left_anti").withColumn("turn", turn), "pairs")
+    # A few links for each class connect most of a cluster; only what they leave apart needs the others.
+    for some in (more.where(F.col("turn") <= FEW), more.where(F.col("turn") > FEW)):
+        close = stored(close_pairs(unconnected(some, found), sets, percent), "close-pairs")
+        if not close.isEmpty():
+            links = found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(
+                similar(close, docs, length, percent))
+            found = stored(components(links), "components")
     labelled = stored(classes.join(found, "id", "left").select(
         "digest", "members", F.coalesce("component", "id").alias("component_id")), "class-components")
-    linked = join_per_key(usable.drop("row", "head", "prefix", "marks"), labelled, ["digest"], "members")
+    linked = join_per_key(usable.drop("row", "head", "prefix", "marks", "wide"), labelled, ["digest"], "members")
     others = sets.where("n = 0 OR doc_id IS NULL").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", F.col("n").alias("n_shingles"), "component_id"]
     return linked.select(*columns).unionByName(others.select(*columns))

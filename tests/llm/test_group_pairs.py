@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from tabfeed.llm.jaccard_join import different_pairs, first_of_each, packed, unpacked
+from tabfeed.llm.jaccard_join import (close_pairs, different_pairs, first_of_each, least_apart, packed, unconnected,
+                                      unpacked, wide_bitmap)
 
 
 def made_up_runs(seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,3 +57,31 @@ def test_sets_travel_in_fewer_bytes_and_keep_what_they_share():
     assert (a == x >> np.uint64(16)).all() and (b == y >> np.uint64(16)).all()
     assert len(np.intersect1d(a, b)) == 1000
     assert len(unpacked(packed(x[:0]))) == 0
+
+
+def test_wide_bitmaps_never_claim_more_differences_than_there_are():
+    rng = np.random.default_rng(5)
+    for n, more in ((0, 3), (40, 0), (500, 30), (1020, 9), (5000, 900)):
+        x = np.unique(rng.integers(0, (1 << 64) - 1, n, np.uint64))
+        y = np.unique(np.concatenate([x[n // 20:], rng.integers(0, (1 << 64) - 1, more, np.uint64)]))
+        apart = len(np.setxor1d(x, y))
+        for a, b in ((x, y), (y, x)):
+            assert apart // 2 <= least_apart(wide_bitmap(a), wide_bitmap(b)) <= apart
+
+
+def test_long_sets_that_met_by_chance_are_not_compared(spark):
+    rng = np.random.default_rng(6)
+    long = [np.unique(rng.integers(0, (1 << 64) - 1, 5000, np.uint64)) for _ in range(3)]
+    # Row 3 nearly equals row 1; id 4 comes twice, once like row 2; ids 5 and 6 have no shingles.
+    own = [(1, long[0]), (2, long[1]), (3, long[0][50:]), (4, long[2]), (4, long[1][50:]),
+           (5, long[0][:0]), (6, long[0][:0])]
+    sets = spark.createDataFrame([(i, len(s), bytearray(wide_bitmap(s))) for i, s in own],
+                                 "doc_id long, n long, wide binary")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (5, 6)], "a long, b long")
+    assert sorted(map(tuple, close_pairs(pairs, sets, 80).collect())) == [(1, 3), (2, 4), (5, 6)]
+
+
+def test_pairs_within_a_component_are_left_out(spark):
+    found = spark.createDataFrame([(1, 1), (2, 1), (4, 4), (5, 4)], "id long, component long")
+    pairs = spark.createDataFrame([(1, 2), (2, 4), (2, 3), (3, 6), (4, 5)], "a long, b long")
+    assert sorted(map(tuple, unconnected(pairs, found).collect())) == [(2, 3), (2, 4), (3, 6)]
