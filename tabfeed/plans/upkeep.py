compact_landed_listings: move rows once instead of twice

Symptom: Compacting 500,000 landed rows shuffled 129 MB, each row twice: once to find copies, once to gather days.
Evidence: The plan had two exchanges of whole rows, 64 MB by all columns and 65 MB by day.
Fix: Rows are dealt by ranges of time, where copies meet and days stay together; one sort serves both finding copies and writing by day.
Effect: at 1 GB of input CPU 232 -> 245 s, shuffle 1.29 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.38 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 642 -> 618 s, shuffle 7.76 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 185 MB; with hot keys, at 1 GB of input CPU 224 -> 226 s, shuffle 1.29 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.37 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -50,16 +50,25 @@ def find_repeated_spool_files(spark: SparkSession, base: str) -> DataFrame:
     return repeated_files(spool_lines(spark, base))
 
 
+def distinct_by_day(landed: DataFrame) -> DataFrame:
+    """Each distinct row once, with its UTC ``day`` and in order of days within every partition.
+
+    Rows move once, into stretches of time of similar size, where copies lie side by side. The sort
+    that finds them is the one that writing by day needs. All copies of one row meet in one task.
+    """
+    columns = ["timestamp", *(c for c in landed.columns if c != "timestamp")]
+    rows = landed.repartitionByRange(*columns).withColumn("day", utc_date("timestamp"))
+    copies = Window.partitionBy("day", *columns).orderBy("day")
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def compact_landed(landed: DataFrame, path: str) -> DataFrame:
     """Rewrite a landed table to ``path`` by UTC day of ``timestamp``, each distinct row once.
 
-    Copies are collapsed before the shuffle. Rows are then gathered by day into tasks of similar
-    size, so that a quiet day is one file and a busy one a few, however many batches landed it.
-    The old table is only read; switch readers over once this returns. The new table has the
-    old columns and ``day``.
+    A quiet day is one file and a busy one a few, however many batches landed it. The old table is
+    only read; switch readers over once this returns. The new table has the old columns and ``day``.
     """
-    distinct = landed.distinct().withColumn("day", utc_date("timestamp"))
-    distinct.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    distinct_by_day(landed).write.partitionBy("day").parquet(path)
     schema = StructType([*landed.schema.fields, StructField("day", DateType())])
     return landed.sparkSession.read.schema(schema).parquet(path)
 

@@ -43,6 +43,17 @@ def test_compacting_again_changes_nothing(spark, tmp_path):
     assert len(once.inputFiles()) == 2
 
 
+def test_compacting_moves_rows_once_and_keeps_odd_ones(spark, tmp_path):
+    at = dt.datetime(2018, 3, 1, 12)
+    rows = [("App", "", at), ("App", None, at), ("app", "", at), ("App ", "", at), (None, None, None), ("", None, None),
+            ("App", "", at + dt.timedelta(microseconds=1))] + [(f"App {i}", None, at) for i in range(50)]
+    landed = spark.createDataFrame(rows * 2 + rows[:1] * 100, "App string, Type string, timestamp timestamp").repartition(5)
+    plan = upkeep.distinct_by_day(landed.localCheckpoint())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
+    found = upkeep.compact_landed(landed, f"{tmp_path}/compact")
+    assert_same_rows(found.collect(), [(*r, r[2] and r[2].date()) for r in rows])
+
+
 def test_types_are_inferred_from_all_values(spark):
     # Values are made up: one column each of whole, decimal, mixed, too long and no numbers.
     rows = [("1", "1", "1", "9223372036854775807", None), (" -7 ", ".5", "x", "9223372036854775808", " "),
